@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from stopledger.plans import ledger_jobs, load_jobs, prediction_jobs, report_jobs, stream_jobs
+from stopledger.plans import ledger_jobs, load_jobs, prediction_jobs, refresh_jobs, report_jobs, stream_jobs
 from stopledger.reference_sql import all_reference_sql
 from tests.conftest import assert_same_rows, data_root
 
-JOB_MODULES = [report_jobs, ledger_jobs, load_jobs, prediction_jobs, stream_jobs]
+JOB_MODULES = [report_jobs, ledger_jobs, load_jobs, prediction_jobs, stream_jobs, refresh_jobs]
 ORDERED = {"preview_stops"}
 
 
