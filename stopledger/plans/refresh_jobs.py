@@ -33,7 +33,7 @@ def refresh_report_tables(
     """Write all eighteen reports and the three dashboard results, then publish them together.
 
     Every result reads the same pinned snapshot.  The results are written concurrently (Spark
-    schedules the jobs side by side) into a new version folder, and the catalog tables
+    schedules the jobs side by side) into a new version folder, and the catalog views
     ``<table_prefix>_<name>`` are switched to the new files only after every write has
     succeeded, so readers never see a mix of old and new results.  Returns one row per
     result with the number of rows written.

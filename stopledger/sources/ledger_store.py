@@ -3,7 +3,7 @@
 The ledger is a Parquet table.  Appends go through Spark's file commit protocol, so a failed
 task or a lost executor never leaves a half-written file visible.  Rewrites never write into
 the location they read: they write a complete new copy elsewhere and only then point the
-catalog table at it, which readers see as one metadata change.
+published name at it, which readers see as one catalog change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +42,14 @@ def retype(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
-def publish(spark: SparkSession, table: str, location: str) -> None:
-    """Point ``table`` at a completely written ``location``, creating the table if needed."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=location, source="parquet")
+def publish(spark: SparkSession, name: str, location: str) -> None:
+    """Make ``name`` read the completely written Parquet files at ``location``.
+
+    ``name`` is a view over one version folder.  Replacing the view is a single catalog
+    update that also carries a changed schema, so readers switch from the old version to the
+    new one at once and never see a half-written copy.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
 
 
 def retype_ledger(
@@ -57,8 +58,8 @@ def retype_ledger(
     """Rewrite the ledger with changed column types and swap it in once the copy is complete.
 
     The default change makes ``stop_duration`` and ``vehicle_number`` text.  The copy is
-    written with mode ``errorifexists`` to a location that nothing reads, and ``table`` is
-    switched to it only after Spark has committed every file.
+    written with mode ``errorifexists`` to a location that nothing reads, and ``table`` (a
+    view) is switched to it only after Spark has committed every file.
     """
     types = types or {"stop_duration": "string", "vehicle_number": "string"}
     retype(source, types).write.mode("errorifexists").parquet(new_location)
