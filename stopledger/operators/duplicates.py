@@ -48,16 +48,16 @@ def find_repeated_stops(stops: DataFrame) -> DataFrame:
 def dedup_stops(stops: DataFrame) -> DataFrame:
     """One row per ``stop_id``: the row with the smallest ``loaded_at``, all columns unchanged.
 
-    ``min`` over a struct led by ``loaded_at`` is an ordinary aggregate, so every task keeps
-    only its earliest row per entry before the shuffle.  Rows that tie on ``loaded_at`` are
-    identical, so the result does not depend on order or partitioning, and deduplicating the
-    output again changes nothing.
+    A ``row_number`` window over ``stop_id`` ordered by ``loaded_at`` needs one shuffle and a
+    sort on the reduce side only.  Rows that tie on ``loaded_at`` are identical, so the result
+    does not depend on order or partitioning, and deduplicating the output again changes
+    nothing.
     """
-    others = [c for c in stops.columns if c not in ("stop_id", "loaded_at")]
-    earliest = stops.groupBy("stop_id").agg(F.min(F.struct("loaded_at", *others)).alias("row"))
-    return earliest.select("stop_id", *[F.col(f"row.{c}").alias(c) for c in stops.columns if c != "stop_id"]).select(
-        *stops.columns
-    )
+    from pyspark.sql import Window
+
+    first = Window.partitionBy("stop_id").orderBy("loaded_at")
+    ranked = stops.withColumn("load_rank", F.row_number().over(first))
+    return ranked.where(F.col("load_rank") == 1).select(*stops.columns)
 
 
 def arrest_flag_mismatch(stops: DataFrame) -> DataFrame:
