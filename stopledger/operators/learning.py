@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from stopledger.operators.prediction import _validity
 
+# Optimiser passes over the training rows; each pass is one distributed aggregation.
+MAX_ITERATIONS = 30
+
 TEXT_FEATURES = ["driver_gender", "driver_race", "country_name", "stop_duration"]
 DERIVED_FEATURES = ["search_flag", "drugs_flag", "age_band", "hour_band"]
 
@@ -33,6 +36,19 @@ def held_out(stop_id: Column, share_in_ten: int = 1) -> Column:
     return F.pmod(F.xxhash64(stop_id), F.lit(10)) < share_in_ten
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    An optimiser makes one pass per iteration, so a training set read from a few large
+    files would otherwise keep most cores idle on every pass.  Inputs that already have
+    enough partitions are left alone, so large ledgers are not shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _flag_text(flag: Column) -> Column:
     return F.when(flag, F.lit("yes")).when(~flag, F.lit("no"))
 
@@ -97,9 +113,9 @@ def learn_class(
     """
     text_columns = text_columns or TEXT_FEATURES
     rows = stop_features(stops.where(F.col(label).isNotNull()))
-    train = rows.where(~held_out(F.col("stop_id")))
+    train = spread(rows.where(~held_out(F.col("stop_id"))))
     test = rows.where(held_out(F.col("stop_id")))
-    classifier = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial", standardization=False)
+    classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1e-4, family="multinomial", standardization=False)
     model = _pipeline(label, text_columns, classifier).fit(train)
     labels = model.stages[3].labelsArray[0]
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
@@ -134,9 +150,9 @@ def learn_arrest_probability(
     rows = stop_features(stops.where(F.col("is_arrested").isNotNull())).withColumn(
         "label", F.col("is_arrested").cast("double")
     )
-    train = rows.where(~held_out(F.col("stop_id")))
+    train = spread(rows.where(~held_out(F.col("stop_id"))))
     test = rows.where(held_out(F.col("stop_id")))
-    classifier = LogisticRegression(maxIter=60, regParam=1e-4, family="binomial", standardization=False)
+    classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1e-4, family="binomial", standardization=False)
     model = _pipeline(None, TEXT_FEATURES + ["violation"], classifier).fit(train)
     scored_test = model.transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored_test)
