@@ -107,11 +107,14 @@ def line_kind(lines: DataFrame) -> Column:
     return F.when(all_missing, F.lit("blank")).when(all_header, F.lit("header")).otherwise(F.lit("data"))
 
 
-def type_sheet_rows(lines: DataFrame) -> DataFrame:
-    """Typed ledger rows with their origin (``file_id``, ``row_number``); one per data line."""
+ORIGIN = ["file_id", "row_number"]
+
+
+def type_sheet_rows(lines: DataFrame, origin: list[str] | None = None) -> DataFrame:
+    """Typed ledger rows with their origin (by default ``file_id``, ``row_number``); one per data line."""
     kept = lines.where(line_kind(lines) == "data")
     typed = [_typed_cell(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
-    return kept.select("file_id", "row_number", *typed)
+    return kept.select(*(origin or ORIGIN), *typed)
 
 
 def quarantine_sheet_cells(lines: DataFrame) -> DataFrame:
