@@ -187,32 +187,43 @@ def check_ledger(stops: DataFrame) -> DataFrame:
     )
 
 
-def _out_of_domain(name: str, value: Column, labels: list[str]) -> Column | None:
+def _out_of_domain(name: str, value: Column) -> Column | None:
     if name == "driver_gender":
         return ~value.isin(*FORM_GENDERS)
     if name == "driver_age":
         return ~value.cast("int").between(FORM_MIN_AGE, FORM_MAX_AGE)
     if name == "stop_duration":
-        return ~value.isin(*labels)
+        return ~F.coalesce(F.col("is_label"), F.lit(False))
     if name == "stop_time":
         return ~value.cast("int").between(0, 86399)
     return None
 
 
-def ledger_quality_report(stops: DataFrame, duration_labels: list[str] | None = None) -> DataFrame:
+def ledger_quality_report(stops: DataFrame, duration_labels: DataFrame | None = None) -> DataFrame:
     """Per column: nulls, exact distinct values, and values outside the entry form's domains.
 
     Domains exist for driver_gender (Male, Female), driver_age (16-100), stop_duration (the
-    duration labels) and stop_time (0-86399); other columns report a null ``out_of_domain``.
+    labels of the duration label table, or the form's five labels when none is given) and
+    stop_time (0-86399); other columns report a null ``out_of_domain``.  Everything comes
+    from one frequency table, and the label check is a join against the label table, which
+    is broadcast only after its size has been checked.
     """
-    labels = duration_labels or DURATION_LABELS
-    freq = value_frequencies(stops)
+    from stopledger.operators.joins import broadcast_if_small
+
+    spark = stops.sparkSession
+    if duration_labels is None:
+        duration_labels = spark.createDataFrame([(label,) for label in DURATION_LABELS], "label string")
+    labels = duration_labels.select(
+        F.lit("stop_duration").alias("column_name"), F.col("label").alias("value"), F.lit(True).alias("is_label")
+    ).distinct()
+    freq = value_frequencies(stops).join(broadcast_if_small(labels, max_rows=100_000), ["column_name", "value"], "left")
     checks = F.lit(None).cast("boolean")
+    checked = []
     for name in stops.columns:
-        rule = _out_of_domain(name, F.col("value"), labels)
+        rule = _out_of_domain(name, F.col("value"))
         if rule is not None:
             checks = F.when(F.col("column_name") == name, rule).otherwise(checks)
-    checked = [c for c in stops.columns if _out_of_domain(c, F.lit(None), labels) is not None]
+            checked.append(name)
     summary = (
         freq.withColumn("bad", F.when(~F.col("is_null"), checks))
         .groupBy("column_name")
@@ -223,7 +234,7 @@ def ledger_quality_report(stops: DataFrame, duration_labels: list[str] | None =
         )
     )
     return (
-        _column_list(stops.sparkSession, stops.columns)
+        _column_list(spark, stops.columns)
         .join(summary, "column_name", "left")
         .select(
             "column_name",

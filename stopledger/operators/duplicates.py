@@ -14,16 +14,12 @@ from stopledger.functions import count_true
 def find_repeated_stops(stops: DataFrame) -> DataFrame:
     """One row per ``stop_id`` stored more than once, with its copies, loads and exact copies.
 
-    ``exact_copies`` is copies minus distinct whole rows (nulls equal).  The ledger is
-    hash-partitioned on ``stop_id`` once; both aggregations then reuse that partitioning, so
-    raw rows cross the network a single time.
+    ``exact_copies`` is copies minus distinct whole rows (nulls equal).  Whole rows are
+    counted first: that aggregation runs partially in every task, so even a group of exact
+    copies holding a third of the ledger is collapsed before it is shuffled.  The second
+    aggregation, per ``stop_id``, sees one row per distinct stored row and is partial too.
     """
-    columns = stops.columns
-    whole_rows = (
-        stops.repartition("stop_id")
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    whole_rows = stops.groupBy(*stops.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         whole_rows.groupBy("stop_id")
         .agg(
@@ -48,16 +44,17 @@ def find_repeated_stops(stops: DataFrame) -> DataFrame:
 def dedup_stops(stops: DataFrame) -> DataFrame:
     """One row per ``stop_id``: the row with the smallest ``loaded_at``, all columns unchanged.
 
-    A ``row_number`` window over ``stop_id`` ordered by ``loaded_at`` needs one shuffle and a
-    sort on the reduce side only.  Rows that tie on ``loaded_at`` are identical, so the result
-    does not depend on order or partitioning, and deduplicating the output again changes
-    nothing.
+    ``min`` over a struct led by ``loaded_at`` is an ordinary aggregate, so every task keeps
+    only its earliest row per entry before the shuffle, however many copies an entry has.
+    (A struct buffer makes Spark plan it as a sort-based aggregate.)  Rows that tie on
+    ``loaded_at`` are identical, so the result does not depend on order or partitioning, and
+    deduplicating the output again changes nothing.
     """
-    from pyspark.sql import Window
-
-    first = Window.partitionBy("stop_id").orderBy("loaded_at")
-    ranked = stops.withColumn("load_rank", F.row_number().over(first))
-    return ranked.where(F.col("load_rank") == 1).select(*stops.columns)
+    others = [c for c in stops.columns if c not in ("stop_id", "loaded_at")]
+    earliest = stops.groupBy("stop_id").agg(F.min(F.struct("loaded_at", *others)).alias("row"))
+    return earliest.select("stop_id", *[F.col(f"row.{c}").alias(c) for c in ["loaded_at", *others]]).select(
+        *stops.columns
+    )
 
 
 def arrest_flag_mismatch(stops: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 task sends a single partial row to the final aggregation.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions import count_true, fold_text, percent
@@ -58,15 +58,12 @@ def violation_counts(stops: DataFrame) -> DataFrame:
 def gender_counts(stops: DataFrame) -> DataFrame:
     """Stops per exact driver gender with its share of all stops that have a gender.
 
-    The share's denominator is a window sum over the grouped rows, one per distinct gender, so
-    the ledger itself is aggregated once with partial aggregation before the shuffle.
+    The share's denominator is a scalar subquery over the same filtered scan, so no task
+    ever has to see every gender group at once.
     """
-    grouped = (
-        stops.where(F.col("driver_gender").isNotNull())
-        .groupBy("driver_gender")
-        .agg(F.count(F.lit(1)).alias("total_stops"))
-    )
-    everyone = F.sum("total_stops").over(Window.partitionBy())
+    gendered = stops.where(F.col("driver_gender").isNotNull())
+    everyone = gendered.select(F.count(F.lit(1))).scalar()
+    grouped = gendered.groupBy("driver_gender").agg(F.count(F.lit(1)).alias("total_stops"))
     return grouped.select(
         "driver_gender", "total_stops", percent(F.col("total_stops"), everyone).alias("share_percentage")
     ).orderBy(F.desc("total_stops"), F.asc("driver_gender"))

@@ -46,8 +46,7 @@ def check_ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def ledger_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls, distinct values and out-of-domain values per ledger column."""
-    labels = [r["label"] for r in read_table(spark, tables, "duration_labels").select("label").collect()]
-    return cleaning.ledger_quality_report(read_stops(spark, tables), labels)
+    return cleaning.ledger_quality_report(read_stops(spark, tables), read_table(spark, tables, "duration_labels"))
 
 
 def find_repeated_stops(spark: SparkSession, tables: str) -> DataFrame:

@@ -78,46 +78,80 @@ def read_hourly_county_counts(spark: SparkSession, output: str) -> DataFrame:
 ALERT_COLUMNS = ["stop_id", "vehicle_number", "stop_date", "stop_time", "loaded_at"]
 
 
+def _write_by_month(df: DataFrame, root: str, day_column: str, batch_id: int) -> None:
+    """Write a micro-batch partitioned by month and batch id; a replay overwrites only its own folders."""
+    (
+        df.withColumn("month", F.date_format(day_column, "yyyy-MM"))
+        .withColumn("epoch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month", "epoch")
+        .parquet(root)
+    )
+
+
+def _read_days(spark: SparkSession, root: str, day_column: str, days: list) -> DataFrame | None:
+    """Rows of the given days; the month filter prunes partitions, so other months are not read."""
+    rows = read_epochs(spark, root)
+    if rows is None:
+        return None
+    months = sorted({d.strftime("%Y-%m") for d in days})
+    return (
+        rows.where(F.col("month").cast("string").isin(*months))
+        .drop("month")
+        .withColumn(day_column, F.col(day_column).cast("date"))
+        .where(F.col(day_column).isin(*days))
+    )
+
+
 def _alert_batch(history_root: str, alerts_root: str, k: int):
     """The ``foreachBatch`` body of the alert stream.
 
-    1. Append the batch's stops to the history under the batch id.
-    2. For every (plate, day) in the batch, take the plate's history of that day and the days
-       before and after, and recount the 24-hour windows of stops on the batch's days and
-       the day after; a new stop can only change windows that end within 24 hours of it.
-    3. Write the alerts that are new or whose count changed.
+    1. Append the batch's dated, plated stops to the history, partitioned by stop month.
+    2. For every (plate, day) in the batch, read the history of that day and the days before
+       and after (partition pruning keeps the read to those months), and recount the 24-hour
+       windows of the plate's stops on the batch's days and the day after: a new stop can
+       only change windows that end within 24 hours of it.
+    3. Write the alerts that are new or whose count changed, partitioned by alert month.
     """
+    import datetime as dt
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*ALERT_COLUMNS).where(F.col("vehicle_number").isNotNull())
-        write_epoch(rows, history_root, batch_id)
-        history = read_epochs(spark, history_root).drop("epoch")
-
-        day = F.col("stop_date")
-        touched = rows.where(day.isNotNull()).select("vehicle_number", day.alias("day")).distinct()
-        context_days = touched.select(
-            "vehicle_number", F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1))).alias("day")
+        rows = batch.select(*ALERT_COLUMNS).where(
+            F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull()
+        )
+        _write_by_month(rows, history_root, "stop_date", batch_id)
+
+        days = sorted({r[0] for r in rows.select("stop_date").distinct().collect()})
+        if not days:
+            return
+        one = dt.timedelta(days=1)
+        context_days = sorted({d + s for d in days for s in (-one, dt.timedelta(0), one)})
+        target_days = sorted({d + s for d in days for s in (dt.timedelta(0), one)})
+
+        touched = rows.select("vehicle_number", F.col("stop_date").alias("day")).distinct()
+        around = touched.select(
+            "vehicle_number", F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1))).alias("stop_date")
         ).distinct()
-        target_days = touched.select(
+        after = touched.select(
             "vehicle_number", F.explode(F.array(F.col("day"), F.date_add("day", 1))).alias("day")
         ).distinct()
 
-        context = history.join(context_days.withColumnRenamed("day", "stop_date"), ["vehicle_number", "stop_date"], "left_semi")
-        recounted = repeat_vehicle_alerts(context, k=k)
-        targets = recounted.withColumn("day", F.to_date("alert_moment")).join(
-            target_days, ["vehicle_number", "day"], "left_semi"
-        ).drop("day")
+        history = _read_days(spark, history_root, "stop_date", context_days).drop("epoch")
+        context = history.join(around, ["vehicle_number", "stop_date"], "left_semi")
+        recounted = repeat_vehicle_alerts(context, k=k).withColumn("alert_day", F.to_date("alert_moment"))
+        targets = recounted.join(after.withColumnRenamed("day", "alert_day"), ["vehicle_number", "alert_day"], "left_semi")
 
-        earlier = read_epochs(spark, alerts_root)
+        earlier = _read_days(spark, alerts_root, "alert_day", target_days)
         if earlier is not None:
-            known = latest_per_key(earlier.where(F.col("epoch") < batch_id), ["stop_id"])
+            known = latest_per_key(earlier.where(F.col("epoch") < batch_id).drop("alert_day"), ["stop_id"])
             targets = targets.join(
                 known.select("stop_id", F.col("stops_in_window").alias("known_count")), "stop_id", "left"
             ).where(F.col("known_count").isNull() | (F.col("known_count") != F.col("stops_in_window"))).drop(
                 "known_count"
             )
-        write_epoch(targets, alerts_root, batch_id)
+        _write_by_month(targets, alerts_root, "alert_day", batch_id)
 
     return run
 
@@ -133,7 +167,9 @@ def read_vehicle_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     rows = read_epochs(spark, alerts)
     if rows is None:
         return spark.createDataFrame([], "stop_id bigint, vehicle_number string, alert_moment timestamp, stops_in_window bigint")
-    return latest_per_key(rows, ["stop_id"]).select("stop_id", "vehicle_number", "alert_moment", "stops_in_window")
+    return latest_per_key(rows.drop("alert_day", "month"), ["stop_id"]).select(
+        "stop_id", "vehicle_number", "alert_moment", "stops_in_window"
+    )
 
 
 def start_request_scoring(
