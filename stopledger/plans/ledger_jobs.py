@@ -115,3 +115,8 @@ def run_sql(spark: SparkSession, tables: str, sql: str = DEFAULT_SQL) -> DataFra
     """
     read_stops(spark, tables).createOrReplaceTempView("stop_log")
     return lowercase_columns(spark.sql(sql))
+
+
+def late_loads_by_county(spark: SparkSession, tables: str) -> DataFrame:
+    """Per county, the stops loaded more than 48 hours after they happened."""
+    return durations.late_loads_by_county(read_stops(spark, tables))

@@ -64,3 +64,8 @@ def retype_ledger(spark: SparkSession, tables: str, run_folder: str | None = Non
     source = spark.read.parquet(table_path(tables, "stop_log"))
     out = ledger_store.retype_ledger(spark, source, f"{run_folder}/v1", _table_name("ledger"))
     return out.select(*STOP_LOG_COLUMNS)
+
+
+def upload_summary_by_post(spark: SparkSession, tables: str) -> DataFrame:
+    """Per check post, workbooks uploaded and how their declared lines compare with those received."""
+    return sheets.upload_summary_by_post(read_table(spark, tables, "sheet_files"), read_table(spark, tables, "sheet_rows"))

@@ -163,3 +163,23 @@ def reconcile_sheet_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("mismatch"))
         .alias("status"),
     )
+
+
+def upload_summary_by_post(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per check post: workbooks uploaded, lines declared and received, and workbooks that disagree.
+
+    Built on ``reconcile_sheet_files``, so a post's numbers are sums over its workbooks.
+    """
+    per_file = reconcile_sheet_files(files, lines).join(files.select("file_id", "post_code"), "file_id")
+    return (
+        per_file.groupBy("post_code")
+        .agg(
+            F.count(F.lit(1)).alias("workbooks"),
+            F.sum("declared_rows").alias("declared_lines"),
+            F.sum("lines_found").alias("lines_found"),
+            F.sum("data_lines").alias("data_lines"),
+            F.count_if(F.col("status") == "mismatch").alias("mismatched_workbooks"),
+            F.count_if(F.col("status") == "unknown").alias("undeclared_workbooks"),
+        )
+        .orderBy("post_code")
+    )
