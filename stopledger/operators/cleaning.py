@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stopledger.operators.partitioning import spread
 from stopledger.schema import (
     DURATION_LABELS,
     FORM_GENDERS,
@@ -61,7 +62,7 @@ def value_frequencies(df: DataFrame, columns: list[str] | None = None) -> DataFr
                 F.col(name).isNull().alias("is_null"),
             )
         )
-    pairs = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    pairs = spread(df).select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
     return pairs.groupBy("column_name", "is_null", "num_key", "text_key", "value").agg(
         F.count(F.lit(1)).alias("occurrences")
     )

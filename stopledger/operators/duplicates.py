@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions import count_true
+from stopledger.operators.partitioning import spread
 
 
 def find_repeated_stops(stops: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def dedup_stops(stops: DataFrame) -> DataFrame:
     deduplicating the output again changes nothing.
     """
     others = [c for c in stops.columns if c not in ("stop_id", "loaded_at")]
-    earliest = stops.groupBy("stop_id").agg(F.min(F.struct("loaded_at", *others)).alias("row"))
+    earliest = spread(stops).groupBy("stop_id").agg(F.min(F.struct("loaded_at", *others)).alias("row"))
     return earliest.select("stop_id", *[F.col(f"row.{c}").alias(c) for c in ["loaded_at", *others]]).select(
         *stops.columns
     )

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopledger.operators.partitioning import spread
 from stopledger.operators.prediction import _validity
 
 # Optimiser passes over the training rows; each pass is one distributed aggregation.
@@ -36,19 +37,6 @@ def held_out(stop_id: Column, share_in_ten: int = 1) -> Column:
     return F.pmod(F.xxhash64(stop_id), F.lit(10)) < share_in_ten
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as the cluster has cores.
-
-    An optimiser makes one pass per iteration, so a training set read from a few large
-    files would otherwise keep most cores idle on every pass.  Inputs that already have
-    enough partitions are left alone, so large ledgers are not shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _flag_text(flag: Column) -> Column:
     return F.when(flag, F.lit("yes")).when(~flag, F.lit("no"))
 

@@ -112,7 +112,9 @@ ORIGIN = ["file_id", "row_number"]
 
 def type_sheet_rows(lines: DataFrame, origin: list[str] | None = None) -> DataFrame:
     """Typed ledger rows with their origin (by default ``file_id``, ``row_number``); one per data line."""
-    kept = lines.where(line_kind(lines) == "data")
+    from stopledger.operators.partitioning import spread
+
+    kept = spread(lines).where(line_kind(lines) == "data")
     typed = [_typed_cell(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
     return kept.select(*(origin or ORIGIN), *typed)
 
