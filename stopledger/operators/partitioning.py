@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least as many partitions as the cluster has cores.
 
-    A table stored as a few large files (or a single Parquet row group) is read by a few
-    tasks, and every CPU-heavy step before the first shuffle then runs on those few cores.
+    Meant for a freshly read table: a table stored as a few large files (or a single Parquet
+    row group) is read by a few tasks, and every CPU-heavy step before the first shuffle then
+    runs on those few cores.  (Asking a plan that already contains a shuffle for its
+    partition count would make adaptive execution run that shuffle, so apply it to scans.)
     Such inputs are round-robin repartitioned once; Catalyst still prunes columns and pushes
     filters into the scan below the repartition.  Inputs that already have enough partitions,
     as any large table does, are returned unchanged, so big tables are not shuffled for this;

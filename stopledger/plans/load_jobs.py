@@ -8,7 +8,7 @@ from stopledger.schema import STOP_LOG_COLUMNS
 from stopledger.session import new_run_folder
 from stopledger.sources import ledger_store, loads, sheets
 from stopledger.sources.ledger_store import write_snapshot
-from stopledger.sources.tables import read_stops, read_table, table_path
+from stopledger.sources.tables import read_spread, read_stops, read_table, table_path
 
 
 def _table_name(prefix: str) -> str:
@@ -17,13 +17,13 @@ def _table_name(prefix: str) -> str:
 
 def type_sheet_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Raw workbook lines typed into ledger rows, with their origin."""
-    return sheets.type_sheet_rows(read_table(spark, tables, "sheet_rows"))
+    return sheets.type_sheet_rows(read_spread(spark, tables, "sheet_rows"))
 
 
 def quarantine_sheet_cells(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write every raw cell that fails typing to its own table and return it."""
     target = target or new_run_folder(spark, "quarantine_sheet_cells")
-    return write_snapshot(sheets.quarantine_sheet_cells(read_table(spark, tables, "sheet_rows")), target)
+    return write_snapshot(sheets.quarantine_sheet_cells(read_spread(spark, tables, "sheet_rows")), target)
 
 
 def reconcile_sheet_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +36,7 @@ def load_sheets_to_ledger(spark: SparkSession, tables: str, run_folder: str | No
     run_folder = run_folder or new_run_folder(spark, "load_sheets_to_ledger")
     return loads.load_sheets_to_ledger(
         spark,
-        read_table(spark, tables, "sheet_rows"),
+        read_spread(spark, tables, "sheet_rows"),
         ledger_table=_table_name("ledger"),
         ledger_location=f"{run_folder}/ledger",
         staging=f"{run_folder}/appended",

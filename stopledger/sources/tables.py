@@ -29,6 +29,13 @@ def read_stops(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_log")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table read for CPU-heavy work: spread over all cores if it arrives in fewer partitions."""
+    from stopledger.operators.partitioning import spread
+
+    return spread(read_table(spark, folder, name))
+
+
 def require_rows(df: DataFrame, what: str = "ledger") -> DataFrame:
     """Raise ``EmptyLedgerError`` when ``df`` has no rows; the check reads at most one row."""
     if df.isEmpty():

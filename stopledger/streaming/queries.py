@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopledger.functions import count_true, stop_moment
 from stopledger.operators.metrics import core_metrics
+from stopledger.operators.partitioning import spread
 from stopledger.operators.prediction import score_requests
 from stopledger.operators.vehicles import repeat_vehicle_alerts
 from stopledger.sources.sheets import type_sheet_rows
@@ -79,10 +80,15 @@ ALERT_COLUMNS = ["stop_id", "vehicle_number", "stop_date", "stop_time", "loaded_
 
 
 def _write_by_month(df: DataFrame, root: str, day_column: str, batch_id: int) -> None:
-    """Write a micro-batch partitioned by month and batch id; a replay overwrites only its own folders."""
+    """Write a micro-batch partitioned by month and batch id; a replay overwrites only its own folders.
+
+    The batch is shuffled by month first, so each month of a batch becomes one file rather
+    than one file per task; a micro-batch is bounded by the trigger, so this stays small.
+    """
     (
         df.withColumn("month", F.date_format(day_column, "yyyy-MM"))
         .withColumn("epoch", F.lit(batch_id))
+        .repartition("month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "epoch")
@@ -91,14 +97,15 @@ def _write_by_month(df: DataFrame, root: str, day_column: str, batch_id: int) ->
 
 
 def _read_days(spark: SparkSession, root: str, day_column: str, days: list) -> DataFrame | None:
-    """Rows of the given days; the month filter prunes partitions, so other months are not read."""
-    rows = read_epochs(spark, root)
-    if rows is None:
-        return None
+    """Rows of the given days, reading only the month folders that can hold them."""
     months = sorted({d.strftime("%Y-%m") for d in days})
+    try:
+        rows = spark.read.option("basePath", root).parquet(f"{root}/month={{{','.join(months)}}}")
+    except Exception:
+        return None
     return (
-        rows.where(F.col("month").cast("string").isin(*months))
-        .drop("month")
+        rows.drop("month")
+        .withColumn("epoch", F.col("epoch").cast("bigint"))
         .withColumn(day_column, F.col(day_column).cast("date"))
         .where(F.col(day_column).isin(*days))
     )
@@ -118,14 +125,20 @@ def _alert_batch(history_root: str, alerts_root: str, k: int):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*ALERT_COLUMNS).where(
-            F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull()
-        )
-        _write_by_month(rows, history_root, "stop_date", batch_id)
-
-        days = sorted({r[0] for r in rows.select("stop_date").distinct().collect()})
-        if not days:
-            return
+        rows = spread(
+            batch.select(*ALERT_COLUMNS).where(
+                F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull()
+            )
+        ).persist()
+        try:
+            _write_by_month(rows, history_root, "stop_date", batch_id)
+            days = sorted({r[0] for r in rows.select("stop_date").distinct().collect()})
+            if days:
+                _raise_alerts(spark, rows, days, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _raise_alerts(spark: SparkSession, rows: DataFrame, days: list, batch_id: int) -> None:
         one = dt.timedelta(days=1)
         context_days = sorted({d + s for d in days for s in (-one, dt.timedelta(0), one)})
         target_days = sorted({d + s for d in days for s in (dt.timedelta(0), one)})
@@ -138,14 +151,17 @@ def _alert_batch(history_root: str, alerts_root: str, k: int):
             "vehicle_number", F.explode(F.array(F.col("day"), F.date_add("day", 1))).alias("day")
         ).distinct()
 
-        history = _read_days(spark, history_root, "stop_date", context_days).drop("epoch")
-        context = history.join(around, ["vehicle_number", "stop_date"], "left_semi")
+        history = _read_days(spark, history_root, "stop_date", context_days) if batch_id > 0 else None
+        context = rows
+        if history is not None:
+            earlier = history.where(F.col("epoch") < batch_id).drop("epoch").select(*ALERT_COLUMNS)
+            context = earlier.join(around, ["vehicle_number", "stop_date"], "left_semi").unionByName(rows)
         recounted = repeat_vehicle_alerts(context, k=k).withColumn("alert_day", F.to_date("alert_moment"))
         targets = recounted.join(after.withColumnRenamed("day", "alert_day"), ["vehicle_number", "alert_day"], "left_semi")
 
-        earlier = _read_days(spark, alerts_root, "alert_day", target_days)
-        if earlier is not None:
-            known = latest_per_key(earlier.where(F.col("epoch") < batch_id).drop("alert_day"), ["stop_id"])
+        emitted = _read_days(spark, alerts_root, "alert_day", target_days) if batch_id > 0 else None
+        if emitted is not None:
+            known = latest_per_key(emitted.where(F.col("epoch") < batch_id).drop("alert_day"), ["stop_id"])
             targets = targets.join(
                 known.select("stop_id", F.col("stops_in_window").alias("known_count")), "stop_id", "left"
             ).where(F.col("known_count").isNull() | (F.col("known_count") != F.col("stops_in_window"))).drop(
