@@ -101,41 +101,57 @@ def _request_keys(requests: DataFrame) -> DataFrame:
     return requests.withColumns({flag: F.col(flag) == "1" for flag in FLAG_FIELDS})
 
 
-def score_requests(requests: DataFrame, cohorts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Score requests against a cohort table: status, match count and the two predictions.
+def match_cohort(requests: DataFrame, cohorts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Requests with their validity and their cohort's size and modes (null when no stop matches).
 
-    Invalid requests get ``invalid`` and ``N/A``; requests without matching stops get the
-    fallback; a matched cohort with no outcome or no violation at all gets ``error``.
+    Matching is an exact equi-join on the cohort keys, so a null never matches; the flags
+    ``'1'``/``'0'`` of a request compare with the ledger's true/false.  The cohort table has
+    one row per key, so the join never multiplies requests.
     """
     keys = keys or COHORT_KEYS
     checked = _validity(requests).drop("missing_fields", "bad_flag", "age_out_of_range")
-    scored = _request_keys(checked).join(cohorts, keys, "left")
+    return _request_keys(checked).join(cohorts, keys, "left")
+
+
+def apply_fallback(matched: DataFrame) -> DataFrame:
+    """Give every matched request a status: invalid, fallback (no matching stop), or matched."""
     matches = F.coalesce(F.col("match_count"), F.lit(0).cast("bigint"))
     status = (
         F.when(~F.col("is_valid"), F.lit("invalid"))
         .when(matches == 0, F.lit("fallback"))
-        .when(F.col("mode_outcome").isNull() | F.col("mode_violation").isNull(), F.lit("error"))
         .otherwise(F.lit("matched"))
     )
+    return matched.withColumn("status", status).withColumn("match_count", F.when(F.col("is_valid"), matches))
+
+
+def flag_errors(with_status: DataFrame) -> DataFrame:
+    """Mark a matched cohort without any outcome or any violation as an error."""
+    broken = (F.col("status") == "matched") & (F.col("mode_outcome").isNull() | F.col("mode_violation").isNull())
+    return with_status.withColumn("status", F.when(broken, F.lit("error")).otherwise(F.col("status")))
 
-    def prediction(mode: str, fallback: str) -> Column:
-        return (
-            F.when(F.col("status") == "invalid", F.lit(NOT_AVAILABLE))
-            .when(F.col("status") == "fallback", F.lit(fallback))
-            .when(F.col("status") == "error", F.lit(ERROR))
-            .otherwise(F.col(mode))
-        )
 
+def _prediction(mode: str, fallback: str) -> Column:
     return (
-        scored.withColumn("status", status)
-        .withColumn("match_count", F.when(F.col("is_valid"), matches))
-        .select(
-            "request_id",
-            "status",
-            "match_count",
-            prediction("mode_outcome", FALLBACK_OUTCOME).alias("predicted_outcome"),
-            prediction("mode_violation", FALLBACK_VIOLATION).alias("predicted_violation"),
-        )
+        F.when(F.col("status") == "invalid", F.lit(NOT_AVAILABLE))
+        .when(F.col("status") == "fallback", F.lit(fallback))
+        .when(F.col("status") == "error", F.lit(ERROR))
+        .otherwise(F.col(mode))
+    )
+
+
+def score_requests(requests: DataFrame, cohorts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Score requests against a cohort table: status, match count and the two predictions.
+
+    Invalid requests get ``invalid`` and ``N/A``; requests without matching stops get the
+    fallback; a matched cohort with no outcome or no violation at all gets ``error``.
+    """
+    scored = flag_errors(apply_fallback(match_cohort(requests, cohorts, keys)))
+    return scored.select(
+        "request_id",
+        "status",
+        "match_count",
+        _prediction("mode_outcome", FALLBACK_OUTCOME).alias("predicted_outcome"),
+        _prediction("mode_violation", FALLBACK_VIOLATION).alias("predicted_violation"),
     )
 
 

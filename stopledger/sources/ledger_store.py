@@ -37,6 +37,15 @@ def append_to_table(spark: SparkSession, batch: DataFrame, table: str) -> None:
     to_ledger_columns(batch).write.insertInto(table)
 
 
+def append_jdbc(batch: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append a batch to a ledger kept in a relational database, sixteen columns in order.
+
+    ``properties`` pass straight through to Spark's JDBC writer (user, password, driver,
+    ``batchsize``, ``numPartitions``); each task inserts its rows in batches.
+    """
+    to_ledger_columns(batch).write.jdbc(url=url, table=table, mode="append", properties=properties)
+
+
 def retype(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """The same rows with the named columns cast to new types; null stays null."""
     return df.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stopledger.operators import cleaning, duplicates
 from stopledger.sources import ledger_store, loads, sheets
+from stopledger.schema import LEDGER_COLUMNS
 from stopledger.sources.tables import EmptyLedgerError, read_stops, read_table, require_rows
 from tests.builders import sheet_frame, stops_frame
 
@@ -164,3 +165,24 @@ def test_incremental_load_resumes_without_doubles(spark, sf001):
     assert content.select("file_id", "row_number").distinct().count() == content.count()
     assert content.drop("loaded_file_name").exceptAll(expected).count() == 0
     assert load.finished_files().count() == files.count()
+
+
+def test_load_creates_ledger_once_and_appends_again(spark, tiny):
+    root = tempfile.mkdtemp(prefix="stopledger-load-")
+    lines = read_table(spark, tiny, "sheet_rows")
+    first = loads.load_sheets_to_ledger(spark, lines, "load_test_ledger", f"{root}/ledger", f"{root}/run1")
+    again = loads.load_sheets_to_ledger(spark, lines, "load_test_ledger", f"{root}/ledger", f"{root}/run2")
+    ledger = spark.table("load_test_ledger")
+    assert ledger.columns == LEDGER_COLUMNS
+    assert ledger.count() == first.count() + again.count() == 2 * sheets.type_sheet_rows(lines).count()
+    for column in LEDGER_COLUMNS:
+        nulls = first.where(F.col(column).isNull()).count()
+        assert nulls == 0 or first.where(F.col(column).isNotNull()).count() == 0, column
+
+
+def test_create_ledger_is_idempotent(spark):
+    root = tempfile.mkdtemp(prefix="stopledger-create-")
+    ledger_store.create_ledger(spark, "create_test_ledger", f"{root}/ledger")
+    ledger_store.create_ledger(spark, "create_test_ledger", f"{root}/ledger")
+    assert spark.table("create_test_ledger").columns == LEDGER_COLUMNS
+    assert spark.table("create_test_ledger").count() == 0
