@@ -156,7 +156,9 @@ def _alert_batch(history_root: str, alerts_root: str, k: int):
         if history is not None:
             earlier = history.where(F.col("epoch") < batch_id).drop("epoch").select(*ALERT_COLUMNS)
             context = earlier.join(around, ["vehicle_number", "stop_date"], "left_semi").unionByName(rows)
-        recounted = repeat_vehicle_alerts(context, k=k).withColumn("alert_day", F.to_date("alert_moment"))
+        recounted = repeat_vehicle_alerts(context, k=k).withColumn(
+            "alert_day", F.date_from_unix_date(F.floor(F.unix_seconds("alert_moment") / 86400).cast("int"))
+        )
         targets = recounted.join(after.withColumnRenamed("day", "alert_day"), ["vehicle_number", "alert_day"], "left_semi")
 
         emitted = _read_days(spark, alerts_root, "alert_day", target_days) if batch_id > 0 else None

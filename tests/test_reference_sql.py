@@ -35,3 +35,29 @@ def test_job_matches_reference_sql(spark, name, scale):
     folder = os.path.join(data_root(), scale)
     df = job(name)(spark, folder)
     assert_same_rows(df, SQL[name], folder, ordered=name in ORDERED)
+
+
+TIME_SENSITIVE = [
+    "yearly_country_breakdown",
+    "stops_by_year_month_hour",
+    "vehicle_movement_trail",
+    "repeat_vehicle_alerts",
+    "stream_hourly_county_counts",
+    "stop_moment_labels",
+    "narrate_predictions",
+    "late_loads_by_county",
+    "column_modes",
+    "type_sheet_rows",
+    "find_repeated_stops",
+]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    folder = os.path.join(data_root(), "sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(job(name)(spark, folder), SQL[name], folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

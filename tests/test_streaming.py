@@ -133,3 +133,17 @@ def test_sheet_stream_ingests_each_line_once(spark, sf001):
         lambda s, r: queries.start_sheet_ingest(s, f"{r}/ck", f"{r}/out"), lines,
     )
     same(spark.read.parquet(f"{root}/out"), sheets.type_sheet_rows(lines))
+
+
+def test_alert_stream_does_not_depend_on_session_time_zone(spark, sf001):
+    stops = read_stops(spark, sf001)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        root = tempfile.mkdtemp(prefix="stopledger-stream-tz-")
+        stream = stream_table(spark, sf001, "stop_log", file_pattern="stop_log.parquet")
+        run_until_caught_up(queries.start_vehicle_alerts(stream, f"{root}/ck", f"{root}/h", f"{root}/a", k=2))
+        got = queries.read_vehicle_alerts(spark, f"{root}/a")
+        same(got, vehicles.repeat_vehicle_alerts(stops, k=2))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
