@@ -5,10 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.operators import metrics, reports
-from stopledger.schema import STOP_LOG_SCHEMA
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import publish
-from stopledger.sources.tables import read_stops
+from stopledger.sources.tables import pin_files, read_stops
 
 # The dashboard's three figures next to the eighteen reports.
 DASHBOARD_RESULTS = {
@@ -18,11 +17,6 @@ DASHBOARD_RESULTS = {
 }
 
 
-def snapshot(spark: SparkSession, ledger: DataFrame) -> DataFrame:
-    """The ledger pinned to the files it has now, so later appends cannot leak into any result."""
-    return spark.read.schema(STOP_LOG_SCHEMA).parquet(*ledger.inputFiles())
-
-
 def refresh_report_tables(
     spark: SparkSession,
     tables: str,
@@ -39,7 +33,7 @@ def refresh_report_tables(
     result with the number of rows written.
     """
     run = run_folder or new_run_folder(spark, "refresh_report_tables")
-    stops = snapshot(spark, read_stops(spark, tables))
+    stops = pin_files(spark, read_stops(spark, tables))
     results = {**{n: f(stops) for n, f in reports.REPORTS.items()}, **{n: f(stops) for n, f in DASHBOARD_RESULTS.items()}}
 
     def write(item):

@@ -7,19 +7,16 @@ import os
 
 import pytest
 
-from stopledger.plans import ledger_jobs, load_jobs, prediction_jobs, refresh_jobs, report_jobs, stream_jobs
+from stopledger.jobs import all_jobs
 from stopledger.reference_sql import all_reference_sql
 from tests.conftest import assert_same_rows, data_root
 
-JOB_MODULES = [report_jobs, ledger_jobs, load_jobs, prediction_jobs, stream_jobs, refresh_jobs]
+JOBS = all_jobs()
 ORDERED = {"preview_stops"}
 
 
 def job(name):
-    for module in JOB_MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
-    return None
+    return JOBS.get(name)
 
 
 SQL = {name: sql for name, sql in sorted(all_reference_sql().items()) if job(name) is not None}
