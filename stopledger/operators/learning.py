@@ -22,7 +22,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopledger.operators.partitioning import spread
 from stopledger.operators.prediction import _validity
 
 # Optimiser passes over the training rows; each pass is one distributed aggregation.
@@ -60,6 +59,16 @@ def request_features(requests: DataFrame) -> DataFrame:
     return stop_features(valid.withColumns(flags))
 
 
+def collapse(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Identical rows of ``columns`` as one row with a ``weight`` (their count).
+
+    Every feature is categorical, so a weighted fit on the collapsed rows optimises exactly
+    the same objective as a fit on the raw rows, while each optimiser pass costs one row per
+    distinct combination instead of one per stop.  The collapse is a partial aggregation.
+    """
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def _pipeline(label: str | None, text_columns: list[str], classifier) -> Pipeline:
     columns = text_columns + DERIVED_FEATURES
     indexed = [f"{c}_idx" for c in columns]
@@ -100,23 +109,26 @@ def learn_class(
     share of the most frequent class, and the fitted model.
     """
     text_columns = text_columns or TEXT_FEATURES
+    columns = text_columns + DERIVED_FEATURES + [label]
     rows = stop_features(stops.where(F.col(label).isNotNull()))
-    train = spread(rows.where(~held_out(F.col("stop_id"))))
-    test = rows.where(held_out(F.col("stop_id")))
-    classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1e-4, family="multinomial", standardization=False)
+    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns)
+    test = collapse(rows.where(held_out(F.col("stop_id"))), columns)
+    classifier = LogisticRegression(
+        maxIter=MAX_ITERATIONS, regParam=1e-4, family="multinomial", standardization=False, weightCol="weight"
+    )
     model = _pipeline(label, text_columns, classifier).fit(train)
     labels = model.stages[3].labelsArray[0]
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
 
     scored_test = to_text.transform(model.transform(test))
     summary = scored_test.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col(label)).alias("hits")
+        F.sum("weight").alias("n"), F.sum(F.when(F.col("predicted") == F.col(label), F.col("weight"))).alias("hits")
     ).first()
-    top_class = test.groupBy(label).count().agg(F.max("count")).first()[0] or 0
-    n = summary["n"] or 0
+    top_class = test.groupBy(label).agg(F.sum("weight").alias("n")).agg(F.max("n")).first()[0] or 0
+    n = int(summary["n"] or 0)
     evaluation = Evaluation(
         metric="accuracy",
-        value=(summary["hits"] / n) if n else 0.0,
+        value=((summary["hits"] or 0) / n) if n else 0.0,
         baseline=(top_class / n) if n else 0.0,
         held_out_rows=n,
     )
@@ -135,17 +147,23 @@ def learn_arrest_probability(
     for them.  The evaluation is the held-out area under the ROC curve, with the held-out
     arrest rate as the baseline figure.
     """
+    text_columns = TEXT_FEATURES + ["violation"]
+    columns = text_columns + DERIVED_FEATURES + ["label"]
     rows = stop_features(stops.where(F.col("is_arrested").isNotNull())).withColumn(
         "label", F.col("is_arrested").cast("double")
     )
-    train = spread(rows.where(~held_out(F.col("stop_id"))))
-    test = rows.where(held_out(F.col("stop_id")))
-    classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1e-4, family="binomial", standardization=False)
-    model = _pipeline(None, TEXT_FEATURES + ["violation"], classifier).fit(train)
+    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns)
+    test = collapse(rows.where(held_out(F.col("stop_id"))), columns)
+    classifier = LogisticRegression(
+        maxIter=MAX_ITERATIONS, regParam=1e-4, family="binomial", standardization=False, weightCol="weight"
+    )
+    model = _pipeline(None, text_columns, classifier).fit(train)
     scored_test = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored_test)
-    stats = scored_test.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
-    evaluation = Evaluation(metric="auc", value=auc, baseline=stats["rate"] or 0.0, held_out_rows=stats["n"])
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="weight").evaluate(scored_test)
+    stats = scored_test.agg(
+        F.sum("weight").alias("n"), (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("rate")
+    ).first()
+    evaluation = Evaluation(metric="auc", value=auc, baseline=stats["rate"] or 0.0, held_out_rows=int(stats["n"] or 0))
     features = request_features(requests).withColumn("violation", F.lit(None).cast("string"))
     predictions = model.transform(features).select(
         "request_id", vector_to_array("probability")[1].alias("arrest_probability")
