@@ -1,4 +1,7 @@
-"""Edge cases of profiling, filling, typing, duplicates and ledger writes."""
+"""Edge cases of profiling, filling, typing, duplicates and ledger writes.
+
+Small ledgers and sheet lines built here are made up for the tests.
+"""
 
 import datetime as dt
 import math

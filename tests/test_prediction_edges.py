@@ -1,4 +1,7 @@
-"""Edge cases of request validation, cohort matching, fallback, errors and the summary."""
+"""Edge cases of request validation, cohort matching, fallback, errors and the summary.
+
+The past stops and requests here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Edge cases of the reports and dashboard numbers on small made-up ledgers."""
+"""Edge cases of the reports and dashboard numbers on small ledgers made up for the tests."""
 
 import datetime as dt
 
