@@ -90,10 +90,16 @@ class IncrementalLoad:
         """Log the files of batch ``batch`` as finished."""
         written_files.select("file_id", F.lit(batch).alias("load_batch")).write.mode("append").parquet(self.log_path)
 
-    def run(self, lines: DataFrame, files: DataFrame, batch: str) -> None:
-        """One complete run: write the pending files' rows, then log them."""
+    def run(self, lines: DataFrame, files: DataFrame, batch: str) -> bool:
+        """One complete run: write the pending files' rows, then log them.
+
+        Returns False, writing nothing, when every workbook is already logged.
+        """
+        if self.pending(files).isEmpty():
+            return False
         written = self.write_rows(lines, files, batch)
         self.commit(written, batch)
+        return True
 
     def content(self) -> DataFrame:
         """The target as readers see it: rows of logged batches only."""

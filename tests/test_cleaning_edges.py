@@ -160,14 +160,15 @@ def test_incremental_load_resumes_without_doubles(spark, sf001):
     load.run(lines, some, "run-1")
     # A run that stops after writing rows but before logging them.
     load.write_rows(lines, files, "run-2")
-    load.run(lines, files, "run-3")
-    load.run(lines, files, "run-4")
+    assert load.run(lines, files, "run-3")
+    assert not load.run(lines, files, "run-4")
     content = load.content()
     expected = sheets.type_sheet_rows(lines)
     assert content.count() == expected.count()
     assert content.select("file_id", "row_number").distinct().count() == content.count()
     assert content.drop("loaded_file_name").exceptAll(expected).count() == 0
     assert load.finished_files().count() == files.count()
+    assert not os.path.exists(os.path.join(root, "rows", "load_batch=run-4"))
 
 
 def test_load_creates_ledger_once_and_appends_again(spark, tiny):
