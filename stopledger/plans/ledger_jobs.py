@@ -120,3 +120,8 @@ def run_sql(spark: SparkSession, tables: str, sql: str = DEFAULT_SQL) -> DataFra
 def late_loads_by_county(spark: SparkSession, tables: str) -> DataFrame:
     """Per county, the stops loaded more than 48 hours after they happened."""
     return durations.late_loads_by_county(read_stops(spark, tables))
+
+
+def plate_format_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Per county, plates in the regular format, plates a cleanup would fix, and malformed plates."""
+    return vehicles.plate_format_check(read_stops(spark, tables))
