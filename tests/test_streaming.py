@@ -147,3 +147,12 @@ def test_alert_stream_does_not_depend_on_session_time_zone(spark, sf001):
         same(got, vehicles.repeat_vehicle_alerts(stops, k=2))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_stream_job_reads_a_table_stored_as_a_folder(spark, sf001):
+    from stopledger.plans import stream_jobs
+
+    tables = tempfile.mkdtemp(prefix="stopledger-folder-tables-")
+    read_table(spark, sf001, "sheet_rows").repartition(3).write.parquet(os.path.join(tables, "sheet_rows.parquet"))
+    got = stream_jobs.stream_sheet_ingest(spark, tables, run_folder=os.path.join(tables, "run"))
+    same(got, sheets.type_sheet_rows(read_table(spark, sf001, "sheet_rows")))
