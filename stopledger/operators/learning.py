@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stopledger.operators.prediction import _validity
 
 # Optimiser passes over the training rows; each pass is one distributed aggregation.
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 20
 
 TEXT_FEATURES = ["driver_gender", "driver_race", "country_name", "stop_duration"]
 DERIVED_FEATURES = ["search_flag", "drugs_flag", "age_band", "hour_band"]
@@ -64,7 +64,9 @@ def collapse(rows: DataFrame, columns: list[str]) -> DataFrame:
 
     Every feature is categorical, so a weighted fit on the collapsed rows optimises exactly
     the same objective as a fit on the raw rows, while each optimiser pass costs one row per
-    distinct combination instead of one per stop.  The collapse is a partial aggregation.
+    distinct combination instead of one per stop.  The collapse is a partial aggregation, and
+    its result, bounded by the number of distinct combinations, is kept in memory while the
+    model is fitted and evaluated.
     """
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
@@ -111,20 +113,23 @@ def learn_class(
     text_columns = text_columns or TEXT_FEATURES
     columns = text_columns + DERIVED_FEATURES + [label]
     rows = stop_features(stops.where(F.col(label).isNotNull()))
-    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns)
-    test = collapse(rows.where(held_out(F.col("stop_id"))), columns)
+    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns).persist()
+    test = collapse(rows.where(held_out(F.col("stop_id"))), columns).persist()
     classifier = LogisticRegression(
         maxIter=MAX_ITERATIONS, regParam=1e-4, family="multinomial", standardization=False, weightCol="weight"
     )
-    model = _pipeline(label, text_columns, classifier).fit(train)
-    labels = model.stages[3].labelsArray[0]
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-
-    scored_test = to_text.transform(model.transform(test))
-    summary = scored_test.agg(
-        F.sum("weight").alias("n"), F.sum(F.when(F.col("predicted") == F.col(label), F.col("weight"))).alias("hits")
-    ).first()
-    top_class = test.groupBy(label).agg(F.sum("weight").alias("n")).agg(F.max("n")).first()[0] or 0
+    try:
+        model = _pipeline(label, text_columns, classifier).fit(train)
+        labels = model.stages[3].labelsArray[0]
+        to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
+        scored_test = to_text.transform(model.transform(test))
+        summary = scored_test.agg(
+            F.sum("weight").alias("n"), F.sum(F.when(F.col("predicted") == F.col(label), F.col("weight"))).alias("hits")
+        ).first()
+        top_class = test.groupBy(label).agg(F.sum("weight").alias("n")).agg(F.max("n")).first()[0] or 0
+    finally:
+        train.unpersist()
+        test.unpersist()
     n = int(summary["n"] or 0)
     evaluation = Evaluation(
         metric="accuracy",
@@ -152,17 +157,21 @@ def learn_arrest_probability(
     rows = stop_features(stops.where(F.col("is_arrested").isNotNull())).withColumn(
         "label", F.col("is_arrested").cast("double")
     )
-    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns)
-    test = collapse(rows.where(held_out(F.col("stop_id"))), columns)
+    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns).persist()
+    test = collapse(rows.where(held_out(F.col("stop_id"))), columns).persist()
     classifier = LogisticRegression(
         maxIter=MAX_ITERATIONS, regParam=1e-4, family="binomial", standardization=False, weightCol="weight"
     )
-    model = _pipeline(None, text_columns, classifier).fit(train)
-    scored_test = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="weight").evaluate(scored_test)
-    stats = scored_test.agg(
-        F.sum("weight").alias("n"), (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("rate")
-    ).first()
+    try:
+        model = _pipeline(None, text_columns, classifier).fit(train)
+        scored_test = model.transform(test)
+        auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="weight").evaluate(scored_test)
+        stats = scored_test.agg(
+            F.sum("weight").alias("n"), (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("rate")
+        ).first()
+    finally:
+        train.unpersist()
+        test.unpersist()
     evaluation = Evaluation(metric="auc", value=auc, baseline=stats["rate"] or 0.0, held_out_rows=int(stats["n"] or 0))
     features = request_features(requests).withColumn("violation", F.lit(None).cast("string"))
     predictions = model.transform(features).select(
