@@ -16,9 +16,11 @@ from stopledger.operators.prediction import score_requests
 from stopledger.operators.vehicles import repeat_vehicle_alerts
 from stopledger.sources.sheets import type_sheet_rows
 from stopledger.streaming.sinks import (
+    compact,
     for_each_epoch,
     latest_per_key,
     latest_snapshot,
+    read_current,
     read_epochs,
     write_epoch,
 )
@@ -69,11 +71,17 @@ def start_hourly_county_counts(
     return _writer(counts, checkpoint, once).outputMode("update").foreachBatch(for_each_epoch(output)).start()
 
 
+HOURLY_KEYS = ["country_name", "window_start"]
+
+
 def read_hourly_county_counts(spark: SparkSession, output: str) -> DataFrame:
-    rows = read_epochs(spark, output)
-    return latest_per_key(rows, ["country_name", "window_start"]).select(
-        "country_name", "window_start", "window_end", "stops", "arrests"
-    )
+    """Current counts: the newest value of every (county, hour) written so far."""
+    return read_current(spark, output, HOURLY_KEYS).select("country_name", "window_start", "window_end", "stops", "arrests")
+
+
+def compact_hourly_county_counts(spark: SparkSession, output: str) -> int:
+    """Fold the written batches into a snapshot so reads stay bounded on a long-running stream."""
+    return compact(spark, output, HOURLY_KEYS)
 
 
 ALERT_COLUMNS = ["stop_id", "vehicle_number", "stop_date", "stop_time", "loaded_at"]

@@ -57,3 +57,61 @@ def for_each_epoch(root: str, transform: Callable[[DataFrame, int], DataFrame] |
         write_epoch(out, root, batch_id)
 
     return write
+
+
+COMPACTED = "_compacted"
+
+
+def _newest_compaction(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot under ``root`` and the last batch id it covers (-1 if none)."""
+    try:
+        snapshots = spark.read.parquet(f"{root.rstrip('/')}/{COMPACTED}")
+    except Exception:
+        return None, -1
+    upto = snapshots.select(F.max(F.col("upto").cast("bigint"))).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """Newest row per key: the newest compacted snapshot plus the batches written after it.
+
+    Batches covered by the snapshot are pruned by their ``epoch`` partition, so a read costs
+    one snapshot plus the batches since the last compaction, however long the stream has run.
+    """
+    snapshot, upto = _newest_compaction(spark, root)
+    batches = read_epochs(spark, root)
+    if batches is not None:
+        batches = batches.where(F.col("epoch") > upto)
+    if snapshot is None:
+        return None if batches is None else latest_per_key(batches, keys)
+    snapshot = snapshot.withColumn("epoch", F.lit(upto).cast("bigint"))
+    parts = snapshot if batches is None else snapshot.unionByName(batches)
+    return latest_per_key(parts, keys)
+
+
+def compact(spark: SparkSession, root: str, keys: list[str]) -> int:
+    """Fold every batch written so far into a new compacted snapshot; returns the last batch id.
+
+    The snapshot goes to a new folder named by that batch id and is written completely before
+    readers can pick it; older batches and snapshots are left in place (readers skip them).
+    Safe to run while the stream is writing: batches after the snapshot are read on top of it.
+    """
+    batches = read_epochs(spark, root)
+    if batches is None:
+        return -1
+    upto = batches.select(F.max("epoch")).first()[0]
+    snapshot, covered = _newest_compaction(spark, root)
+    if upto is None or upto <= covered:
+        return covered
+    merged = latest_per_key(
+        batches.where(F.col("epoch") <= upto)
+        if snapshot is None
+        else snapshot.withColumn("epoch", F.lit(covered).cast("bigint")).unionByName(
+            batches.where((F.col("epoch") > covered) & (F.col("epoch") <= upto))
+        ),
+        keys,
+    )
+    merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto:012d}")
+    return int(upto)

@@ -70,10 +70,14 @@ def test_core_metrics_stream_survives_restart(spark, stops):
 
 
 def test_hourly_county_stream_survives_restart(spark, stops):
-    root = run_in_two_halves(
-        spark, "stop_log", "loaded_at",
-        lambda s, r: queries.start_hourly_county_counts(s, f"{r}/ck", f"{r}/out"), stops,
-    )
+    def start(stream, root):
+        # Compact whatever earlier runs wrote before starting, as a scheduler would.
+        if os.path.exists(f"{root}/out"):
+            assert queries.compact_hourly_county_counts(spark, f"{root}/out") >= 0
+        return queries.start_hourly_county_counts(stream, f"{root}/ck", f"{root}/out")
+
+    root = run_in_two_halves(spark, "stop_log", "loaded_at", start, stops)
+    assert os.path.isdir(f"{root}/out/_compacted")
     moment = F.timestamp_seconds(F.unix_date("stop_date").cast("bigint") * 86400 + F.col("stop_time"))
     expected = (
         stops.where(F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull() & F.col("country_name").isNotNull())
