@@ -259,3 +259,17 @@ def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFr
     order = order or []
     keys = order + [c for c in df.columns if c not in order]
     return df.orderBy(*[F.asc_nulls_first(c) for c in keys]).limit(n)
+
+
+# Text columns that reports group by; folding them merges spelling variants.
+FOLDABLE_COLUMNS = ["country_name", "driver_gender", "driver_race", "violation", "stop_outcome", "stop_duration", "vehicle_number"]
+
+
+def fold_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The same rows with text columns trimmed and lower-cased, so 'Male', 'male ' and 'MALE' agree.
+
+    Reports compare text exactly by default; running them on folded columns makes spelling
+    variants count together.  Null stays null.
+    """
+    columns = [c for c in (columns or FOLDABLE_COLUMNS) if c in df.columns]
+    return df.withColumns({c: F.lower(F.trim(F.col(c))) for c in columns})

@@ -345,10 +345,18 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_report(stops: DataFrame, name: str, **parameters) -> DataFrame:
-    """Run the report called ``name``; an unknown name raises ``KeyError`` listing the known ones."""
+def run_report(stops: DataFrame, name: str, fold: bool = False, **parameters) -> DataFrame:
+    """Run the report called ``name``; an unknown name raises ``KeyError`` listing the known ones.
+
+    With ``fold=True`` text columns are trimmed and lower-cased first, so spelling variants
+    of a county, gender, race, violation or plate count as one group.
+    """
     try:
         report = REPORTS[name]
     except KeyError:
         raise KeyError(f"unknown report {name!r}; known reports: {', '.join(REPORTS)}") from None
+    if fold:
+        from stopledger.operators.cleaning import fold_text_columns
+
+        stops = fold_text_columns(stops)
     return report(stops, **parameters)

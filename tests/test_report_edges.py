@@ -131,3 +131,11 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
         one = rows(report(stops.coalesce(1)))
         many = rows(report(stops.repartition(13)))
         assert one == many, name
+
+
+def test_folding_merges_spelling_variants(spark):
+    data = [{"violation": v, "is_arrested": True} for v in ["Speeding", "speeding ", " SPEEDING"]] * 20
+    exact = rows(reports.run_report(stops_frame(spark, data), "top_arrest_rate_violations", min_stops=1))
+    folded = rows(reports.run_report(stops_frame(spark, data), "top_arrest_rate_violations", fold=True, min_stops=1))
+    assert len(exact) == 3
+    assert folded == [("speeding", 60, 60, 100.0)]
