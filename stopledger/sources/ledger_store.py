@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stopledger.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from stopledger.schema import LEDGER_SCHEMA
 
 
 def ledger_ddl(schema: T.StructType = LEDGER_SCHEMA) -> str:

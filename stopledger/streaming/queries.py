@@ -22,7 +22,6 @@ from stopledger.streaming.sinks import (
     latest_snapshot,
     read_current,
     read_epochs,
-    write_epoch,
 )
 
 

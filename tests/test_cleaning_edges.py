@@ -4,7 +4,6 @@ Small ledgers and sheet lines built here are made up for the tests.
 """
 
 import datetime as dt
-import math
 import os
 import tempfile
 
