@@ -22,7 +22,7 @@ def refresh_report_tables(
     tables: str,
     run_folder: str | None = None,
     table_prefix: str = "dashboard",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write all eighteen reports and the three dashboard results, then publish them together.
 
