@@ -102,45 +102,70 @@ class Evaluation:
 EVALUATION_SCHEMA = "metric string, value double, baseline double, held_out_rows bigint"
 
 
+def validation_slice(stop_id: Column) -> Column:
+    """About a ninth of the training entries (a tenth of all), chosen by a second hash of ``stop_id``."""
+    return F.pmod(F.xxhash64(stop_id, F.lit("validation")), F.lit(9)) == 0
+
+
+def _weighted_accuracy(scored: DataFrame, label: str, predicted: Column) -> float:
+    row = scored.agg(F.sum("weight").alias("n"), F.sum(F.when(predicted == F.col(label), F.col("weight"))).alias("hits")).first()
+    return float(row["hits"] or 0) / float(row["n"]) if row["n"] else 0.0
+
+
 def learn_class(
     stops: DataFrame, requests: DataFrame, label: str, text_columns: list[str] | None = None
-) -> tuple[DataFrame, Evaluation, PipelineModel]:
+) -> tuple[DataFrame, Evaluation, PipelineModel | None]:
     """Fit a multinomial logistic regression for text column ``label``; predict valid requests.
 
-    Returns ``(request_id, predicted_<label>)`` rows, the held-out accuracy against the
-    share of the most frequent class, and the fitted model.
+    The model is fitted on the training entries outside a validation slice and compared there
+    with always answering the most frequent class; when it does not do strictly better, the
+    most frequent class is the prediction (the form's fields then carry no usable signal).
+    Returns ``(request_id, predicted_<label>)`` rows, the held-out accuracy of the chosen
+    predictor against the share of the most frequent held-out class, and the fitted model
+    (None when the most frequent class was chosen).
     """
     text_columns = text_columns or TEXT_FEATURES
     columns = text_columns + DERIVED_FEATURES + [label]
     rows = stop_features(stops.where(F.col(label).isNotNull()))
-    train = collapse(rows.where(~held_out(F.col("stop_id"))), columns).persist()
+    training = rows.where(~held_out(F.col("stop_id")))
+    fit_rows = collapse(training.where(~validation_slice(F.col("stop_id"))), columns).persist()
+    check_rows = collapse(training.where(validation_slice(F.col("stop_id"))), columns).persist()
     test = collapse(rows.where(held_out(F.col("stop_id"))), columns).persist()
     classifier = LogisticRegression(
         maxIter=MAX_ITERATIONS, regParam=1e-4, family="multinomial", standardization=False, weightCol="weight"
     )
+    column = f"predicted_{label.replace('stop_', '')}"
     try:
-        model = _pipeline(label, text_columns, classifier).fit(train)
-        labels = model.stages[3].labelsArray[0]
-        to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-        scored_test = to_text.transform(model.transform(test))
-        summary = scored_test.agg(
-            F.sum("weight").alias("n"), F.sum(F.when(F.col("predicted") == F.col(label), F.col("weight"))).alias("hits")
-        ).first()
-        top_class = test.groupBy(label).agg(F.sum("weight").alias("n")).agg(F.max("n")).first()[0] or 0
+        model = _pipeline(label, text_columns, classifier).fit(fit_rows)
+        to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(model.stages[3].labelsArray[0]))
+        majority = (
+            fit_rows.groupBy(label).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), F.asc(label)).first()[0]
+        )
+        model_score = _weighted_accuracy(to_text.transform(model.transform(check_rows)), label, F.col("predicted"))
+        majority_score = _weighted_accuracy(check_rows, label, F.lit(majority))
+        use_model = model_score > majority_score
+        if use_model:
+            hits = _weighted_accuracy(to_text.transform(model.transform(test)), label, F.col("predicted"))
+        else:
+            hits = _weighted_accuracy(test, label, F.lit(majority))
+        totals = test.groupBy(label).agg(F.sum("weight").alias("n")).agg(F.max("n"), F.sum("n")).first()
     finally:
-        train.unpersist()
+        fit_rows.unpersist()
+        check_rows.unpersist()
         test.unpersist()
-    n = int(summary["n"] or 0)
+    n = int(totals[1] or 0)
     evaluation = Evaluation(
         metric="accuracy",
-        value=((summary["hits"] or 0) / n) if n else 0.0,
-        baseline=(top_class / n) if n else 0.0,
+        value=hits,
+        baseline=(float(totals[0]) / n) if n else 0.0,
         held_out_rows=n,
     )
-    predictions = to_text.transform(model.transform(request_features(requests))).select(
-        "request_id", F.col("predicted").alias(f"predicted_{label.replace('stop_', '')}")
-    )
-    return predictions, evaluation, model
+    features = request_features(requests)
+    if use_model:
+        predictions = to_text.transform(model.transform(features)).select("request_id", F.col("predicted").alias(column))
+        return predictions, evaluation, model
+    predictions = features.select("request_id", F.lit(majority).alias(column))
+    return predictions, evaluation, None
 
 
 def learn_arrest_probability(
