@@ -17,7 +17,11 @@ def test_folded_violation_counts_ignore_case_changes(spark, sf001):
         "violation",
         F.when(F.col("stop_id") % 2 == 0, F.upper("violation")).otherwise(F.lower("violation")),
     )
-    assert rows(metrics.violation_counts_folded(stops)) == rows(metrics.violation_counts_folded(flipped))
+    # Changing case can create or merge exact spellings, so only keys and totals are invariant.
+    def keyed(df):
+        return rows(df.select("violation_key", "total_stops"))
+
+    assert keyed(metrics.violation_counts_folded(stops)) == keyed(metrics.violation_counts_folded(flipped))
 
 
 def test_dedup_ignores_order_and_partitioning(spark, sf001):
