@@ -103,7 +103,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) -> Quali
     feature = np.concatenate([np.zeros(0, np.int32), *[f for f, _ in bags]])
     value = np.concatenate([np.zeros(0, np.float32), *[v for _, v in bags]]).astype(np.float64)
     fit = split_for_calibration(label)
-    vectors = np.random.default_rng(3).normal(0, 0.05, (RANK, FEATURES))
+    vectors = np.random.default_rng(3).normal(0, 0.05 * fit.any(), (RANK, FEATURES))
     model = QualityModel(np.zeros(FEATURES), vectors, log_odds(label[fit]), 1.0, 0.0)
     pace_weights, pace_vectors = np.zeros(FEATURES), np.zeros((RANK, FEATURES))
     for _ in range(STEPS if fit.any() else 0):
