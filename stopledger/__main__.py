@@ -3,6 +3,7 @@
     python -m stopledger list
     python -m stopledger top_arrest_rate_violations /data/tables
     python -m stopledger dedup_ledger /data/tables --shared /shared/checkpoints
+    python -m stopledger run_report /data/tables --set name=stops_by_hour
     python -m stopledger vehicle_history /data/tables --output /data/out/vehicle_history
 
 Without ``--output`` the first rows are shown; with it the full result is written as
@@ -23,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--shared", help="shared folder for spark.checkpoint.dir, if the cluster has none")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default: from spark-submit")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job, such as name=stops_by_hour; may be repeated")
     args = parser.parse_args(argv)
 
     jobs = all_jobs()
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.shared and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", args.shared)
 
-    result = jobs[args.job](spark, args.tables)
+    options = dict(option.split("=", 1) for option in args.set)
+    result = jobs[args.job](spark, args.tables, **{name: int(v) if v.isdigit() else v for name, v in options.items()})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -24,6 +24,19 @@ def round_half_up_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(den > 0, F.signum(num) * magnitude / F.lit(scale))
 
 
+def round_half_up_mean(total: Column, count: Column, places: int) -> Column:
+    """``total / count`` rounded half away from zero, for decimal totals of any size.
+
+    ``div`` returns a bigint, which large totals exceed; here the remainder is taken off first, so
+    the division is exact in decimal arithmetic.
+    """
+    scale = 10**places
+    twice = (count * F.lit(2)).cast("decimal(20,0)")
+    scaled = F.abs(total) * F.lit(2 * scale) + count.cast("decimal(20,0)")
+    magnitude = (scaled - scaled % twice).cast("double") / twice.cast("double")
+    return F.when(count > 0, F.signum(total) * F.round(magnitude, 0) / F.lit(scale))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded half up to two places, exactly (23 of 160 gives 14.38)."""
     return round_half_up_ratio(part.cast("bigint") * F.lit(100), whole.cast("bigint"), 2)

@@ -18,10 +18,15 @@ def leading_number(text: Column, scale: int = 6) -> Column:
     return F.coalesce(number, F.lit(0).cast(f"decimal(38,{scale})"))
 
 
+def strip_spaces(text: Column) -> Column:
+    """Text without white space of any kind (tabs and no-break spaces too) at either end."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def fold_text(text: Column) -> Column:
     """Trimmed text in a collation that ignores case and accents.
 
     The result compares and groups equal for ``'Speeding'``, ``' speeding '`` and
     ``'SPÉEDING'``; grouping by it lets Spark hash the collation key instead of the text.
     """
-    return F.collate(F.trim(text), "UNICODE_CI_AI")
+    return F.collate(strip_spaces(text), "UNICODE_CI_AI")

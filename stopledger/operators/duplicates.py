@@ -14,20 +14,18 @@ from stopledger.functions import count_true
 def find_repeated_stops(stops: DataFrame) -> DataFrame:
     """One row per ``stop_id`` stored more than once, with its copies, loads and exact copies.
 
-    ``exact_copies`` is copies minus distinct whole rows (nulls equal).  Whole rows are
-    counted first: that aggregation runs partially in every task, so even a group of exact
-    copies holding a third of the ledger is collapsed before it is shuffled.  The second
-    aggregation, per ``stop_id``, sees one row per distinct stored row and is partial too.
+    Rows with one ``stop_id`` and ``loaded_at`` are identical, so only these two columns are read.
+    Loads are counted first: that aggregation runs partially in every task, so even a group of
+    exact copies holding a third of the ledger is collapsed before it is shuffled.
     """
-    whole_rows = stops.groupBy(*stops.columns).agg(F.count(F.lit(1)).alias("copies"))
+    loads = stops.groupBy("stop_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        whole_rows.groupBy("stop_id")
+        loads.groupBy("stop_id")
         .agg(
             F.sum("copies").alias("copies"),
-            F.count_distinct("loaded_at").alias("loads"),
+            F.count(F.lit(1)).alias("loads"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            F.count(F.lit(1)).alias("distinct_rows"),
         )
         .where(F.col("copies") > 1)
         .select(
@@ -36,7 +34,7 @@ def find_repeated_stops(stops: DataFrame) -> DataFrame:
             "loads",
             "first_loaded_at",
             "last_loaded_at",
-            (F.col("copies") - F.col("distinct_rows")).cast("bigint").alias("exact_copies"),
+            (F.col("copies") - F.col("loads")).cast("bigint").alias("exact_copies"),
         )
     )
 
@@ -100,3 +98,17 @@ def county_scorecard(stops: DataFrame) -> DataFrame:
         percent(F.col("total_arrests"), F.col("total_stops")).alias("arrest_rate_percentage"),
         "top_violation",
     ).orderBy("country_name")
+
+
+def county_hour_profile(stops: DataFrame) -> DataFrame:
+    """Stops, searches and arrests per county and hour of day (0-23)."""
+    return (
+        stops.where(F.col("country_name").isNotNull() & F.col("stop_time").isNotNull())
+        .groupBy("country_name", F.floor(F.col("stop_time") / 3600).cast("int").alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).alias("total_stops"),
+            count_true("search_conducted").alias("total_searches"),
+            count_true("is_arrested").alias("total_arrests"),
+        )
+        .orderBy("country_name", "hour_of_day")
+    )

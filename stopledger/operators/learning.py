@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stopledger.operators.prediction import _validity
 
 # Optimiser passes over the training rows; each pass is one distributed aggregation.
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 100
 
 TEXT_FEATURES = ["driver_gender", "driver_race", "country_name", "stop_duration"]
 DERIVED_FEATURES = ["search_flag", "drugs_flag", "age_band", "hour_band"]

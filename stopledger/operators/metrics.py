@@ -7,7 +7,7 @@ task sends a single partial row to the final aggregation.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopledger.functions import count_true, fold_text, percent
+from stopledger.functions import count_true, fold_text, percent, strip_spaces
 
 
 def core_metrics(stops: DataFrame) -> DataFrame:
@@ -58,12 +58,11 @@ def violation_counts(stops: DataFrame) -> DataFrame:
 def gender_counts(stops: DataFrame) -> DataFrame:
     """Stops per exact driver gender with its share of all stops that have a gender.
 
-    The share's denominator is a scalar subquery over the same filtered scan, so no task
-    ever has to see every gender group at once.
+    The share's denominator is the sum of the grouped counts, so the ledger is read once.
     """
     gendered = stops.where(F.col("driver_gender").isNotNull())
-    everyone = gendered.select(F.count(F.lit(1))).scalar()
     grouped = gendered.groupBy("driver_gender").agg(F.count(F.lit(1)).alias("total_stops"))
+    everyone = grouped.select(F.sum("total_stops")).scalar()
     return grouped.select(
         "driver_gender", "total_stops", percent(F.col("total_stops"), everyone).alias("share_percentage")
     ).orderBy(F.desc("total_stops"), F.asc("driver_gender"))
@@ -77,14 +76,14 @@ def violation_counts_folded(stops: DataFrame) -> DataFrame:
     exact spellings are counted first, so the second aggregation sees one row per spelling.
     """
     spellings = (
-        stops.where(F.col("violation").isNotNull() & (F.trim("violation") != ""))
+        stops.where(F.col("violation").isNotNull() & (strip_spaces(F.col("violation")) != ""))
         .groupBy("violation")
         .agg(F.count(F.lit(1)).alias("stops"))
     )
     return (
         spellings.groupBy(fold_text(F.col("violation")).alias("folded"))
         .agg(
-            F.min(F.lower(F.trim("violation"))).alias("violation_key"),
+            F.min(F.lower(strip_spaces(F.col("violation")))).alias("violation_key"),
             F.sum("stops").alias("total_stops"),
             F.count(F.lit(1)).alias("variants"),
         )

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopledger.functions import count_true, leading_number, percent, round_half_up_ratio
+from stopledger.functions import count_true, leading_number, percent, round_half_up_mean, round_half_up_ratio
 
 
 def _n() -> Column:
@@ -138,7 +138,7 @@ def avg_duration_by_violation(stops: DataFrame) -> DataFrame:
         .agg(F.sum(leading_number(F.col("stop_duration"))).alias("total"), _n().alias("n"))
     )
     return grouped.select(
-        "violation", round_half_up_ratio(F.col("total"), F.col("n"), 2).alias("avg_stop_duration")
+        "violation", round_half_up_mean(F.col("total"), F.col("n"), 2).alias("avg_stop_duration")
     ).orderBy(F.desc("avg_stop_duration"), F.asc_nulls_first("violation"))
 
 

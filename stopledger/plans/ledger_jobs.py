@@ -6,7 +6,7 @@ from stopledger.operators import cleaning, duplicates, durations, sketches, vehi
 from stopledger.operators.cleaning import lowercase_columns
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import write_snapshot
-from stopledger.sources.tables import read_spread, read_stops, read_table, scan_stops as scan_ledger
+from stopledger.sources.tables import read_stops, read_table, table_path, scan_stops as scan_ledger
 
 
 def scan_stops(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,12 +26,12 @@ def null_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_modes(spark: SparkSession, tables: str) -> DataFrame:
     """Most frequent non-null value of each of the sixteen ledger columns."""
-    return cleaning.column_modes(read_spread(spark, tables, "stop_log"))
+    return cleaning.column_modes(read_table(spark, tables, "stop_log"))
 
 
 def impute_mode(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger with every null of the sixteen ledger columns filled with the column's mode."""
-    return cleaning.impute_mode(read_spread(spark, tables, "stop_log"))
+    return cleaning.impute_mode(read_table(spark, tables, "stop_log"))
 
 
 def impute_zero(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,12 +41,13 @@ def impute_zero(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """Fail on an empty ledger; report whether the chart columns exist."""
-    return cleaning.check_ledger(read_stops(spark, tables))
+    # The file's own columns: the declared schema would add the missing ones.
+    return cleaning.check_ledger(spark.read.parquet(table_path(tables, "stop_log")))
 
 
 def ledger_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls, distinct values and out-of-domain values per ledger column."""
-    return cleaning.ledger_quality_report(read_spread(spark, tables, "stop_log"), read_table(spark, tables, "duration_labels"))
+    return cleaning.ledger_quality_report(read_table(spark, tables, "stop_log"), read_table(spark, tables, "duration_labels"))
 
 
 def find_repeated_stops(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,7 +58,7 @@ def find_repeated_stops(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_ledger(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write a ledger copy with the earliest load of each stop entry to a new location."""
     target = target or new_run_folder(spark, "dedup_ledger")
-    return write_snapshot(duplicates.dedup_stops(read_spread(spark, tables, "stop_log")), target)
+    return write_snapshot(duplicates.dedup_stops(read_table(spark, tables, "stop_log")), target)
 
 
 def arrest_flag_mismatch(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,6 +71,11 @@ def county_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return duplicates.county_scorecard(read_stops(spark, tables))
 
 
+def county_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops, searches and arrests per county and hour of day."""
+    return duplicates.county_hour_profile(read_stops(spark, tables))
+
+
 def vehicle_history(spark: SparkSession, tables: str) -> DataFrame:
     """One history row per exact plate."""
     return vehicles.vehicle_history(read_stops(spark, tables))
@@ -77,12 +83,12 @@ def vehicle_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def vehicle_movement_trail(spark: SparkSession, tables: str) -> DataFrame:
     """Every kept stop with the same vehicle's previous stop."""
-    return vehicles.vehicle_movement_trail(read_spread(spark, tables, "stop_log"))
+    return vehicles.vehicle_movement_trail(read_table(spark, tables, "stop_log"))
 
 
 def repeat_vehicle_alerts(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     """Stops of vehicles stopped at least ``k`` times within 24 hours."""
-    return vehicles.repeat_vehicle_alerts(read_spread(spark, tables, "stop_log"), k=k)
+    return vehicles.repeat_vehicle_alerts(read_table(spark, tables, "stop_log"), k=k)
 
 
 def avg_minutes_by_violation(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.schema import STOP_LOG_COLUMNS
 from stopledger.session import new_run_folder
-from stopledger.sources import ledger_store, loads, sheets
+from stopledger.sources import ledger_store, loads, sheets, workbooks
 from stopledger.sources.ledger_store import write_snapshot
-from stopledger.sources.tables import read_spread, read_stops, read_table, table_path
+from stopledger.sources.tables import read_stops, read_table, table_path
 
 
 def _table_name(prefix: str) -> str:
@@ -17,13 +17,13 @@ def _table_name(prefix: str) -> str:
 
 def type_sheet_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Raw workbook lines typed into ledger rows, with their origin."""
-    return sheets.type_sheet_rows(read_spread(spark, tables, "sheet_rows"))
+    return sheets.type_sheet_rows(read_table(spark, tables, "sheet_rows"))
 
 
 def quarantine_sheet_cells(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write every raw cell that fails typing to its own table and return it."""
     target = target or new_run_folder(spark, "quarantine_sheet_cells")
-    return write_snapshot(sheets.quarantine_sheet_cells(read_spread(spark, tables, "sheet_rows")), target)
+    return write_snapshot(sheets.quarantine_sheet_cells(read_table(spark, tables, "sheet_rows")), target)
 
 
 def reconcile_sheet_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,13 +31,18 @@ def reconcile_sheet_files(spark: SparkSession, tables: str) -> DataFrame:
     return sheets.reconcile_sheet_files(read_table(spark, tables, "sheet_files"), read_table(spark, tables, "sheet_rows"))
 
 
-def load_sheets_to_ledger(spark: SparkSession, tables: str, run_folder: str | None = None) -> DataFrame:
-    """Type all sheet lines, fill gaps with column modes and append them to a new ledger table."""
+def load_sheets_to_ledger(
+    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str | None = None
+) -> DataFrame:
+    """Type all sheet lines, fill gaps with column modes and append them to a ledger table.
+
+    ``ledger_table`` names a lasting ledger, created if absent; by default it is a new one.
+    """
     run_folder = run_folder or new_run_folder(spark, "load_sheets_to_ledger")
     return loads.load_sheets_to_ledger(
         spark,
-        read_spread(spark, tables, "sheet_rows"),
-        ledger_table=_table_name("ledger"),
+        read_table(spark, tables, "sheet_rows"),
+        ledger_table=ledger_table or _table_name("ledger"),
         ledger_location=f"{run_folder}/ledger",
         staging=f"{run_folder}/appended",
     )
@@ -47,10 +52,33 @@ def incremental_sheet_load(spark: SparkSession, tables: str, root: str | None =
     """Load every workbook not loaded before into the target under ``root``; return its content."""
     root = root or new_run_folder(spark, "incremental_sheet_load")
     load = loads.IncrementalLoad(spark, root)
-    load.run(read_table(spark, tables, "sheet_rows"), read_table(spark, tables, "sheet_files"), f"run-{uuid.uuid4().hex}")
+    # Files first: a workbook that arrives between the two listings is then left for the next run.
+    files = read_table(spark, tables, "sheet_files")
+    load.run(read_table(spark, tables, "sheet_rows"), files, f"run-{uuid.uuid4().hex}")
     return load.content()
 
 
+def ingest_workbooks(
+    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str | None = None
+) -> DataFrame:
+    """Decode raw .xlsx workbooks and append their lines to a ledger table, gaps filled with column modes.
+
+    Unreadable workbooks are skipped and listed in ``<run_folder>/unreadable``.
+    """
+    run_folder = run_folder or new_run_folder(spark, "ingest_workbooks")
+    files = spark.read.parquet(table_path(tables, "workbooks"))
+    lines = write_snapshot(workbooks.decode_lines(files, "workbook_id"), f"{run_folder}/lines")
+    lines.where("row_number is null").select("workbook_id").write.parquet(f"{run_folder}/unreadable")
+    typed = sheets.type_sheet_rows(lines.where("row_number is not null"), origin=["workbook_id", "row_number"])
+    ledger = ledger_table or _table_name("ledger")
+    return loads.append_filled(spark, typed, ledger, f"{run_folder}/ledger", f"{run_folder}/appended")
+
+
+def upload_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """Per check post, workbooks uploaded but not yet loaded and the lines they declare."""
+    return sheets.upload_backlog(read_table(spark, tables, "sheet_files"), spark.read.parquet(table_path(tables, "load_log")))
+
+
 def append_stops(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Append the ledger's rows, as a batch of sixteen columns, to an empty target; return the target."""
     target = target or new_run_folder(spark, "append_stops")

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from stopledger.operators.cleaning import impute_mode
 from pyspark.sql import types as T
 
+from stopledger.operators.cleaning import impute_mode
 from stopledger.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from stopledger.session import path_exists
+from stopledger.sources.ledger_store import append_to_table, create_ledger, write_snapshot
+from stopledger.sources.sheets import type_sheet_rows
+
+LOG_SCHEMA = "file_id bigint, load_batch string"
 
 # Rows of the restartable load: origin, workbook name, then the sixteen ledger columns.
 INCREMENTAL_SCHEMA = T.StructType(
@@ -17,8 +21,6 @@ INCREMENTAL_SCHEMA = T.StructType(
     ]
     + LEDGER_SCHEMA.fields
 )
-from stopledger.sources.ledger_store import append_to_table, create_ledger, write_snapshot
-from stopledger.sources.sheets import type_sheet_rows
 
 
 def load_sheets_to_ledger(
@@ -31,7 +33,11 @@ def load_sheets_to_ledger(
     what was appended and what is returned are the same rows.  Nothing is deduplicated, and
     running the load again appends the lines again.
     """
-    typed = type_sheet_rows(lines)
+    return append_filled(spark, type_sheet_rows(lines), ledger_table, ledger_location, staging)
+
+
+def append_filled(spark: SparkSession, typed: DataFrame, ledger_table: str, ledger_location: str, staging: str) -> DataFrame:
+    """Fill the gaps of typed rows with their column modes and append them to the ledger; returns the rows."""
     filled = impute_mode(typed, LEDGER_COLUMNS)
     staged = write_snapshot(filled, staging)
     create_ledger(spark, ledger_table, ledger_location)
@@ -61,30 +67,28 @@ class IncrementalLoad:
         self.rows_path = f"{self.root}/rows"
         self.log_path = f"{self.root}/files"
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-
     def finished_files(self) -> DataFrame:
-        if self._exists(self.log_path):
-            return self.spark.read.parquet(self.log_path)
-        return self.spark.createDataFrame([], "file_id bigint, load_batch string")
+        """The commit log; empty only if it does not exist, so a storage error never looks like a first run."""
+        if path_exists(self.spark, self.log_path):
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def pending(self, files: DataFrame) -> DataFrame:
         """Workbooks not yet logged as finished."""
         return files.join(self.finished_files().select("file_id"), "file_id", "left_anti")
 
     def write_rows(self, lines: DataFrame, files: DataFrame, batch: str) -> DataFrame:
-        """Type the pending files' lines and write them as batch ``batch``; return the files written."""
+        """Type the pending files' lines and write them as batch ``batch``; return the files written.
+
+        The files are taken from the written rows: a workbook that is listed before its lines
+        arrive has none yet and stays pending.
+        """
         todo = self.pending(files).select("file_id", F.col("file_name").alias("loaded_file_name"))
         typed = type_sheet_rows(lines.join(todo.select("file_id"), "file_id", "left_semi"))
         rows = typed.join(todo, "file_id", "inner")
-        ordered = rows.select("file_id", "row_number", "loaded_file_name", *LEDGER_COLUMNS)
-        ordered.write.mode("errorifexists").parquet(f"{self.rows_path}/load_batch={batch}")
-        return todo.select("file_id")
+        location = f"{self.rows_path}/load_batch={batch}"
+        rows.select("file_id", "row_number", "loaded_file_name", *LEDGER_COLUMNS).write.mode("errorifexists").parquet(location)
+        return self.spark.read.schema(INCREMENTAL_SCHEMA).parquet(location).select("file_id").distinct()
 
     def commit(self, written_files: DataFrame, batch: str) -> None:
         """Log the files of batch ``batch`` as finished."""
@@ -103,9 +107,10 @@ class IncrementalLoad:
 
     def content(self) -> DataFrame:
         """The target as readers see it: rows of logged batches only."""
-        log = self.finished_files()
-        if not self._exists(self.rows_path):
+        if not path_exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], INCREMENTAL_SCHEMA)
-        rows = self.spark.read.parquet(self.rows_path).withColumn("load_batch", F.col("load_batch").cast("string"))
-        visible = rows.join(log, ["file_id", "load_batch"], "left_semi")
+        # Batch ids are text, also those that look like numbers.
+        schema = T.StructType([*INCREMENTAL_SCHEMA.fields, T.StructField("load_batch", T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(self.rows_path)
+        visible = rows.join(self.finished_files(), ["file_id", "load_batch"], "left_semi")
         return visible.select("file_id", "row_number", "loaded_file_name", *LEDGER_COLUMNS)

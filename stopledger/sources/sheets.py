@@ -13,8 +13,8 @@ Typing rules:
 * ``stop_date``: ``YYYY-MM-DD`` optionally followed by `` 00:00:00``, ``MM/DD/YYYY``, or a
   whole number of days after 1899-12-30 (a spreadsheet serial day);
 * ``stop_time``: ``HH:MM`` or ``HH:MM:SS`` on a 24-hour clock, or a fraction of a day
-  ``0 <= f < 1`` rounded half up to whole seconds, 86400 wrapping to 0;
-* ages: a whole number, optionally written with ``.0``;
+  ``0 <= f < 1``, also written like ``4.1E-2``, rounded half up to whole seconds, 86400 wrapping to 0;
+* ages: a whole number that fits the column, optionally written with ``.0``;
 * flags: ``true``/``1`` and ``false``/``0`` in any case; anything else is missing;
 * surrounding spaces are ignored in typed cells; anything that does not parse, or names an
   impossible date or time, becomes null.
@@ -44,12 +44,12 @@ def parse_date(cell: Column) -> Column:
     text = F.trim(cell)
     iso = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( 00:00:00)?$", 1)
     us = F.regexp_extract(text, r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$", 1)
-    serial = F.regexp_extract(text, r"^([0-9]{1,7})$", 1)
-    serial_day = F.when(serial != "", serial.cast("int"))
+    serial = F.regexp_extract(text, r"^([0-9]+)$", 1)
+    serial_day = F.when(serial != "", serial).try_cast("decimal(38,0)")
     return (
         F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
         .when(us != "", F.try_to_date(us, "M/d/yyyy"))
-        .when(serial_day <= MAX_SERIAL_DAY, F.date_add(F.lit("1899-12-30").cast("date"), serial_day))
+        .when(serial_day <= MAX_SERIAL_DAY, F.date_add(F.lit("1899-12-30").cast("date"), serial_day.cast("int")))
     )
 
 
@@ -66,16 +66,16 @@ def parse_time(cell: Column) -> Column:
     from_clock = F.when(
         (hours != "") & (h <= 23) & (m <= 59) & (s <= 59), h * 3600 + m * 60 + s
     )
-    fraction = F.regexp_extract(text, r"^(0|0?[.][0-9]+|0[.])$", 1)
-    day_seconds = F.round(fraction.try_cast("decimal(38,18)") * F.lit(86400), 0).cast("int")
-    from_fraction = F.when(fraction != "", F.pmod(day_seconds, F.lit(86400)))
+    number = F.regexp_extract(text, r"^((?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)$", 1)
+    fraction = F.when(number != "", number).try_cast("decimal(38,18)")
+    from_fraction = F.when(fraction < 1, F.pmod(F.round(fraction * F.lit(86400), 0).cast("int"), F.lit(86400)))
     return F.coalesce(from_clock, from_fraction).cast("int")
 
 
 def parse_whole_number(cell: Column) -> Column:
     """A whole number, optionally written with a trailing ``.0``, or null."""
-    digits = F.regexp_extract(F.trim(cell), r"^([+-]?[0-9]{1,9})(?:[.]0)?$", 1)
-    return F.when(digits != "", digits.cast("int"))
+    digits = F.regexp_extract(F.trim(cell), r"^([+-]?[0-9]+)(?:[.]0)?$", 1)
+    return F.when(digits != "", digits).try_cast("int")
 
 
 def parse_flag(cell: Column) -> Column:
@@ -183,3 +183,17 @@ def upload_summary_by_post(files: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .orderBy("post_code")
     )
+
+
+def upload_backlog(files: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per check post: workbooks without a finished load attempt, and the lines they declare."""
+    finished = attempts.where(F.col("finished_at").isNotNull()).select("file_id")
+    return (
+        files.join(finished, "file_id", "left_anti")
+        .groupBy("post_code")
+        .agg(
+            F.count(F.lit(1)).alias("waiting_workbooks"),
+            F.coalesce(F.sum("declared_rows"), F.lit(0)).cast("bigint").alias("declared_lines"),
+        )
+        .orderBy("post_code")
+    )

@@ -29,13 +29,6 @@ def read_stops(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_log")
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table read for CPU-heavy work: spread over all cores if it arrives in fewer partitions."""
-    from stopledger.operators.partitioning import spread
-
-    return spread(read_table(spark, folder, name))
-
-
 def pin_files(spark: SparkSession, ledger: DataFrame) -> DataFrame:
     """The ledger pinned to the files it has now, so later appends cannot leak into any result."""
     from stopledger.schema import STOP_LOG_SCHEMA

@@ -7,14 +7,16 @@ cell as text.  The lines then go through the same typing as any uploaded sheet l
 (``sheets.type_sheet_rows``).
 
 Cell values are kept as the sheet stores them: shared and inline strings as text, booleans
-as ``TRUE``/``FALSE``, and numbers in their stored form, so a date cell arrives as a serial
+as ``TRUE``/``FALSE``, and numbers in plain digits, so a date cell arrives as a serial
 day number and a time cell as a fraction of a day, both of which the typing rules accept.
 """
 
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -79,8 +81,12 @@ def decode_workbook(content: bytes) -> list[tuple[int, dict[str, str | None]]]:
                 text = shared[int(value.text)]
             elif kind == "b":
                 text = "TRUE" if value.text == "1" else "FALSE"
+            elif kind == "n":
+                text = plain_number(value.text)
             else:
                 text = value.text
+            if text == "":
+                continue
             cells[_column_index(cell.get("r"))] = text
         rows.append((int(row.get("r")), cells))
     if not rows:
@@ -94,17 +100,34 @@ def decode_workbook(content: bytes) -> list[tuple[int, dict[str, str | None]]]:
     return lines
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            for number, cells in decode_workbook(bytes(content)):
-                out.append({"path": path, "row_number": number, **{c: cells.get(c) for c in LEDGER_COLUMNS}})
-        yield pd.DataFrame(out, columns=WORKBOOK_LINES_SCHEMA.fieldNames())
+def plain_number(text: str) -> str:
+    """A stored number in plain digits, so that 4.1E-2 and 0.041, or 16 and 16.0, are one text."""
+    value = Decimal(text)
+    return format(value.to_integral_value() if value == value.to_integral_value() else value.normalize(), "f")
+
+
+def decode_lines(files: DataFrame, key: str) -> DataFrame:
+    """Raw lines of every workbook in ``files`` (columns ``key`` and ``content``), one workbook at a time.
+
+    A workbook that cannot be read gives one row with a null ``row_number``.
+    """
+    schema = T.StructType([files.schema[key], *WORKBOOK_LINES_SCHEMA.fields[1:]])
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch[key], batch["content"]):
+                try:
+                    lines = decode_workbook(bytes(content))
+                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, EOFError, zlib.error):
+                    lines = [(None, {})]
+                rows = [(name, number, *[cells.get(c) for c in LEDGER_COLUMNS]) for number, cells in lines]
+                yield pd.DataFrame(rows, columns=schema.fieldNames()).astype({"row_number": "Int32"})
+
+    return files.select(key, "content").mapInPandas(decode, schema=schema)
 
 
 def read_workbook_lines(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Raw lines of every workbook under ``folder`` (searched recursively), one task per file."""
+    """Raw lines of every readable workbook under ``folder`` (searched recursively)."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -112,7 +135,7 @@ def read_workbook_lines(spark: SparkSession, folder: str, pattern: str = "*.xlsx
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInPandas(_decode_batches, schema=WORKBOOK_LINES_SCHEMA)
+    return decode_lines(files, "path").where("row_number is not null")
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopledger.functions import count_true, stop_moment
 from stopledger.operators.metrics import core_metrics
-from stopledger.operators.partitioning import spread
 from stopledger.operators.prediction import score_requests
 from stopledger.operators.vehicles import repeat_vehicle_alerts
+from stopledger.session import path_exists
 from stopledger.sources.sheets import type_sheet_rows
 from stopledger.streaming.sinks import (
     compact,
@@ -45,57 +45,54 @@ def start_hourly_county_counts(
 ) -> StreamingQuery:
     """Stops and arrests per county and clock hour of the stop, with a lateness bound.
 
-    A row counts when its load time is at most ``lateness_hours`` after the stop's moment.
-    The same bound is the watermark, so state for an hour is dropped once no row can still
-    count for it.  Each batch writes the hours it changed; readers keep the newest value.
+    A row counts when its load time is at most ``lateness_hours`` after the stop's moment, in
+    whatever order files arrive.  Each batch writes what it adds to its hours under its batch id;
+    readers sum the batches.  No state is kept, so no row can push another out of it.
     """
     moment = stop_moment(F.col("stop_date"), F.col("stop_time"))
     on_time = (
         stops.where(F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull() & F.col("country_name").isNotNull())
         .withColumn("moment", moment)
         .where(F.col("loaded_at") <= F.col("moment") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        .select("country_name", F.date_trunc("hour", "moment").alias("window_start"), "is_arrested")
     )
-    counts = (
-        on_time.withWatermark("moment", f"{lateness_hours} hours")
-        .groupBy("country_name", F.window("moment", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("stops"), count_true("is_arrested").alias("arrests"))
-        .select(
-            "country_name",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "stops",
-            "arrests",
-        )
-    )
-    return _writer(counts, checkpoint, once).outputMode("update").foreachBatch(for_each_epoch(output)).start()
+
+    def count(batch: DataFrame, _: int) -> DataFrame:
+        return batch.groupBy("country_name", "window_start").agg(F.count(F.lit(1)).alias("stops"), count_true("is_arrested").alias("arrests"))
+
+    return _writer(on_time, checkpoint, once).foreachBatch(for_each_epoch(output, count)).start()
 
 
-HOURLY_KEYS = ["country_name", "window_start"]
+def _sum_hours(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("country_name", "window_start").agg(F.sum("stops").alias("stops"), F.sum("arrests").alias("arrests"))
 
 
 def read_hourly_county_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts: the newest value of every (county, hour) written so far."""
-    return read_current(spark, output, HOURLY_KEYS).select("country_name", "window_start", "window_end", "stops", "arrests")
+    """Current counts: the sum of what every batch added to each (county, hour)."""
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return read_current(spark, output, _sum_hours).select("country_name", "window_start", end.alias("window_end"), "stops", "arrests")
 
 
 def compact_hourly_county_counts(spark: SparkSession, output: str) -> int:
     """Fold the written batches into a snapshot so reads stay bounded on a long-running stream."""
-    return compact(spark, output, HOURLY_KEYS)
+    return compact(spark, output, _sum_hours)
 
 
+#: Files that a micro-batch writes per month at most.
+MONTH_FILES = 16
 ALERT_COLUMNS = ["stop_id", "vehicle_number", "stop_date", "stop_time", "loaded_at"]
 
 
 def _write_by_month(df: DataFrame, root: str, day_column: str, batch_id: int) -> None:
     """Write a micro-batch partitioned by month and batch id; a replay overwrites only its own folders.
 
-    The batch is shuffled by month first, so each month of a batch becomes one file rather
-    than one file per task; a micro-batch is bounded by the trigger, so this stays small.
+    The batch is shuffled by month and plate, so a month becomes a few files rather than one per
+    task, and no month is written by a single task.
     """
     (
         df.withColumn("month", F.date_format(day_column, "yyyy-MM"))
         .withColumn("epoch", F.lit(batch_id))
-        .repartition("month")
+        .repartition("month", F.pmod(F.xxhash64("vehicle_number"), F.lit(MONTH_FILES)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "epoch")
@@ -105,11 +102,11 @@ def _write_by_month(df: DataFrame, root: str, day_column: str, batch_id: int) ->
 
 def _read_days(spark: SparkSession, root: str, day_column: str, days: list) -> DataFrame | None:
     """Rows of the given days, reading only the month folders that can hold them."""
-    months = sorted({d.strftime("%Y-%m") for d in days})
-    try:
-        rows = spark.read.option("basePath", root).parquet(f"{root}/month={{{','.join(months)}}}")
-    except Exception:
+    months = [f"{root}/month={month}" for month in sorted({d.strftime("%Y-%m") for d in days})]
+    present = [month for month in months if path_exists(spark, month)]
+    if not present:
         return None
+    rows = spark.read.option("basePath", root).parquet(*present)
     return (
         rows.drop("month")
         .withColumn("epoch", F.col("epoch").cast("bigint"))
@@ -132,7 +129,7 @@ def _alert_batch(history_root: str, alerts_root: str, k: int):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = spread(
+        rows = (
             batch.select(*ALERT_COLUMNS).where(
                 F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull()
             )

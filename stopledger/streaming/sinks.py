@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopledger.session import path_exists
+
 
 def epoch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/epoch={batch_id:012d}"
@@ -16,12 +18,18 @@ def write_epoch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(epoch_folder(root, batch_id))
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
     """Every epoch written so far with its ``epoch`` number, or None when nothing was written."""
-    try:
-        return spark.read.parquet(root).withColumn("epoch", F.col("epoch").cast("bigint"))
-    except Exception:
+    if not path_exists(spark, root):
         return None
+    return spark.read.parquet(root).withColumn("epoch", F.col("epoch").cast("bigint"))
+
+
+def newest_finished_epoch(spark: SparkSession, root: str) -> int:
+    """The last batch id whose write has been committed, or -1; batches are written one after another."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/epoch=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(mark.getPath().getParent().getName().removeprefix("epoch=")) for mark in marks or []), default=-1)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,54 +72,44 @@ COMPACTED = "_compacted"
 
 def _newest_compaction(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
     """The newest compacted snapshot under ``root`` and the last batch id it covers (-1 if none)."""
-    try:
-        snapshots = spark.read.parquet(f"{root.rstrip('/')}/{COMPACTED}")
-    except Exception:
+    folder = f"{root.rstrip('/')}/{COMPACTED}"
+    if not path_exists(spark, folder):
         return None, -1
+    snapshots = spark.read.parquet(folder)
     upto = snapshots.select(F.max(F.col("upto").cast("bigint"))).first()[0]
     if upto is None:
         return None, -1
     return snapshots.where(F.col("upto") == upto).drop("upto"), int(upto)
 
 
-def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """Newest row per key: the newest compacted snapshot plus the batches written after it.
+def read_current(
+    spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame], upto: int | None = None
+) -> DataFrame | None:
+    """The newest compacted snapshot and the finished batches after it (to ``upto``), brought together by ``combine``.
 
     Batches covered by the snapshot are pruned by their ``epoch`` partition, so a read costs
     one snapshot plus the batches since the last compaction, however long the stream has run.
     """
-    snapshot, upto = _newest_compaction(spark, root)
+    snapshot, covered = _newest_compaction(spark, root)
     batches = read_epochs(spark, root)
     if batches is not None:
-        batches = batches.where(F.col("epoch") > upto)
+        finished = newest_finished_epoch(spark, root) if upto is None else upto
+        batches = batches.where((F.col("epoch") > covered) & (F.col("epoch") <= finished)).drop("epoch")
     if snapshot is None:
-        return None if batches is None else latest_per_key(batches, keys)
-    snapshot = snapshot.withColumn("epoch", F.lit(upto).cast("bigint"))
-    parts = snapshot if batches is None else snapshot.unionByName(batches)
-    return latest_per_key(parts, keys)
+        return None if batches is None else combine(batches)
+    return combine(snapshot if batches is None else snapshot.unionByName(batches))
 
 
-def compact(spark: SparkSession, root: str, keys: list[str]) -> int:
-    """Fold every batch written so far into a new compacted snapshot; returns the last batch id.
+def compact(spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame]) -> int:
+    """Fold every finished batch into a new compacted snapshot; returns the last batch id it covers.
 
     The snapshot goes to a new folder named by that batch id and is written completely before
     readers can pick it; older batches and snapshots are left in place (readers skip them).
-    Safe to run while the stream is writing: batches after the snapshot are read on top of it.
+    A batch that is still being written is left for the next compaction.
     """
-    batches = read_epochs(spark, root)
-    if batches is None:
-        return -1
-    upto = batches.select(F.max("epoch")).first()[0]
-    snapshot, covered = _newest_compaction(spark, root)
-    if upto is None or upto <= covered:
+    finished = newest_finished_epoch(spark, root)
+    _, covered = _newest_compaction(spark, root)
+    if finished <= covered:
         return covered
-    merged = latest_per_key(
-        batches.where(F.col("epoch") <= upto)
-        if snapshot is None
-        else snapshot.withColumn("epoch", F.lit(covered).cast("bigint")).unionByName(
-            batches.where((F.col("epoch") > covered) & (F.col("epoch") <= upto))
-        ),
-        keys,
-    )
-    merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto:012d}")
-    return int(upto)
+    read_current(spark, root, combine, finished).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={finished:012d}")
+    return finished
