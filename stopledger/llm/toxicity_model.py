@@ -84,17 +84,17 @@ def _bags(texts: pa.Array) -> list[pa.Array]:
     return [binary_lists(np.concatenate(buckets), sizes), binary_lists(np.concatenate(counts), sizes)]
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) -> ToxicityModel:
-    """Fit embeddings and softmax on most of the bags by gradient descent, and calibrate on the rest."""
-    sizes = np.array([len(bucket) for bucket, _ in bags], np.int64)
-    row = np.repeat(np.arange(len(bags), dtype=np.int32), sizes)
-    bucket = np.concatenate([np.zeros(0, np.uint32), *[b for b, _ in bags]]).astype(np.int32)
-    count = np.concatenate([np.zeros(0, np.uint32), *[c for _, c in bags]]).astype(np.float32)
+def train(sizes: np.ndarray, bucket: np.ndarray, count: np.ndarray, label: np.ndarray) -> ToxicityModel:
+    """Fit embeddings and softmax on most of the bags by gradient descent, and calibrate on the rest.
+
+    ``bucket`` and ``count`` hold all bags one after another, ``sizes`` entries each.
+    """
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     texts = np.bincount(bucket, minlength=BUCKETS)
-    weight = np.where(texts >= LEAST_TEXTS, np.log((len(bags) + 1) / (texts + 1)), 0).astype(np.float32)
+    weight = np.where(texts >= LEAST_TEXTS, np.log((len(sizes) + 1) / (texts + 1)), 0).astype(np.float32)
     known = weight[bucket] > 0
     row, bucket, count = row[known], bucket[known], count[known]
-    length = np.sqrt(np.bincount(row, weights=count * weight[bucket] ** 2, minlength=len(bags)))
+    length = np.sqrt(np.bincount(row, weights=count * weight[bucket] ** 2, minlength=len(sizes)))
     value = (count * weight[bucket] / np.maximum(length, 1e-9)[row]).astype(np.float32)
 
     fit = split_for_calibration(label)
@@ -107,7 +107,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) -> Toxic
 
     def raw() -> np.ndarray:
         logits = embeddings @ softmax
-        return np.bincount(row, weights=value * (logits[:, 1] - logits[:, 0])[bucket], minlength=len(bags)) + bias
+        return np.bincount(row, weights=value * (logits[:, 1] - logits[:, 0])[bucket], minlength=len(sizes)) + bias
 
     for _ in range(STEPS if fit.any() else 0):
         error = np.where(fit, sigmoid(raw()) - label, 0) / fit.sum()
@@ -144,8 +144,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     """Train on a bounded sample of labelled documents; ``usable`` picks the labels that may be seen."""
     sample = add_columns(labelled_sample(docs, labels, label, usable), _bags, _BAG, ["labelled_key", "label_value"])
     rows = sorted(sample.collect(), key=lambda row: (row["doc"]["labelled_key"], bytes(row["buckets"])))
-    bags = [(np.frombuffer(row["buckets"], np.uint32), np.frombuffer(row["counts"], np.uint32)) for row in rows]
-    return train(bags, np.array([row["doc"]["label_value"] for row in rows], np.float64))
+    sizes = np.array([len(row["buckets"]) // 4 for row in rows], np.int64)
+    bucket = np.frombuffer(b"".join(row["buckets"] for row in rows), np.int32)
+    count = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint32).astype(np.float32)
+    label = np.array([row["doc"]["label_value"] for row in rows], np.float64)
+    del rows  # training needs the memory
+    return train(sizes, bucket, count, label)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
