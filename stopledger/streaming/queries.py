@@ -54,7 +54,7 @@ def start_hourly_county_counts(
         stops.where(F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull() & F.col("country_name").isNotNull())
         .withColumn("moment", moment)
         .where(F.col("loaded_at") <= F.col("moment") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        .select("country_name", F.date_trunc("hour", "moment").alias("window_start"), "is_arrested")
+        .select("country_name", F.timestamp_seconds(F.floor(F.unix_seconds("moment") / 3600) * 3600).alias("window_start"), "is_arrested")
     )
 
     def count(batch: DataFrame, _: int) -> DataFrame:
