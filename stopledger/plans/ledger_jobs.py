@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopledger.operators import cleaning, duplicates, durations, sketches, vehicles
+from stopledger.operators import cleaning, duplicates, durations, searches, sketches, spellings, vehicles
 from stopledger.operators.cleaning import lowercase_columns
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import write_snapshot
@@ -131,3 +131,21 @@ def late_loads_by_county(spark: SparkSession, tables: str) -> DataFrame:
 def plate_format_check(spark: SparkSession, tables: str) -> DataFrame:
     """Per county, plates in the regular format, plates a cleanup would fix, and malformed plates."""
     return vehicles.plate_format_check(read_stops(spark, tables))
+
+
+def adjusted_search_gap(spark: SparkSession, tables: str) -> DataFrame:
+    """Each race's search rate against everyone else's, overall and among stops of one county and violation."""
+    return searches.adjusted_search_gap(read_stops(spark, tables))
+
+
+def repeat_plate_searches(spark: SparkSession, tables: str) -> DataFrame:
+    """Plates searched at two or more check posts within 30 days."""
+    return searches.repeat_plate_searches(read_stops(spark, tables))
+
+
+def unify_ledger_spellings(spark: SparkSession, tables: str, run_folder: str | None = None) -> DataFrame:
+    """Write a ledger copy in which spelling variants of one value agree; the changes are written beside it."""
+    run = run_folder or new_run_folder(spark, "unify_ledger_spellings")
+    stops = read_stops(spark, tables)
+    changes = write_snapshot(spellings.spelling_changes(stops), f"{run}/changes")
+    return write_snapshot(spellings.unify_spellings(stops, changes), f"{run}/ledger")

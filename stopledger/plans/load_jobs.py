@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopledger.operators.forms import form_stops
 from stopledger.schema import STOP_LOG_COLUMNS
 from stopledger.session import new_run_folder
 from stopledger.sources import ledger_store, loads, sheets, workbooks
@@ -97,3 +98,15 @@ def retype_ledger(spark: SparkSession, tables: str, run_folder: str | None = Non
 def upload_summary_by_post(spark: SparkSession, tables: str) -> DataFrame:
     """Per check post, workbooks uploaded and how their declared lines compare with those received."""
     return sheets.upload_summary_by_post(read_table(spark, tables, "sheet_files"), read_table(spark, tables, "sheet_rows"))
+
+
+def log_form_stops(
+    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str | None = None
+) -> DataFrame:
+    """Append valid entry forms, resends left out, to a ledger table; return the rows with their form's id."""
+    run_folder = run_folder or new_run_folder(spark, "log_form_stops")
+    ledger = ledger_table or _table_name("ledger")
+    logged = write_snapshot(form_stops(read_table(spark, tables, "predict_requests")), f"{run_folder}/logged")
+    ledger_store.create_ledger(spark, ledger, f"{run_folder}/ledger")
+    ledger_store.append_to_table(spark, logged, ledger)
+    return logged

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.operators import prediction
+from stopledger.operators import backtest, prediction
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import write_snapshot
 from stopledger.sources.tables import read_stops, read_table
@@ -40,3 +40,8 @@ def narrate_predictions(spark: SparkSession, tables: str) -> DataFrame:
     requests = read_table(spark, tables, "predict_requests")
     scored = prediction.predict_stop_outcomes(read_stops(spark, tables), requests)
     return prediction.narrate_predictions(requests, scored)
+
+
+def backtest_predictor(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the predictor would have been right in past years, against the most common outcome."""
+    return backtest.backtest_predictor(read_stops(spark, tables))
