@@ -80,7 +80,6 @@ def compact_hourly_county_counts(spark: SparkSession, output: str) -> int:
 
 #: Files that a micro-batch writes per month at most.
 MONTH_FILES = 16
-ALERT_COLUMNS = ["stop_id", "vehicle_number", "stop_date", "stop_time", "loaded_at"]
 
 
 def _write_by_month(df: DataFrame, root: str, day_column: str, batch_id: int) -> None:
@@ -115,65 +114,76 @@ def _read_days(spark: SparkSession, root: str, day_column: str, days: list) -> D
     )
 
 
+def _entries(stops: DataFrame) -> DataFrame:
+    """Per ``stop_id``, the earliest load so far and every (plate, date) that any load gave it.
+
+    As a streaming aggregate this is the state of the alert stream: one small row per stop entry.
+    """
+    placed = F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull()
+    return stops.groupBy("stop_id").agg(
+        F.min(F.struct("loaded_at", "vehicle_number", "stop_date", "stop_time")).alias("first"),
+        F.collect_set(F.when(placed, F.struct("vehicle_number", "stop_date"))).alias("places"),
+    )
+
+
+def _places(entries: DataFrame) -> DataFrame:
+    """One row per place of an entry: its time where the earliest load puts it, null where it is not."""
+    current = (F.col("vehicle_number") == F.col("first.vehicle_number")) & (F.col("stop_date") == F.col("first.stop_date"))
+    placed = entries.select("stop_id", "first", F.inline("places"))
+    return placed.select("stop_id", "vehicle_number", "stop_date", F.when(current, F.col("first.stop_time")).alias("stop_time"))
+
+
 def _alert_batch(history_root: str, alerts_root: str, k: int):
     """The ``foreachBatch`` body of the alert stream.
 
-    1. Append the batch's dated, plated stops to the history, partitioned by stop month.
+    1. Write where the batch's stops are, and where they no longer are, to the history by stop month.
     2. For every (plate, day) in the batch, read the history of that day and the days before
        and after (partition pruning keeps the read to those months), and recount the 24-hour
-       windows of the plate's stops on the batch's days and the day after: a new stop can
+       windows of the plate's stops on the batch's days and the day after: a stop can
        only change windows that end within 24 hours of it.
-    3. Write the alerts that are new or whose count changed, partitioned by alert month.
+    3. Write the alerts that are new or whose count changed, and with a null count those that no
+       longer hold, by alert month.
     """
     import datetime as dt
 
+    one = dt.timedelta(days=1)
+    place = ["stop_id", "vehicle_number", "stop_date"]
+    alert = ["stop_id", "vehicle_number", "alert_moment"]
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (
-            batch.select(*ALERT_COLUMNS).where(
-                F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull() & F.col("stop_time").isNotNull()
-            )
-        ).persist()
+        rows = _places(batch).persist()
         try:
             _write_by_month(rows, history_root, "stop_date", batch_id)
             days = sorted({r[0] for r in rows.select("stop_date").distinct().collect()})
             if days:
-                _raise_alerts(spark, rows, days, batch_id)
+                raise_alerts(batch.sparkSession, rows, days, batch_id)
         finally:
             rows.unpersist()
 
-    def _raise_alerts(spark: SparkSession, rows: DataFrame, days: list, batch_id: int) -> None:
-        one = dt.timedelta(days=1)
-        context_days = sorted({d + s for d in days for s in (-one, dt.timedelta(0), one)})
-        target_days = sorted({d + s for d in days for s in (dt.timedelta(0), one)})
-
+    def raise_alerts(spark: SparkSession, rows: DataFrame, days: list, batch_id: int) -> None:
         touched = rows.select("vehicle_number", F.col("stop_date").alias("day")).distinct()
-        around = touched.select(
-            "vehicle_number", F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1))).alias("stop_date")
-        ).distinct()
-        after = touched.select(
-            "vehicle_number", F.explode(F.array(F.col("day"), F.date_add("day", 1))).alias("day")
-        ).distinct()
-
-        history = _read_days(spark, history_root, "stop_date", context_days) if batch_id > 0 else None
-        context = rows
+
+        def around(day: str, *shifts: int) -> DataFrame:
+            return touched.select("vehicle_number", F.explode(F.array(*[F.date_add("day", s) for s in shifts])).alias(day)).distinct()
+
+        context = rows.withColumn("epoch", F.lit(batch_id).cast("bigint"))
+        history = _read_days(spark, history_root, "stop_date", sorted({d + s for d in days for s in (-one, 0 * one, one)}))
         if history is not None:
-            earlier = history.where(F.col("epoch") < batch_id).drop("epoch").select(*ALERT_COLUMNS)
-            context = earlier.join(around, ["vehicle_number", "stop_date"], "left_semi").unionByName(rows)
-        recounted = repeat_vehicle_alerts(context, k=k).withColumn(
-            "alert_day", F.date_from_unix_date(F.floor(F.unix_seconds("alert_moment") / 86400).cast("int"))
+            earlier = history.where(F.col("epoch") < batch_id).join(around("stop_date", -1, 0, 1), ["vehicle_number", "stop_date"], "left_semi")
+            context = context.unionByName(earlier)
+        stops = latest_per_key(context, place).where("stop_time is not null").withColumn("loaded_at", F.lit(0).cast("timestamp"))
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("alert_moment") / 86400).cast("int"))
+        recounted = (
+            repeat_vehicle_alerts(stops, k=k).withColumn("alert_day", day).join(around("alert_day", 0, 1), ["vehicle_number", "alert_day"], "left_semi")
         )
-        targets = recounted.join(after.withColumnRenamed("day", "alert_day"), ["vehicle_number", "alert_day"], "left_semi")
 
-        emitted = _read_days(spark, alerts_root, "alert_day", target_days) if batch_id > 0 else None
+        emitted = _read_days(spark, alerts_root, "alert_day", sorted({d + s for d in days for s in (0 * one, one)}))
         if emitted is not None:
-            known = latest_per_key(emitted.where(F.col("epoch") < batch_id).drop("alert_day"), ["stop_id"])
-            targets = targets.join(
-                known.select("stop_id", F.col("stops_in_window").alias("known_count")), "stop_id", "left"
-            ).where(F.col("known_count").isNull() | (F.col("known_count") != F.col("stops_in_window"))).drop(
-                "known_count"
-            )
-        _write_by_month(targets, alerts_root, "alert_day", batch_id)
+            before = emitted.where(F.col("epoch") < batch_id).join(around("alert_day", 0, 1), ["vehicle_number", "alert_day"], "left_semi")
+            known = latest_per_key(before, [*alert, "alert_day"]).withColumnRenamed("stops_in_window", "known")
+            changed = ~F.col("known").eqNullSafe(F.col("stops_in_window"))
+            recounted = recounted.join(known, [*alert, "alert_day"], "full").where(changed).drop("known")
+        _write_by_month(recounted, alerts_root, "alert_day", batch_id)
 
     return run
 
@@ -181,17 +191,17 @@ def _alert_batch(history_root: str, alerts_root: str, k: int):
 def start_vehicle_alerts(
     stops: DataFrame, checkpoint: str, history: str, alerts: str, k: int = 3, once: bool = True
 ) -> StreamingQuery:
-    """Raise repeat-vehicle alerts as ledger rows arrive, late rows included."""
-    return _writer(stops.select(*ALERT_COLUMNS), checkpoint, once).foreachBatch(_alert_batch(history, alerts, k)).start()
+    """Raise repeat-vehicle alerts as ledger rows arrive, late rows included, and withdraw those that no longer hold."""
+    return _writer(_entries(stops), checkpoint, once).outputMode("update").foreachBatch(_alert_batch(history, alerts, k)).start()
 
 
 def read_vehicle_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The alerts that hold now, one row per stop."""
     rows = read_epochs(spark, alerts)
     if rows is None:
         return spark.createDataFrame([], "stop_id bigint, vehicle_number string, alert_moment timestamp, stops_in_window bigint")
-    return latest_per_key(rows.drop("alert_day", "month"), ["stop_id"]).select(
-        "stop_id", "vehicle_number", "alert_moment", "stops_in_window"
-    )
+    current = latest_per_key(rows.drop("alert_day", "month"), ["stop_id", "vehicle_number", "alert_moment"])
+    return current.where("stops_in_window is not null")
 
 
 def start_request_scoring(

@@ -4,6 +4,7 @@ Each test lands a table in several files (oldest load first), runs the stream ov
 half, restarts it from its checkpoint after the rest has landed, and compares.
 """
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -19,6 +20,7 @@ from stopledger.sources.tables import read_stops, read_table
 from stopledger.streaming import queries
 from stopledger.streaming.sinks import run_until_caught_up
 from stopledger.streaming.sources import stream_table
+from tests.builders import stops_frame
 from tests.conftest import normal_rows, sort_key
 
 SLICES = 4
@@ -120,6 +122,30 @@ def test_vehicle_alert_stream_survives_restart(spark):
     same(got, expected)
 
 
+def test_alerts_follow_the_earliest_load(spark):
+    # Made-up stops of one day.  In file order: three complete ones raise an alert; an earlier load of
+    # stop 2 without a plate withdraws it; stop 4 first comes without a plate, so its reload adds
+    # nothing; an earlier load moves stop 5 from another plate and month here, which raises it again.
+    day, other = dt.date(2024, 1, 31), dt.date(2024, 3, 1)
+    waves = [
+        [(1, "P", day, 100, 20), (2, "P", day, 200, 20), (3, "P", day, 300, 20), (4, None, day, 400, 20), (5, "Q", other, 500, 20)],
+        [(2, None, day, 200, 10)],
+        [(4, "P", day, 400, 30)],
+        [(5, "P", day, 500, 10)],
+    ]
+    expected = [{3: 3}, {}, {}, {5: 3}]
+    root = tempfile.mkdtemp(prefix="stopledger-alerts-")
+    for number, (wave, alerts) in enumerate(zip(waves, expected)):
+        names = ["stop_id", "vehicle_number", "stop_date", "stop_time"]
+        rows = [{**dict(zip(names, w)), "loaded_at": dt.datetime(2024, 4, 1, 0, w[4])} for w in wave]
+        stops_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = stream_table(spark, f"{root}/landing", "stop_log")
+        run_until_caught_up(queries.start_vehicle_alerts(stream, f"{root}/ck", f"{root}/h", f"{root}/a"))
+        got = queries.read_vehicle_alerts(spark, f"{root}/a")
+        assert {r.stop_id: r.stops_in_window for r in got.collect()} == alerts, number
+        same(got, vehicles.repeat_vehicle_alerts(spark.read.parquet(f"{root}/landing")))
+
+
 def test_request_stream_scores_each_request_once(spark, sf001, stops):
     requests = read_table(spark, sf001, "predict_requests")
     cohorts = prediction.cohort_table(stops)
