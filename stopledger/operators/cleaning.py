@@ -33,38 +33,40 @@ def _sort_keys(column: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return F.lit(0).cast("bigint"), column.cast("string")
 
 
-def _as_text(column: Column, data_type: T.DataType) -> Column:
+def _as_text(data_type: T.DataType) -> Column:
+    """The value as text, from its two keys."""
+    number = F.col("num_key")
     if isinstance(data_type, T.DateType):
-        return F.date_format(column, "yyyy-MM-dd")
+        return F.date_format(F.date_from_unix_date(number.cast("int")), "yyyy-MM-dd")
+    if isinstance(data_type, T.TimestampType):
+        return F.timestamp_micros(number).cast("string")
     if isinstance(data_type, T.BooleanType):
-        return F.when(column, F.lit("true")).when(~column, F.lit("false"))
-    return column.cast("string")
+        return number.cast("boolean").cast("string")
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return number.cast("string")
+    return F.col("text_key")
 
 
 def value_frequencies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """How often each value (null included) occurs in each column.
 
-    Returns ``column_name, num_key, text_key, value, occurrences`` where ``value`` is the value
-    as text and the two keys order values as their own type does.
+    Returns ``column_name, is_null, num_key, text_key, value, occurrences`` where ``value`` is the
+    value as text and the two keys order values as their own type does.  Only the keys are shuffled.
     """
     columns = columns or df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = []
+    text = F.lit(None).cast("string")
     for name in columns:
         num_key, text_key = _sort_keys(F.col(name), types[name])
         cells.append(
             F.struct(
-                F.lit(name).alias("column_name"),
-                num_key.alias("num_key"),
-                text_key.alias("text_key"),
-                _as_text(F.col(name), types[name]).alias("value"),
-                F.col(name).isNull().alias("is_null"),
+                F.lit(name).alias("column_name"), F.col(name).isNull().alias("is_null"), num_key.alias("num_key"), text_key.alias("text_key")
             )
         )
-    pairs = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-    return pairs.groupBy("column_name", "is_null", "num_key", "text_key", "value").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
+        text = F.when(F.col("column_name") == name, _as_text(types[name])).otherwise(text)
+    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "is_null", "num_key", "text_key").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.withColumn("value", F.when(~F.col("is_null"), text))
 
 
 def _column_list(spark, columns: list[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Recompute every dashboard result from one ledger snapshot and publish them together."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.operators import metrics, reports
-from stopledger.session import new_run_folder
-from stopledger.sources.ledger_store import publish
-from stopledger.sources.tables import pin_files, read_stops
+from stopledger.session import shared_folder
+from stopledger.sources.tables import read_stops
 
 # The dashboard's three figures next to the eighteen reports.
 DASHBOARD_RESULTS = {
@@ -17,33 +17,47 @@ DASHBOARD_RESULTS = {
 }
 
 
+def _point_to(spark: SparkSession, pointer: str, version: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {pointer} AS SELECT '{version}' AS version")
+
+
 def refresh_report_tables(
     spark: SparkSession,
     tables: str,
-    run_folder: str | None = None,
+    folder: str | None = None,
     table_prefix: str = "dashboard",
     parallelism: int = 8,
 ) -> DataFrame:
     """Write all eighteen reports and the three dashboard results, then publish them together.
 
-    Every result reads the same pinned snapshot.  The results are written concurrently (Spark
-    schedules the jobs side by side) into a new version folder, and the catalog views
-    ``<table_prefix>_<name>`` are switched to the new files only after every write has
-    succeeded, so readers never see a mix of old and new results.  Returns one row per
-    result with the number of rows written.
+    All results come from one ledger snapshot, as a DataFrame keeps the file list it was made with.  They
+    are written side by side as a new version under ``<folder>/<name>``; keep one ``folder`` for a
+    prefix.  The tables ``<table_prefix>_<name>`` read the version that the view
+    ``<table_prefix>_version`` names, so replacing that one view switches all of them at once, and a
+    run that fails before leaves the old results in place.  Earlier versions are kept; delete them
+    when nobody reads them any more.  Returns one row per result with the number of rows written.
     """
-    run = run_folder or new_run_folder(spark, "refresh_report_tables")
-    stops = pin_files(spark, read_stops(spark, tables))
-    results = {**{n: f(stops) for n, f in reports.REPORTS.items()}, **{n: f(stops) for n, f in DASHBOARD_RESULTS.items()}}
+    folder = folder or f"{shared_folder(spark)}/stopledger/{table_prefix}"
+    version = f"v{uuid.uuid4().hex}"
+    pointer = f"{table_prefix}_version"
+    stops = read_stops(spark, tables)
+    results = {name: compute(stops) for name, compute in {**reports.REPORTS, **DASHBOARD_RESULTS}.items()}
 
     def write(item):
         name, df = item
-        location = f"{run}/{name}"
+        location = f"{folder}/{name}/version={version}"
         df.write.mode("errorifexists").parquet(location)
-        return name, location, spark.read.parquet(location).count()
+        return name, spark.read.parquet(location).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         written = list(pool.map(write, results.items()))
-    for name, location, _ in written:
-        publish(spark, f"{table_prefix}_{name}", location)
-    return spark.createDataFrame([(n, c) for n, _, c in written], "report_name string, rows_written bigint")
+    if not spark.catalog.tableExists(pointer):
+        _point_to(spark, pointer, "none yet")
+    for name, df in results.items():
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {table_prefix}_{name} AS "
+            f"SELECT {columns} FROM parquet.`{folder}/{name}` WHERE version = (SELECT version FROM {pointer})"
+        )
+    _point_to(spark, pointer, version)
+    return spark.createDataFrame(written, "report_name string, rows_written bigint")

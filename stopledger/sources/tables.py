@@ -29,13 +29,6 @@ def read_stops(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_log")
 
 
-def pin_files(spark: SparkSession, ledger: DataFrame) -> DataFrame:
-    """The ledger pinned to the files it has now, so later appends cannot leak into any result."""
-    from stopledger.schema import STOP_LOG_SCHEMA
-
-    return spark.read.schema(STOP_LOG_SCHEMA).parquet(*ledger.inputFiles())
-
-
 def require_rows(df: DataFrame, what: str = "ledger") -> DataFrame:
     """Raise ``EmptyLedgerError`` when ``df`` has no rows; the check reads at most one row."""
     if df.isEmpty():
