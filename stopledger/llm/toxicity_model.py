@@ -1,9 +1,9 @@
 """Toxicity from a bag of subwords.
 
 Every word is broken into character n-grams with its borders marked.  Each n-gram has an embedding;
-a text's n-grams are averaged, rare ones weighing more, and a linear softmax reads the average.  The
-embeddings and the softmax are trained together.  A misspelt word keeps most of its n-grams and so
-most of its meaning.
+a text's n-grams are averaged, those that tell the labels apart weighing more, and a linear softmax
+reads the average.  The embeddings and the softmax are trained together.  A misspelt word keeps most
+of its n-grams and so most of its meaning.
 
 After training only the n-grams' products with the softmax matter, so scoring looks up one number
 per n-gram.
@@ -28,6 +28,8 @@ BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 8
 #: Texts of the sample that an n-gram must occur in.
 LEAST_TEXTS = 3
+#: Texts of either label added to those that have an n-gram, so that rare ones tell little.
+SMOOTHING = 2.0
 STEPS, RATE, MOMENTUM = 60, 8.0, 0.9
 
 _SCORE = T.StructType([T.StructField("score", T.DoubleType())])
@@ -84,6 +86,16 @@ def _bags(texts: pa.Array) -> list[pa.Array]:
     return [binary_lists(np.concatenate(buckets), sizes), binary_lists(np.concatenate(counts), sizes)]
 
 
+def _tellingness(row: np.ndarray, bucket: np.ndarray, label: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """Per bucket, how much more often texts of one label have it than the others, as a log-ratio without sign."""
+    own = fit[row]
+    frequency = []
+    for value in (0, 1):
+        having = np.bincount(bucket[own & (label[row] == value)], minlength=BUCKETS)
+        frequency.append((having + SMOOTHING) / ((label[fit] == value).sum() + 2 * SMOOTHING))
+    return np.abs(np.log(frequency[1] / frequency[0]))
+
+
 def train(sizes: np.ndarray, bucket: np.ndarray, count: np.ndarray, label: np.ndarray) -> ToxicityModel:
     """Fit embeddings and softmax on most of the bags by gradient descent, and calibrate on the rest.
 
@@ -91,13 +103,13 @@ def train(sizes: np.ndarray, bucket: np.ndarray, count: np.ndarray, label: np.nd
     """
     row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     texts = np.bincount(bucket, minlength=BUCKETS)
-    weight = np.where(texts >= LEAST_TEXTS, np.log((len(sizes) + 1) / (texts + 1)), 0).astype(np.float32)
+    fit = split_for_calibration(label)
+    weight = np.where(texts >= LEAST_TEXTS, _tellingness(row, bucket, label, fit), 0).astype(np.float32)
     known = weight[bucket] > 0
     row, bucket, count = row[known], bucket[known], count[known]
     length = np.sqrt(np.bincount(row, weights=count * weight[bucket] ** 2, minlength=len(sizes)))
     value = (count * weight[bucket] / np.maximum(length, 1e-9)[row]).astype(np.float32)
 
-    fit = split_for_calibration(label)
     bias = log_odds(label[fit])
     generator = np.random.default_rng(5)
     embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
