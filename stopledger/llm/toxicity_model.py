@@ -88,11 +88,11 @@ def _bags(texts: pa.Array) -> list[pa.Array]:
 
 def _tellingness(row: np.ndarray, bucket: np.ndarray, label: np.ndarray, fit: np.ndarray) -> np.ndarray:
     """Per bucket, how much more often texts of one label have it than the others, as a log-ratio without sign."""
-    own = fit[row]
     frequency = []
     for value in (0, 1):
-        having = np.bincount(bucket[own & (label[row] == value)], minlength=BUCKETS)
-        frequency.append((having + SMOOTHING) / ((label[fit] == value).sum() + 2 * SMOOTHING))
+        chosen = fit & (label == value)
+        having = np.bincount(bucket[chosen[row]], minlength=BUCKETS)
+        frequency.append((having + SMOOTHING) / (chosen.sum() + 2 * SMOOTHING))
     return np.abs(np.log(frequency[1] / frequency[0]))
 
 
