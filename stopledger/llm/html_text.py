@@ -40,8 +40,10 @@ BOILERPLATE = frozenset(
     "comment comments reply replies disqus respond social share sharing related recommended recommendations widget pagination pager "
     "copyright disclaimer toolbar contentinfo complementary search".split()
 )
-#: First parts of class names such as "has-sidebar", which say what stands beside an element.
-BESIDE = frozenset("has with no without".split())
+#: Words for readers' comments and for other articles, which pages often mark up as articles too.
+OTHER_TEXTS = frozenset("comment comments reply replies disqus respond related recommended recommendations".split())
+#: Words that only say where a menu or the like stands, as in "site-footer".
+PLACES = frozenset("site page main primary secondary left right top bottom global".split())
 #: Elements that hold paragraphs rather than being one.
 CONTAINERS = frozenset("html body main article section div td blockquote center".split())
 #: Steps up the tree that a paragraph's points reach.
@@ -61,10 +63,10 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """One element of the tree; ``parts`` has its texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "out", "in_article", "in_link", "block", "chars", "links", "commas", "points")
+    __slots__ = ("tag", "parent", "parts", "out", "marks", "in_article", "in_link", "block", "chars", "links", "commas", "points")
 
-    def __init__(self, tag: str, parent: "Element | None", out: bool = False):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: "Element | None", out: bool = False, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.parts, self.marks = tag, parent, [], marks
         self.out = out or (parent is not None and parent.out)
         self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
@@ -73,7 +75,8 @@ class Element:
         self.points = 0.0
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is never shown or never text of an article, whatever it is called."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body"):
@@ -82,17 +85,30 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name == "style":
-            if "display:none" in value.replace(" ", "").lower():
-                return True
-        elif name in ("class", "id", "role"):
-            for token in value.split():
+        if name == "style" and "display:none" in value.replace(" ", "").lower():
+            return True
+    return False
+
+
+def _marks(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """Boilerplate words that an element is named after.
+
+    A name counts if it begins with such a word or only adds a place to it.  Later parts say what an
+    element is about or holds, as in "category-advertising" or "content-sidebar-wrap".
+    """
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return frozenset()
+    found = set()
+    for name, value in _MARK.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for token in value.strip("\"'").split():
                 parts = [part.lower() for part in _NAME_PART.findall(token)]
+                if len(parts) == 2 and parts[0] in PLACES:
+                    parts = parts[1:]
                 if in_article:  # an article's own heading is part of it
                     parts = [part for part in parts if part != "header"]
-                if parts and parts[0] not in BESIDE and not BOILERPLATE.isdisjoint(parts):
-                    return True
-    return False
+                found.update(parts[:1])
+    return BOILERPLATE & found
 
 
 def _open(node: Element | None, tags: set[str] | frozenset[str], until: frozenset[str]) -> Element | None:
@@ -104,27 +120,53 @@ def _open(node: Element | None, tags: set[str] | frozenset[str], until: frozense
     return node
 
 
+def _clear_marks(article: Element, after_another: bool) -> None:
+    """What holds an article is no boilerplate, except comments and the like ``after_another`` article."""
+    around, passed = article.parent, []
+    while around is not None:
+        if around.marks:
+            if after_another and article.tag == "article" and around.marks & OTHER_TEXTS:
+                return
+            passed.append(around)
+        around = around.parent
+    for element in passed:
+        element.marks = frozenset()
+
+
+def _without_marked(elements: list[Element]) -> list[Element]:
+    """The elements outside marked ones, with the length, links and commas of their own text."""
+    left = []
+    for element in elements:
+        element.out = bool(element.marks) or (element.parent is not None and element.parent.out)
+        if element.out:
+            continue
+        left.append(element)
+        element.parts = [part for part in element.parts if isinstance(part, str) or not part.marks]
+        for text in element.parts:
+            if isinstance(text, str):
+                block, chars = element.block, len(text.strip())
+                block.chars += chars
+                block.links += chars * element.in_link
+                block.commas += text.count(",")
+    return left
+
+
 def parse(page: str) -> list[Element]:
-    """The page's elements, parents before children; text in boilerplate is dropped.
+    """The page's elements, parents before children; boilerplate is dropped.
 
     Missing end tags are mended the way browsers do it: a block ends an open paragraph, a list
     item the one before it, and an end tag everything left open inside its element.
     """
     node = root = Element("html", None)
     elements = [root]
-    at = 0
+    at, articles = 0, 0
     while True:
         tag = _TAG.search(page, at)
         end = tag.start() if tag else len(page)
         if end > at and not node.out:
-            text = html.unescape(page[at:end])
-            node.parts.append(text)
-            block, chars = node.block, len(text.strip())
-            block.chars += chars
-            block.links += chars * node.in_link
-            block.commas += text.count(",")
+            node.parts.append(html.unescape(page[at:end]))
         if tag is None:
-            return elements
+            return _without_marked(elements)
         at = tag.end()
         name = (tag.group(2) or "").lower()
         if not name:
@@ -150,10 +192,14 @@ def parse(page: str) -> list[Element]:
             node = paragraph.parent
         if name in ENDS and (before := _open(node, ENDS[name], SCOPES)) is not None:
             node = before.parent
-        child = Element(name, node, _is_boilerplate(name, tag.group(3), node.in_article))
+        out = node.out or _is_left_out(name, tag.group(3), node.in_article)
+        child = Element(name, node, out, frozenset() if out else _marks(name, tag.group(3), node.in_article))
         if not child.out:
             node.parts.append(child)
             elements.append(child)
+            if name in ("article", "main"):
+                _clear_marks(child, articles > 0)
+                articles += name == "article"
         node = child
 
 

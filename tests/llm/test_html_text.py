@@ -19,6 +19,19 @@ def test_article_without_what_surrounds_it(page):
     assert main_text(page % ARTICLE) == TEXT
 
 
+NAMED = [
+    "<body><article class='post category-advertising tag-search sponsored'>%s</article>",
+    "<body><div class='content-sidebar-wrap'><div>%s</div></div><div class='site-footer'>Imprint, and more</div>",
+    "<body><div class='sidebar-left'><main id='search'>%s</main></div>",
+    "<body><div class='widget'><article>%s</article><div id='comments'><article class='comment-body'><p>A comment, long, long, long.</article></div></div>",
+]
+
+
+@pytest.mark.parametrize("page", NAMED)
+def test_names_that_mention_boilerplate_do_not_drop_the_article(page):
+    assert main_text(page % ARTICLE) == TEXT
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain  &lt;text", "<p>a<p>b", "<" * 500, "<div>" * 3000 + "deep", "<!-- never closed", "<script>only"]
     texts = ["", "", "plain <text", "a\nb", "<" * 500, "deep", "", ""]
