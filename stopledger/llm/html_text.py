@@ -2,8 +2,8 @@
 
 Boilerplate elements are left out first.  Every paragraph then earns points for its length and its
 commas and passes them to the elements around it, less with each step, discounted by how much of
-the paragraph is links.  The element with the most points holds the article; neighbours that
-scored well enough belong to it too.
+the paragraph is links.  The element with the most points holds the article; its neighbours belong
+to it too unless they are mostly links.
 """
 
 import html
@@ -50,7 +50,8 @@ CONTAINERS = frozenset("html body main article section div td blockquote center"
 REACH = 5
 #: Points that an element has for what it is.
 OWN_POINTS = {"article": 25.0, "main": 15.0, "section": 3.0, "div": 3.0, "td": 2.0, "blockquote": 2.0, "ul": -3.0, "ol": -3.0, "dl": -3.0}
-#: A neighbour of the best element needs this share of its points.
+#: A neighbour of the best element with a larger share of links needs NEIGHBOUR_SHARE of its points.
+FEW_LINKS = 0.25
 NEIGHBOUR_SHARE = 0.2
 
 _TAG = re.compile(
@@ -223,15 +224,19 @@ def _score(elements: list[Element]) -> None:
             element.points = (element.points + OWN_POINTS.get(element.tag, 0.0)) * (1 - element.links / max(1, element.chars))
 
 
-def _belongs(element: Element, best: Element) -> bool:
-    """Whether a neighbour of the best element is part of the article."""
-    if element is best or element.points >= NEIGHBOUR_SHARE * best.points:
-        return True
-    few_links = element.links <= 0.25 * element.chars
-    return few_links and (element.tag in ("h1", "h2", "h3", "header") or (element.tag == "p" and element.chars > 80))
+def _with_neighbours(best: Element) -> list[Element | str]:
+    """The best element and what stands beside it, without menus and other lists of links.
+
+    Loose text and the inline elements in it are judged together, so no sentence loses a word.
+    """
+    around = best.parent
+    blocks = {part for part in around.parts if isinstance(part, Element) and (part is best or part.tag in BLOCKS)}
+    chars, links = around.chars - sum(block.chars for block in blocks), around.links - sum(block.links for block in blocks)
+    belong = {block for block in blocks if block is best or block.links <= FEW_LINKS * block.chars or block.points >= NEIGHBOUR_SHARE * best.points}
+    return [part for part in around.parts if part in belong or (part not in blocks and links <= FEW_LINKS * chars)]
 
 
-def _blocks(top: list[Element]) -> list[str]:
+def _blocks(top: list[Element | str]) -> list[str]:
     """Texts of the blocks in page order, each with single spaces."""
     found, words = [], []
     stack: list = list(reversed(top))
@@ -261,13 +266,16 @@ def main_text(page: str | None) -> str:
     if best.points <= 0:
         return "\n".join(_blocks(elements[:1])) if elements[0].chars > elements[0].links else ""
     around = best
-    while around is not None and around.tag != "article":
+    while around is not None and around.tag not in ("article", "main"):
         around = around.parent
     if around is not None:  # boilerplate is gone, so all of an article's element is the article
         best = around
+    else:  # a wrapper around nothing else has the neighbours
+        while best.parent is not None and best.parent.chars == best.chars:
+            best = best.parent
     if best.parent is None:
         return "\n".join(_blocks([best]))
-    return "\n".join(_blocks([x for x in best.parent.parts if isinstance(x, Element) and _belongs(x, best)]))
+    return "\n".join(_blocks(_with_neighbours(best)))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], page: str = "html") -> DataFrame:

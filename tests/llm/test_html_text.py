@@ -32,6 +32,13 @@ def test_names_that_mention_boilerplate_do_not_drop_the_article(page):
     assert main_text(page % ARTICLE) == TEXT
 
 
+@pytest.mark.parametrize("around", ["<main>%s</main>", "<div>%s</div>", "<div><div>%s</div></div>"])
+def test_short_sections_beside_a_long_one_stay(around):
+    sections = f"<section>{f'<p>{LINE}</p>' * 8}</section>Loose <b>text</b>.<section><p>Short end.</p></section><ul><li><a href=x>menu</a></ul>"
+    found = main_text(f"<body><nav>menu</nav>{around % sections}<footer>(c)</footer>").split("\n")
+    assert found[:10] == [LINE] * 8 + ["Loose text.", "Short end."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain  &lt;text", "<p>a<p>b", "<" * 500, "<div>" * 3000 + "deep", "<!-- never closed", "<script>only"]
     texts = ["", "", "plain <text", "a\nb", "<" * 500, "deep", "", ""]
