@@ -1,50 +1,39 @@
 """Find benchmark passages in documents by winnowed fingerprints.
 
-Of every run of ``WINDOW`` word k-grams only the one with the smallest hash is kept.  A passage of
-``SPAN_WORDS`` words that a document shares with a benchmark item fills one such run in both, so
-both keep the same k-gram and meet in the join of fingerprints; no shared passage is missed.  Each
-meeting is then extended word by word, and counts if the shared run is long enough.
+Of every run of ``WINDOW`` word k-grams only the one with the smallest hash is a fingerprint.  A
+passage of ``SPAN_WORDS`` words that a document shares with a benchmark item fills one such run in
+both, so both have the same fingerprint; no shared passage is missed.  A document's passages whose
+fingerprint the benchmark may have are then joined with the benchmark's by a hash of all their words.
+Both sides are computed in the tasks that read them, so neither has to fit on one machine.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stopledger.llm.arrow_text import add_columns, slices, text_bytes
 from stopledger.llm.word_hashes import ALPHANUMERIC, LOWER, SpanHasher, covered, gram_hashes, split_words
+from stopledger.session import new_run_folder
 
 #: Words that a document must share with an item in a row; a shorter item must occur whole.
 SPAN_WORDS = 10
 GRAM_WORDS = 4
 WINDOW = SPAN_WORDS - GRAM_WORDS + 1
-#: Bytes of benchmark text that are sent to the tasks at once.
-BLOCK_BYTES = 16 << 20
-#: Meetings of fingerprints that are extended at once.
-PAIRS_AT_ONCE = 1 << 19
-
-HITS = T.StructType(
-    [
-        T.StructField("n_words", T.LongType()),
-        T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
-        T.StructField("items", T.ArrayType(T.StringType())),
-    ]
+#: The filter of benchmark fingerprints has at most two to this power bits.
+MOST_FILTER_BITS = 27
+#: A place is stored as its first word times this, plus the number of words.
+PLACE = 16
+
+PASSAGE = T.StructType([T.StructField("passage", T.LongType()), T.StructField("place", T.LongType())])
+PASSAGES = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("passages", T.ArrayType(PASSAGE))])
+ITEM_PASSAGES = T.StructType(
+    [T.StructField("passages", T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("passage", "fingerprint", "size")])))]
 )
-
-
-class Fingerprints(NamedTuple):
-    """Benchmark items as word hashes, and per k-gram size the kept fingerprints with their places."""
-
-    item_ids: list[str]
-    words: np.ndarray
-    item: np.ndarray
-    item_words: np.ndarray
-    kept: dict[int, tuple[np.ndarray, np.ndarray]]
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,153 +42,140 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return SpanHasher(data, fold=LOWER)(words.start, words.end), words.first
 
 
-def _winnow(words: np.ndarray, row: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the k-grams that are smallest in some window of one row."""
-    hashes = gram_hashes(words, gram)
-    windows = len(hashes) - window + 1
-    if windows <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    smallest = hashes[:windows].copy()
-    for shift in range(1, window):
-        np.minimum(smallest, hashes[shift : shift + windows], out=smallest)
-    whole = row[:windows] == row[gram + window - 2 :]
-    kept = np.zeros(len(hashes), bool)
-    for shift in range(window):
-        kept[shift : shift + windows] |= whole & (smallest == hashes[shift : shift + windows])
-    at = np.flatnonzero(kept)
-    return at, hashes[at]
-
-
-def fingerprint_items(ids: list[str], texts: pa.Array) -> Fingerprints:
-    """Winnow benchmark items; items shorter than a span get one fingerprint of their own length."""
-    words, first = _word_hashes(*text_bytes(texts))
-    counts = np.diff(first)
-    item = np.repeat(np.arange(len(counts)), counts)
-    kept = {}
-    for size in np.unique(np.minimum(counts[counts > 0], SPAN_WORDS)).tolist():
-        gram, window = (GRAM_WORDS, WINDOW) if size == SPAN_WORDS else (size, 1)
-        at, hashes = _winnow(words, item, gram, window)
-        own = np.minimum(counts[item[at]], SPAN_WORDS) == size
-        order = np.argsort(hashes[own], kind="stable")
-        kept[size] = hashes[own][order], at[own][order]
-    return Fingerprints(ids, words, item, counts, kept)
-
-
-def _extend(a: np.ndarray, a_row: np.ndarray, i: np.ndarray, b: np.ndarray, b_row: np.ndarray, j: np.ndarray, step: int, most: int) -> np.ndarray:
-    """How many further words agree from places ``i`` and ``j`` on, in their rows, up to ``most``."""
-    length, open_ = np.zeros(len(i), np.int64), np.arange(len(i))
-    for n in range(1, most + 1):
-        x, y = i[open_] + n * step, j[open_] + n * step
-        inside = (x >= 0) & (x < len(a)) & (y >= 0) & (y < len(b))
-        open_, x, y = open_[inside], x[inside], y[inside]
-        same = (a[x] == b[y]) & (a_row[x] == a_row[i[open_]]) & (b_row[y] == b_row[j[open_]])
-        open_ = open_[same]
-        length[open_] = n
-    return length
-
-
-def _matches(words: np.ndarray, row: np.ndarray, marks: Fingerprints) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Shared runs as (first word, word after the last, item)."""
-    for size, (hashes, places) in marks.kept.items():
-        gram, window = (GRAM_WORDS, WINDOW) if size == SPAN_WORDS else (size, 1)
-        at, own = _winnow(words, row, gram, window)
-        low, high = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
-        met = np.flatnonzero(high > low)
-        ends = np.cumsum(high[met] - low[met])
-        done = 0
-        while done < len(met):
-            upto = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + PAIRS_AT_ONCE, "right")))
-            part = met[done:upto]
-            many = high[part] - low[part]
-            within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            i, j = np.repeat(at[part], many), places[np.repeat(low[part], many) + within]
-            exact = np.ones(len(i), bool)
-            for n in range(gram):
-                exact &= words[i + n] == marks.words[j + n]
-            i, j = i[exact], j[exact]
-            left = _extend(words, row, i, marks.words, marks.item, j, -1, size - gram)
-            right = _extend(words, row, i + gram - 1, marks.words, marks.item, j + gram - 1, 1, size - gram)
-            long = left + gram + right >= size
-            yield (i - left)[long], (i + gram + right)[long], marks.item[j[long]]
-            done = upto
-
-
-def find_passages(texts: pa.Array, marks: Fingerprints) -> list[pa.Array]:
-    """Words, shared spans (in words, merged) and items per document."""
+def _passages(words: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, fingerprint and hash of every passage of ``size`` words within one row."""
+    hashes = gram_hashes(words, size)
+    at = np.flatnonzero(row[: len(hashes)] == row[size - 1 :]) if len(hashes) else np.zeros(0, np.int64)
+    if size < SPAN_WORDS:
+        return at, hashes[at], hashes[at]
+    grams = gram_hashes(words, GRAM_WORDS)
+    smallest = grams[: len(hashes)].copy()
+    for shift in range(1, WINDOW):
+        np.minimum(smallest, grams[shift : shift + len(hashes)], out=smallest)
+    return at, smallest[at], hashes[at]
+
+
+def _lists(found: list[tuple[np.ndarray, ...]], rows: int, names: list[str]) -> pa.Array:
+    """One list of structs per row from arrays of the row and of each field."""
+    row, *fields = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * (len(names) + 1)
+    order = np.argsort(row, kind="stable")
+    row = row[order]
+    values = pa.StructArray.from_arrays([pa.array(field[order].view(np.int64)) for field in fields], names)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), values)
+
+
+def item_passages(texts: pa.Array) -> list[pa.Array]:
+    """Every passage of benchmark items; an item shorter than a span is one passage."""
+    names = ["passage", "fingerprint", "size"]
+    parts = [_lists([], 0, names)]
+    data, starts = text_bytes(texts)
+    for a, b in slices(starts):
+        words, first = _word_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
+        counts = np.diff(first)
+        row = np.repeat(np.arange(b - a), counts)
+        found = []
+        for size in np.unique(np.minimum(counts[counts > 0], SPAN_WORDS)).tolist():
+            at, marks, hashes = _passages(words, row, size)
+            own = np.minimum(counts[row[at]], SPAN_WORDS) == size
+            found.append((row[at[own]], hashes[own], marks[own], np.full(own.sum(), size)))
+        parts.append(_lists(found, b - a, names))
+    return [pa.concat_arrays(parts)]
+
+
+def _slots(marks: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit of each fingerprint in a filter of ``2**bits`` bits, by its low bits: the high ones are mostly zero."""
+    low = marks & np.uint64((1 << bits) - 1)
+    return (low >> np.uint64(3)).astype(np.int64), (low & np.uint64(7)).astype(np.uint8)
+
+
+def possible_passages(texts: pa.Array, sizes: list[int], known: np.ndarray) -> list[pa.Array]:
+    """Words per document, and its passages whose fingerprint is in the filter ``known``."""
+    bits = (8 * len(known)).bit_length() - 1
+    names = ["passage", "place"]
+    n_words, parts = [np.zeros(0, np.int64)], [_lists([], 0, names)]
     data, starts = text_bytes(texts)
-    n_words, spans, items = [], [], []
     for a, b in slices(starts):
         words, first = _word_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
         row = np.repeat(np.arange(b - a), np.diff(first))
-        found = list(_matches(words, row, marks))
-        n_words += np.diff(first).tolist()
-        own_spans, own_items = [[] for _ in range(a, b)], [[] for _ in range(a, b)]
-        if found and (start := np.concatenate([f[0] for f in found])).size:
-            end, item = np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])
-            # A gap after each document keeps the spans of neighbours apart.
-            hit = covered(len(words) + b - a, start + row[start], end + row[start])
-            edge = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
-            gapped = first + np.arange(len(first))
-            for s, e in edge.reshape(-1, 2).tolist():
-                r = int(np.searchsorted(gapped, s, "right")) - 1
-                own_spans[r].append({"start": s - int(gapped[r]), "end": e - int(gapped[r])})
-            for r, k in np.unique(np.stack([row[start], item]), axis=1).T.tolist():
-                own_items[r].append(marks.item_ids[k])
-        spans += own_spans
-        items += own_items
-    return [pa.array(n_words, pa.int64()), pa.array(spans, T_SPANS), pa.array(items, pa.list_(pa.string()))]
-
-
-T_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-
-def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[Fingerprints]:
-    """The benchmark in blocks of bounded size; items without an id or a word are left out."""
-    ids, texts, size = [], [], 0
-    rows = benchmark.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{text}`").cast("string")).dropna()
-    for name, content in rows.toLocalIterator():
-        ids.append(name)
-        texts.append(content)
-        size += len(content)
-        if size >= BLOCK_BYTES:
-            yield fingerprint_items(ids, pa.array(texts, pa.string()))
-            ids, texts, size = [], [], 0
-    yield fingerprint_items(ids, pa.array(texts, pa.string()))
-
-
-def _against(docs: DataFrame, marks: Broadcast, keep: list[str], text: str) -> DataFrame:
-    return add_columns(docs, lambda texts: find_passages(texts, marks.value), HITS, keep, text)
-
-
-def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, keep: list[str], key: str = "doc_id", item_id: str = "item_id", text: str = "text"
-) -> DataFrame:
+        n_words.append(np.diff(first))
+        found = []
+        for size in sizes:
+            at, marks, hashes = _passages(words, row, size)
+            byte, bit = _slots(marks, bits)
+            own = (known[byte] >> bit) & 1 > 0
+            at = at[own]
+            found.append((row[at], hashes[own], (at - first[row[at]]) * PLACE + size))
+        parts.append(_lists(found, b - a, names))
+    return [pa.array(np.concatenate(n_words), pa.int64()), pa.concat_arrays(parts)]
+
+
+def merge_places(places: np.ndarray) -> list[dict[str, int]]:
+    """The runs of words that the places cover."""
+    start = places // PLACE
+    end = start + places % PLACE
+    if not len(start):
+        return []
+    hit = covered(int(end.max()), start, end)
+    edge = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
+    return [{"start": s, "end": e} for s, e in edge.reshape(-1, 2).tolist()]
+
+
+def _filter(marks: DataFrame) -> np.ndarray:
+    """A bit for every fingerprint; its size is bounded, however large the benchmark is."""
+    bits = min(MOST_FILTER_BITS, max(10, marks.count().bit_length() + 4))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(1 << bits - 3, np.uint8)
+        for batch in batches:
+            byte, bit = _slots(batch.column(0).to_numpy().view(np.uint64), bits)
+            np.bitwise_or.at(own, byte, np.uint8(1) << bit)
+        used = np.flatnonzero(own)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(own[used].astype(np.int64))], ["byte", "bits"])
+
+    known = np.zeros(1 << bits - 3, np.uint8)
+    found = marks.select("fingerprint").mapInArrow(collect, "byte long, bits long").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
+    known[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return known
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], item_id: str = "item_id", text: str = "text") -> DataFrame:
     """``doc``, ``n_words``, ``spans`` (shared runs, in words), ``items`` (sorted) and ``n_hit`` per row.
 
-    The benchmark is a stated set of queries: it is sent to the tasks in blocks of at most
-    ``BLOCK_BYTES`` of text, and the documents are read once per block.  With one block nothing is
-    shuffled; the results of several are merged by ``key``, which must then be unique.  Null and
-    empty texts have no words; items without words never occur.
+    Rows are told apart by a number of their own, so repeated ids and rows without one all stay.
+    Null and empty texts have no words; items without words never occur.  Items without an id count
+    as hits, but have no name to list.
     """
-    parts = [_against(docs, docs.sparkSession.sparkContext.broadcast(marks), keep, text) for marks in _blocks(benchmark, item_id, text)]
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.groupBy(F.col(f"doc.`{key}`")).agg(
-            F.first("doc").alias("doc"),
-            F.first("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("items")).alias("items"),
-        )
-    # Spans of different blocks may overlap: count each word once, in order of the spans' starts.
-    words = F.aggregate(
-        F.array_sort("spans"),
-        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
-        lambda total, span: F.struct(
-            (total["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], total["upto"]))).alias("n"),
-            F.greatest(total["upto"], span["end"]).alias("upto"),
-        ),
-        lambda total: total["n"],
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "passages")
+    listed = add_columns(benchmark, item_passages, ITEM_PASSAGES, [item_id], text)
+    name = F.col(f"doc.`{item_id}`").cast("string").alias("item")
+    listed.select(name, F.inline("passages")).groupBy("passage", "fingerprint", "size").agg(F.collect_set("item").alias("items")).write.parquet(
+        f"{folder}/benchmark"
+    )
+    marks = spark.read.parquet(f"{folder}/benchmark")
+    sizes = sorted(r["size"] for r in marks.select("size").distinct().collect())
+    known = spark.sparkContext.broadcast(_filter(marks))
+
+    possible = add_columns(docs, lambda texts: possible_passages(texts, sizes, known.value), PASSAGES, keep, text)
+    possible.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    stored = spark.read.parquet(f"{folder}/documents")
+
+    met = stored.select("row", F.inline("passages")).join(marks.select("passage", "items"), "passage")
+    by_row = met.groupBy("row").agg(F.collect_list("place").alias("places"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [merge_places(places.values.to_numpy()) for places in batch.column(1)]
+            n_hit = [sum(span["end"] - span["start"] for span in own) for own in spans]
+            spans = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), spans, batch.column(2), pa.array(n_hit, pa.int64())], ["row", "spans", "items", "n_hit"])
+
+    schema = T.StructType([by_row.schema["row"], T.StructField("spans", SPANS), T.StructField("items", T.ArrayType(T.StringType())), T.StructField("n_hit", T.LongType())])
+    found = by_row.mapInArrow(merge, schema)
+    return stored.join(found, "row", "left").select(
+        "doc",
+        "n_words",
+        F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
     )
-    return found.select("doc", "n_words", "spans", F.array_sort(F.array_distinct("items")).alias("items"), words.alias("n_hit"))

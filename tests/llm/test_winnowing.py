@@ -34,16 +34,24 @@ def expected(texts, items):
     return found
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 60])
-def test_equals_direct_search_in_one_block_and_in_several(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(winnowing, "BLOCK_BYTES", block_bytes)
-    random.seed(block_bytes)
+@pytest.mark.parametrize("filter_bits", [27, 10])
+def test_equals_direct_search_with_a_large_and_a_full_filter(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(winnowing, "MOST_FILTER_BITS", filter_bits)
+    random.seed(filter_bits)
     vocabulary = ["a", "b", "É-c", "D", "7."]
     texts = [None, "", *[" ".join(random.choices(vocabulary, k=random.randint(0, 60))) for _ in range(30)]]
-    items = [(i, " ".join(random.choices(vocabulary, k=k))) for i, k in enumerate([0, 3, 9, 10, 12, 16])] + [(9, None), (None, "a")]
+    items = [(i, " ".join(random.choices(vocabulary, k=k))) for i, k in enumerate([0, 3, 9, 10, 12, 16, 400])] + [(9, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = winnowing.find_benchmark_passages(table(spark, texts), benchmark, ["doc_id"]).collect()
-    assert sorted((r["doc"]["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in rows) == expected(texts, items[:-2])
+    assert sorted((r["doc"]["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in rows) == expected(texts, items[:-1])
+
+
+def test_rows_with_one_id_or_none_all_stay_and_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (1, "four"), (1, "four"), (None, "two three"), (None, "five")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "Two three"), (4, "four")], "item_id long, text string")
+    rows = winnowing.find_benchmark_passages(docs, benchmark, ["doc_id", "text"]).collect()
+    found = sorted((r["doc"]["text"], r["n_hit"], r["items"], [tuple(s) for s in r["spans"]]) for r in rows)
+    assert found == [("five", 0, [], []), *[("four", 1, ["4"], [(0, 1)])] * 2, ("one two three", 2, [], [(1, 3)]), ("two three", 2, [], [(0, 2)])]
 
 
 def test_empty_tables(spark, odd, none):
