@@ -25,10 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, and rows without an id."""
-    groups = simhash_dedup.near_duplicate_groups(docs, ["doc_id"])
-    later = groups.where("doc.doc_id > component_id").select("doc.doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near-duplicates, with the smallest id; rows count one by one, whatever their ids."""
+    return simhash_dedup.first_of_near_duplicates(docs, docs.columns).select("doc.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -151,6 +151,24 @@ def link_near(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return meeting.mapInArrow(run, "a long, b long")
 
 
+def _written_groups(docs: DataFrame, keep: list[str], key: str, shingle: int, radius: int, text: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with their fingerprints, and the first row of every fingerprint (``own``) and of its group (``first``).
+
+    Every row gets a number, ``row``, when it is written.  Rows are in the order of their ids, those
+    without one last, and of their numbers.
+    """
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "fingerprints")
+    computed = add_fingerprints(docs, keep, shingle, text).withColumn("row", F.monotonically_increasing_id())
+    computed.write.parquet(folder)
+    stored = spark.read.schema(computed.schema).parquet(folder)
+    number = F.col(f"doc.`{key}`").cast("long")
+    distinct = stored.groupBy("fingerprint").agg(F.min(F.struct(number.isNull().alias("unnamed"), number.alias("id"), "row")).alias("own"))
+    smaller = smallest_reachable(link_near(distinct.select("fingerprint", F.col("own.row").alias("node")), radius))
+    rooted = distinct.join(smaller, F.col("own.row") == F.col("a"), "left").select("fingerprint", "own", F.coalesce("b", "own.row").alias("root"))
+    return stored, rooted.join(rooted.groupBy("root").agg(F.min("own").alias("first")), "root").select("fingerprint", "own", "first")
+
+
 def near_duplicate_groups(
     docs: DataFrame, keep: list[str], key: str = "doc_id", shingle: int = SHINGLE_WORDS, radius: int = RADIUS, text: str = "text"
 ) -> DataFrame:
@@ -161,13 +179,13 @@ def near_duplicate_groups(
     an id take part, but a group's id comes from the others; it is null if there are none.
     ``radius`` must be smaller than ``PARTS``.
     """
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "fingerprints")
-    computed = add_fingerprints(docs, keep, shingle, text)
-    computed.write.parquet(folder)
-    stored = spark.read.schema(computed.schema).parquet(folder)
-    node = F.col(f"doc.`{key}`").cast("long")
-    distinct = stored.groupBy("fingerprint").agg(F.min(node).alias("node"))
-    smaller = smallest_reachable(link_near(distinct.where("node is not null"), radius))
-    groups = distinct.join(smaller, distinct["node"] == smaller["a"], "left").select("fingerprint", F.coalesce("b", "node").alias("component_id"))
-    return stored.join(groups, "fingerprint").select("doc", "fingerprint", "component_id")
+    stored, groups = _written_groups(docs, keep, key, shingle, radius, text)
+    return stored.join(groups, "fingerprint").select("doc", "fingerprint", F.col("first.id").alias("component_id"))
+
+
+def first_of_near_duplicates(
+    docs: DataFrame, keep: list[str], key: str = "doc_id", shingle: int = SHINGLE_WORDS, radius: int = RADIUS, text: str = "text"
+) -> DataFrame:
+    """``doc`` of one row of every group of near-duplicates: one with the smallest id, or without an id if all are."""
+    stored, groups = _written_groups(docs, keep, key, shingle, radius, text)
+    return stored.join(groups.where("own.row = first.row").select("own.row"), "row", "left_semi").select("doc")

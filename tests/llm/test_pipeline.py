@@ -16,3 +16,10 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, tiny):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, tiny).columns == docs.columns
         assert stage(spark, docs, tiny).count() == 0
+
+
+def test_one_row_of_every_group_of_near_duplicates_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(300)) for name in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (1, two), (0, two), (2, one), (None, three), (None, three)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(one, 1), (two, 0), (three, None)]

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from stopledger.llm import simhash_dedup
 from stopledger.llm.components import smallest_reachable
@@ -48,6 +49,13 @@ def test_fingerprints_and_groups(spark, odd):
     assert simhash_dedup.near_duplicate_groups(odd, ["doc_id", "block"]).count() == odd.count()
 
 
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "add_fingerprints", lambda docs, *_: docs.select(F.struct("doc_id").alias("doc"), "fingerprint"))
+    docs = spark.createDataFrame([(5, 0b1111), (None, 0b0011), (3, 0), (None, 0xFFFF)], "doc_id long, fingerprint long")
+    rows = simhash_dedup.near_duplicate_groups(docs, ["doc_id"]).collect()
+    assert {(r["fingerprint"], r["component_id"]) for r in rows} == {(0b1111, 3), (0b0011, 3), (0, 3), (0xFFFF, None)}
+
+
 def test_empty_table(none):
     assert simhash_dedup.near_duplicate_groups(none, ["doc_id"]).count() == 0
 
