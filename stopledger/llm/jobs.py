@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from stopledger.llm import (
     bpe_tree,
+    exact_dedup,
     html_text,
     packing,
+    phrases,
     quality_model,
+    resampling,
     rule_ledger,
     simhash_dedup,
     suffix_dedup,
@@ -123,3 +126,20 @@ def page_text(spark: SparkSession, tables: str) -> DataFrame:
     """The article text of every web page."""
     texts = html_text.extract_main_text(_read(spark, tables, "pages"), ["page_id", "url"])
     return texts.select("doc.page_id", "doc.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 phrases that most exceed the chance of their parts."""
+    return phrases.collocations(phrases.frequent_phrases(_read(spark, tables, "documents")))
+
+
+def equal_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text."""
+    groups = exact_dedup.group_equal_texts(_read(spark, tables, "documents"), ["doc_id"])
+    return groups.select("doc.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    drawn = resampling.draw_like(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"), ["doc_id"], percent=10, seed=2024)
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
