@@ -3,9 +3,12 @@
 A sample of the documents proposes phrases.  One pass over all documents then counts every proposed
 phrase and the border around them: each phrase that is not proposed itself but whose two parts (without
 its last and without its first word) are.  A frequent phrase has only frequent parts, so a phrase beyond
-the border can matter only if one on the border turns out frequent.  Such failures of the sample trigger
-an expansion pass, which counts what can follow from them at every length; after it nothing is missed,
-whatever the sample was.
+the border can matter only if one on the border turns out frequent.
+
+That pass counts hashes, which are small to shuffle and can only make a phrase look more frequent.  The
+expansion pass counts the phrases that look frequent by their text, and with them everything that can
+follow from a failure on the border, at every length.  After it nothing is missed and every count is
+exact, whatever the sample was.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopledger.llm.word_hashes import LOWER, gram_hashes
+from stopledger.operators.joins import broadcast_if_small
 from stopledger.session import new_run_folder
 
 #: Words of a phrase at most, and how often it has to occur.
@@ -30,6 +34,8 @@ SAMPLE_SLACK = 0.5
 #: Bits that a filter has per phrase, and its size at most (a power of two): 16 MB, whatever the corpus.
 BITS_PER_PHRASE = 32
 MOST_FILTER_BITS = 27
+#: Bits of a phrase's hash that are counted.
+MARK = np.uint64((1 << 40) - 1)
 #: Text that is counted at once; it is cut between sentences only.
 PIECE_BYTES = 1 << 21
 #: Scored phrases of one language that are ranked in one task.
@@ -40,7 +46,7 @@ _FOLD = LOWER.copy()
 _FOLD[list(b".,;:!?\n\x0b\x0c\r")] = BORDER[0]
 _FOLD = _FOLD.tobytes()
 
-COUNTS = "lang string, phrase string, words int, mark long, count long"
+COUNTS = "lang string, phrase string, words int, count long"
 
 
 class Filter(NamedTuple):
@@ -75,86 +81,111 @@ def pieces(texts: list[bytes], most: int = PIECE_BYTES) -> Iterator[list[bytes]]
         start = end
 
 
-def count_piece(tokens: list[bytes], seed: int, sizes: range, allowed: Filter | None, before: Filter | None) -> Iterator[tuple]:
-    """Phrases in ``tokens`` with the given numbers of words: text, words, mark and count of each.
+class Piece(NamedTuple):
+    """Some text as words: each word's number in ``names`` and its hash, and the places that are no border."""
 
-    A phrase of several words is counted if both its parts are ``allowed``.  With ``before``, the
-    phrases counted by an earlier pass with that filter are left out, and a part that the earlier
-    pass had not counted is allowed too.
-    """
-    column = pa.array(tokens, pa.binary()).dictionary_encode()
-    names, words = column.dictionary, column.indices.to_numpy().astype(np.int64)
-    marks = np.array([xxhash.xxh64_intdigest(name, seed) for name in names.to_pylist()], np.uint64)[words]
-    border = names.index(BORDER).as_py()
-    at, number = np.flatnonzero(words != border), np.zeros(len(words), np.int64)
-    counted = np.ones(len(at), bool)
+    names: pa.Array
+    words: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+
+
+def number_words(tokens: list[bytes], seed: int) -> Piece:
+    column = pa.array([*tokens, BORDER], pa.binary()).dictionary_encode()
+    words = column.indices.to_numpy()
+    hashes = np.array([xxhash.xxh64_intdigest(name, seed) for name in column.dictionary.to_pylist()], np.uint64)
+    return Piece(column.dictionary, words, hashes[words], np.flatnonzero(words != words[-1]))
+
+
+def _at_places(size: int, at: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """``marked``, which belongs to the places ``at``, for every place."""
+    every = np.zeros(size, bool)
+    every[at] = marked
+    return every
+
+
+def phrase_marks(piece: Piece, sizes: range, allowed: Filter) -> np.ndarray:
+    """Hashes of all phrases with these numbers of words whose two parts are ``allowed``, repeats included."""
+    at, found = piece.places, []
     for size in range(1, sizes.stop):
-        _, first, inverse, times = np.unique(number[at] * len(names) + words[at + size - 1], return_index=True, return_inverse=True, return_counts=True)
-        mark = gram_hashes(marks, size)[at]
-        new = ~counted[first] if before is not None else np.ones(len(first), bool)
-        if size in sizes and new.any():
-            begin = at[first[new]]
-            texts = pc.binary_join_element_wise(*[names.take(pa.array(words[begin + i])) for i in range(size)], b" ")
-            yield texts, size, mark[first[new]], times[new]
-        if size + 1 == sizes.stop:
-            return
-        may, was, number = np.zeros(len(words), bool), np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-        may[at] = allowed.has(mark)
-        if before is not None:
-            may[at] |= ~counted
-            was[at] = counted & before.has(mark)
-        number[at] = inverse
+        marks = gram_hashes(piece.hashes, size)[at] & MARK
+        if size in sizes:
+            found.append(marks)
+        may = _at_places(len(piece.words), at, allowed.has(marks))
         at = np.flatnonzero(may[:-1] & may[1:])
-        counted = was[at] & was[at + 1]
+    return np.concatenate(found)
 
 
-def count_phrases(docs: DataFrame, sizes: range, allowed: Filter | None = None, before: Filter | None = None) -> DataFrame:
-    """Exact counts per ``lang`` and phrase of ``docs`` (columns ``lang`` and ``text``).
+def phrase_texts(piece: Piece, most_words: int, allowed: Filter, frequent: Filter) -> Iterator[tuple[int, pa.Array]]:
+    """Number of words and texts of the phrases that can be frequent, repeats included.
 
-    A row with no words has the number of all words of the language.  Every task counts its own text
-    first, so a phrase that is everywhere is one row per piece of text.
+    These are the phrases that ``phrase_marks`` found with ``allowed`` and whose hash is ``frequent``,
+    and those that it did not look at although all their parts can be frequent.
     """
-    filters = docs.sparkSession.sparkContext.broadcast((allowed, before))
+    at = piece.places
+    seen = np.ones(len(at), bool)
+    for size in range(1, most_words + 1):
+        marks = gram_hashes(piece.hashes, size)[at] & MARK
+        can = ~seen | frequent.has(marks)
+        begin = at[can]
+        yield size, pc.binary_join_element_wise(*[piece.names.take(pa.array(piece.words[begin + i])) for i in range(size)], b" ")
+        may = _at_places(len(piece.words), at, can)
+        proposed = _at_places(len(piece.words), at, seen & allowed.has(marks))
+        at = np.flatnonzero(may[:-1] & may[1:])
+        seen = proposed[at] & proposed[at + 1]
+
+
+def _pieces_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Piece]]:
+    for batch in batches:
+        langs = batch.column(0)
+        for lang in langs.unique().to_pylist():
+            seed = xxhash.xxh64_intdigest(lang.encode())
+            for tokens in pieces(batch.column(1).filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()):
+                yield lang, number_words(tokens, seed)
+
+
+def count_marks(docs: DataFrame, sizes: range, allowed: Filter, least: int) -> DataFrame:
+    """The ``mark`` of every phrase that occurs ``least`` times, and of few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(allowed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, piece in _pieces_by_language(batches):
+            marks, counts = np.unique(phrase_marks(piece, sizes, shared.value), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(counts)], ["mark", "count"])
+
+    found = docs.mapInArrow(run, "mark long, count long")
+    return found.groupBy("mark").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("mark")
+
+
+def count_texts(docs: DataFrame, most_words: int, allowed: Filter, frequent: Filter) -> DataFrame:
+    """Exact counts per language of the phrases that can be frequent; a row with no words has the number of all words."""
+    shared = docs.sparkSession.sparkContext.broadcast((allowed, frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed, before = filters.value
-        for batch in batches:
-            langs = batch.column(0)
-            for lang in langs.unique().to_pylist():
-                seed = xxhash.xxh64_intdigest(lang.encode())
-                texts = batch.column(1).filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()
-                for tokens in pieces(texts):
-                    if not tokens:
-                        continue
-                    tokens.append(BORDER)
-                    total = len(tokens) - tokens.count(BORDER)
-                    none = pa.array([b""], pa.binary()), 0, np.zeros(1, np.uint64), np.array([total])
-                    for phrase, size, mark, count in (none, *count_piece(tokens, seed, sizes, allowed, before)):
-                        rows = len(count)
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.repeat(pa.scalar(lang), rows),
-                                phrase.cast(pa.string()),
-                                pa.repeat(pa.scalar(size, pa.int32()), rows),
-                                pa.array(mark.view(np.int64)),
-                                pa.array(count.astype(np.int64)),
-                            ],
-                            ["lang", "phrase", "words", "mark", "count"],
-                        )
-
-    counts = docs.mapInArrow(run, COUNTS)
-    return counts.groupBy("lang", "phrase", "words", "mark").agg(F.sum("count").alias("count"))
-
-
-def propose(sample: DataFrame, most_words: int, least: int) -> DataFrame:
-    """Phrases with at least ``least`` occurrences in the sample, one length after the other."""
-    folder = new_run_folder(sample.sparkSession, "proposed_phrases")
-    allowed = None
+        for lang, piece in _pieces_by_language(batches):
+            counted = [(0, pa.array([""]), pa.array([len(piece.places)]))]
+            for size, texts in phrase_texts(piece, most_words, *shared.value):
+                values = pc.value_counts(texts)
+                counted.append((size, values.field(0).cast(pa.string()), values.field(1)))
+            for size, texts, counts in counted:
+                same = [pa.repeat(pa.scalar(lang), len(texts)), texts, pa.repeat(pa.scalar(size, pa.int32()), len(texts)), counts]
+                yield pa.RecordBatch.from_arrays(same, ["lang", "phrase", "words", "count"])
+
+    return docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+
+
+def propose(sample: DataFrame, most_words: int, least: int) -> Filter:
+    """Phrases with at least ``least`` occurrences in the sample, one length after the other.
+
+    The longest phrases need no proposal, since none goes beyond them.
+    """
+    spark = sample.sparkSession
+    folder = new_run_folder(spark, "proposed_phrases")
+    proposed = Filter(np.zeros(1, np.uint64))
     for size in range(1, most_words):
-        found = count_phrases(sample, range(size, size + 1), allowed).where((F.col("words") > 0) & (F.col("count") >= least))
-        found.write.parquet(f"{folder}/size={size}")
-        allowed = make_filter(sample.sparkSession.read.parquet(folder))
-    return sample.sparkSession.read.parquet(folder)
+        count_marks(sample, range(size, size + 1), proposed, least).write.parquet(f"{folder}/words={size}")
+        proposed = make_filter(spark.read.parquet(folder))
+    return proposed
 
 
 def frequent_phrases(
@@ -171,22 +202,14 @@ def frequent_phrases(
     language, content = F.col(f"`{lang}`").cast("string"), F.col(f"`{text}`").cast("string")
     docs = docs.select(F.coalesce(language, F.lit("und")).alias("lang"), content.alias("text")).where("text is not null")
     docs.sample(share, seed=7).write.parquet(f"{folder}/sample")
-    sizes = range(1, most_words + 1)
-
-    frequent = (F.col("words") == 0) | (F.col("count") >= least)
-    if most_words > 1:
-        proposed = propose(spark.read.schema("lang string, text string").parquet(f"{folder}/sample"), most_words, max(2, round(least * share * SAMPLE_SLACK)))
-        allowed = make_filter(proposed)
-    else:
-        proposed, allowed = None, None
-    count_phrases(docs, sizes, allowed).where(frequent).write.parquet(f"{folder}/counted/step=0")
-    found = spark.read.parquet(f"{folder}/counted").drop("step")
-    failures = found.where(F.col("words").between(1, most_words - 1))
-    if proposed is not None and not failures.join(proposed, ["lang", "phrase"], "left_anti").isEmpty():
-        more = count_phrases(docs, sizes, make_filter(found.where("words > 0")), allowed)
-        more.where(frequent & (F.col("words") > 0)).write.parquet(f"{folder}/counted/step=1")
-        found = spark.read.parquet(f"{folder}/counted").drop("step")
-    return found.drop("mark")
+    sample = spark.read.schema("lang string, text string").parquet(f"{folder}/sample")
+    proposed = propose(sample, most_words, max(2, round(least * share * SAMPLE_SLACK)))
+
+    count_marks(docs, range(1, most_words + 1), proposed, least).write.parquet(f"{folder}/marks")
+    frequent = make_filter(spark.read.parquet(f"{folder}/marks"))
+    counts = count_texts(docs, most_words, proposed, frequent)
+    counts.where((F.col("words") == 0) | (F.col("count") >= least)).write.parquet(f"{folder}/frequent")
+    return spark.read.parquet(f"{folder}/frequent")
 
 
 def _part(start: int | Column, length: Column) -> Column:
@@ -220,7 +243,7 @@ def collocations(frequent: DataFrame, least: int = LEAST_COUNT, top: int = 2000)
     rights = counts.select("lang", F.col("phrase").alias("right"), F.col("count").alias("r"))
     wide = {c: F.col(c).cast("decimal(19,0)") for c in ("a", "n", "l", "r")}
     score = F.call_function("div", wide["a"] * wide["n"] * F.lit(1000).cast("decimal(4,0)"), wide["l"] * wide["r"])
-    scored = cuts.join(lefts, ["lang", "left"]).join(rights, ["lang", "right"]).join(total, "lang").withColumn("score", score)
+    scored = cuts.join(lefts, ["lang", "left"]).join(rights, ["lang", "right"]).join(broadcast_if_small(total, 10_000), "lang").withColumn("score", score)
     lowest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r", "n")).alias("best"))
     lowest.select("lang", "phrase", "best.*").write.parquet(folder)
 
