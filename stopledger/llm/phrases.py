@@ -30,7 +30,7 @@ MOST_WORDS = 5
 LEAST_COUNT = 100
 #: Share of documents that propose phrases, and the share of the expected count that they ask for there.
 SAMPLE_SHARE = 0.1
-SAMPLE_SLACK = 0.5
+SAMPLE_SLACK = 0.3
 #: Bits that a filter has per phrase, and its size at most (a power of two): 16 MB, whatever the corpus.
 BITS_PER_PHRASE = 32
 MOST_FILTER_BITS = 27
@@ -38,6 +38,8 @@ MOST_FILTER_BITS = 27
 MARK = np.uint64((1 << 40) - 1)
 #: Text that is counted at once; it is cut between sentences only.
 PIECE_BYTES = 1 << 21
+#: Counts that a task holds before it sums them up.
+TASK_ROWS = 1 << 21
 #: Scored phrases of one language that are ranked in one task.
 RANKED_ROWS = 1 << 17
 
@@ -157,19 +159,35 @@ def count_marks(docs: DataFrame, sizes: range, allowed: Filter, least: int) -> D
     return found.groupBy("mark").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("mark")
 
 
+def _sum_counts(counted: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(counted).group_by(["lang", "phrase", "words"]).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"}).select(["lang", "phrase", "words", "count"])
+
+
 def count_texts(docs: DataFrame, most_words: int, allowed: Filter, frequent: Filter) -> DataFrame:
     """Exact counts per language of the phrases that can be frequent; a row with no words has the number of all words."""
     shared = docs.sparkSession.sparkContext.broadcast((allowed, frequent))
+    names = ["lang", "phrase", "words", "count"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, rows = [], 0
         for lang, piece in _pieces_by_language(batches):
-            counted = [(0, pa.array([""]), pa.array([len(piece.places)]))]
+            found = [(0, pa.array([""]), pa.array([len(piece.places)]))]
             for size, texts in phrase_texts(piece, most_words, *shared.value):
                 values = pc.value_counts(texts)
-                counted.append((size, values.field(0).cast(pa.string()), values.field(1)))
-            for size, texts, counts in counted:
+                found.append((size, values.field(0).cast(pa.string()), values.field(1)))
+            for size, texts, counts in found:
                 same = [pa.repeat(pa.scalar(lang), len(texts)), texts, pa.repeat(pa.scalar(size, pa.int32()), len(texts)), counts]
-                yield pa.RecordBatch.from_arrays(same, ["lang", "phrase", "words", "count"])
+                counted.append(pa.table(same, names))
+                rows += len(texts)
+            if rows > TASK_ROWS:
+                counted = [_sum_counts(counted)]
+                rows = len(counted[0])
+                if rows > TASK_ROWS // 2:
+                    yield from counted.pop().to_batches()
+                    rows = 0
+        if counted:
+            yield from _sum_counts(counted).to_batches()
 
     return docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
 
