@@ -4,18 +4,18 @@ Everything here returns a ``Column`` built from Spark's own functions, so the ex
 inside whole-stage code generation and never leave the JVM.
 """
 
-from stopledger.functions.rates import count_true, percent, round_half_up_mean, round_half_up_ratio
-from stopledger.functions.text import fold_text, leading_number, strip_spaces
+from stopledger.functions.rates import count_true, mean_of_parts, percent, round_half_up_ratio
+from stopledger.functions.text import fold_text, leading_number_parts, strip_spaces
 from stopledger.functions.moments import date_label, stop_moment, stop_moment_seconds, time_label
 
 __all__ = [
     "count_true",
     "percent",
-    "round_half_up_mean",
+    "mean_of_parts",
     "round_half_up_ratio",
     "strip_spaces",
     "fold_text",
-    "leading_number",
+    "leading_number_parts",
     "date_label",
     "stop_moment",
     "stop_moment_seconds",

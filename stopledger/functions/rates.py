@@ -24,17 +24,35 @@ def round_half_up_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(den > 0, F.signum(num) * magnitude / F.lit(scale))
 
 
-def round_half_up_mean(total: Column, count: Column, places: int) -> Column:
-    """``total / count`` rounded half away from zero, for decimal totals of any size.
+def _carried(part: Column, base: Column) -> tuple[Column, Column]:
+    """What a sum of digit groups passes on to the group above it, and what it keeps (0 or more)."""
+    kept = F.pmod(part, base)
+    return _div(part - kept, base), kept
 
-    ``div`` returns a bigint, which large totals exceed; here the remainder is taken off first, so
-    the division is exact in decimal arithmetic.
+
+def mean_of_parts(sums: list[Column], count: Column) -> Column:
+    """Mean of numbers whose groups of 18 digits were summed one by one, half away from zero to 2 places.
+
+    ``sums`` has three groups before the decimal point and three after it.  The mean is exact while
+    the total has at most 33 whole digits; beyond that a double cannot show decimals anyway.
     """
-    scale = 10**places
-    twice = (count * F.lit(2)).cast("decimal(20,0)")
-    scaled = F.abs(total) * F.lit(2 * scale) + count.cast("decimal(20,0)")
-    magnitude = (scaled - scaled % twice).cast("double") / twice.cast("double")
-    return F.when(count > 0, F.signum(total) * F.round(magnitude, 0) / F.lit(scale))
+    base = F.lit(10**18).cast("decimal(19,0)")
+    high, middle, low, *decimals = [part.cast("decimal(30,0)") for part in sums]
+    rest = F.lit(False)
+    carry = F.lit(0).cast("decimal(30,0)")
+    for part in reversed(decimals[1:]):
+        carry, kept = _carried(part + carry, base)
+        rest = rest | (kept > 0)
+    carry, kept = _carried(decimals[0] + carry, base)
+    whole = middle.cast("decimal(38,0)") * F.lit(10**18).cast("decimal(19,0)") + low + carry
+    # Twice the total in hundredths, rounded down; ``rest`` tells whether anything was cut.
+    twice = whole * F.lit(200) + _div(kept * F.lit(200), base)
+    rest = rest | (kept * F.lit(200) % base > 0)
+    size = F.when(whole < 0, -twice - rest.cast("int")).otherwise(twice) + count
+    rounded = (size - size % (count * F.lit(2))).cast("double") / (count * F.lit(2)).cast("double")
+    exact = F.when(whole < 0, -F.round(rounded, 0)).otherwise(F.round(rounded, 0)) / F.lit(100)
+    large = (high.cast("double") * F.lit(1e36) + middle.cast("double") * F.lit(1e18) + low.cast("double")) / count
+    return F.when((high == 0) & (F.abs(middle) < F.lit(10**15)), exact).otherwise(large)
 
 
 def percent(part: Column, whole: Column) -> Column:

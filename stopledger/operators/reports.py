@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopledger.functions import count_true, leading_number, percent, round_half_up_mean, round_half_up_ratio
+from stopledger.functions import count_true, leading_number_parts, mean_of_parts, percent, round_half_up_ratio
 
 
 def _n() -> Column:
@@ -132,14 +132,13 @@ def avg_duration_by_violation(stops: DataFrame) -> DataFrame:
     This reproduces how a database averages text: ``'16-30 Minutes'`` counts as 16 and
     ``'1-2 Hours'`` as 1, so it is not a duration in minutes; ``avg_minutes_by_violation`` is.
     """
-    grouped = (
-        stops.where(_not_null("stop_duration"))
-        .groupBy("violation")
-        .agg(F.sum(leading_number(F.col("stop_duration"))).alias("total"), _n().alias("n"))
+    parts = leading_number_parts(F.col("stop_duration"))
+    sums = [F.sum(part.cast("decimal(19,0)")).alias(f"part_{i}") for i, part in enumerate(parts)]
+    grouped = stops.where(_not_null("stop_duration")).groupBy("violation").agg(*sums, _n().alias("n"))
+    mean = mean_of_parts([F.col(f"part_{i}") for i in range(len(parts))], F.col("n"))
+    return grouped.select("violation", mean.alias("avg_stop_duration")).orderBy(
+        F.desc("avg_stop_duration"), F.asc_nulls_first("violation")
     )
-    return grouped.select(
-        "violation", round_half_up_mean(F.col("total"), F.col("n"), 2).alias("avg_stop_duration")
-    ).orderBy(F.desc("avg_stop_duration"), F.asc_nulls_first("violation"))
 
 
 DAY_LABEL = "Day (6AM-5PM)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.operators.forms import form_stops
 from stopledger.schema import STOP_LOG_COLUMNS
-from stopledger.session import new_run_folder
+from stopledger.session import new_run_folder, shared_folder
 from stopledger.sources import ledger_store, loads, sheets, workbooks
 from stopledger.sources.ledger_store import write_snapshot
 from stopledger.sources.tables import read_stops, read_table, table_path
@@ -16,6 +16,15 @@ def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+#: The lasting ledger table that loads append to, and create if it is absent.
+LEDGER_TABLE = "stop_ledger"
+
+
+def _location(spark: SparkSession, ledger_table: str) -> str:
+    """Where a ledger table keeps its files: the same place in every session."""
+    return f"{shared_folder(spark)}/stopledger/ledgers/{ledger_table}"
+
+
 def type_sheet_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Raw workbook lines typed into ledger rows, with their origin."""
     return sheets.type_sheet_rows(read_table(spark, tables, "sheet_rows"))
@@ -33,18 +42,18 @@ def reconcile_sheet_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_sheets_to_ledger(
-    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str | None = None
+    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str = LEDGER_TABLE
 ) -> DataFrame:
     """Type all sheet lines, fill gaps with column modes and append them to a ledger table.
 
-    ``ledger_table`` names a lasting ledger, created if absent; by default it is a new one.
+    ``ledger_table`` names the lasting ledger, which is created if absent.
     """
     run_folder = run_folder or new_run_folder(spark, "load_sheets_to_ledger")
     return loads.load_sheets_to_ledger(
         spark,
         read_table(spark, tables, "sheet_rows"),
-        ledger_table=ledger_table or _table_name("ledger"),
-        ledger_location=f"{run_folder}/ledger",
+        ledger_table=ledger_table,
+        ledger_location=_location(spark, ledger_table),
         staging=f"{run_folder}/appended",
     )
 
@@ -60,7 +69,7 @@ def incremental_sheet_load(spark: SparkSession, tables: str, root: str | None =
 
 
 def ingest_workbooks(
-    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str | None = None
+    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str = LEDGER_TABLE
 ) -> DataFrame:
     """Decode raw .xlsx workbooks and append their lines to a ledger table, gaps filled with column modes.
 
@@ -71,8 +80,7 @@ def ingest_workbooks(
     lines = write_snapshot(workbooks.decode_lines(files, "workbook_id"), f"{run_folder}/lines")
     lines.where("row_number is null").select("workbook_id").write.parquet(f"{run_folder}/unreadable")
     typed = sheets.type_sheet_rows(lines.where("row_number is not null"), origin=["workbook_id", "row_number"])
-    ledger = ledger_table or _table_name("ledger")
-    return loads.append_filled(spark, typed, ledger, f"{run_folder}/ledger", f"{run_folder}/appended")
+    return loads.append_filled(spark, typed, ledger_table, _location(spark, ledger_table), f"{run_folder}/appended")
 
 
 def upload_backlog(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,12 +109,11 @@ def upload_summary_by_post(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def log_form_stops(
-    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str | None = None
+    spark: SparkSession, tables: str, run_folder: str | None = None, ledger_table: str = LEDGER_TABLE
 ) -> DataFrame:
     """Append valid entry forms, resends left out, to a ledger table; return the rows with their form's id."""
     run_folder = run_folder or new_run_folder(spark, "log_form_stops")
-    ledger = ledger_table or _table_name("ledger")
     logged = write_snapshot(form_stops(read_table(spark, tables, "predict_requests")), f"{run_folder}/logged")
-    ledger_store.create_ledger(spark, ledger, f"{run_folder}/ledger")
-    ledger_store.append_to_table(spark, logged, ledger)
+    ledger_store.create_ledger(spark, ledger_table, _location(spark, ledger_table))
+    ledger_store.append_to_table(spark, logged, ledger_table)
     return logged

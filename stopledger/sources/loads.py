@@ -80,15 +80,15 @@ class IncrementalLoad:
     def write_rows(self, lines: DataFrame, files: DataFrame, batch: str) -> DataFrame:
         """Type the pending files' lines and write them as batch ``batch``; return the files written.
 
-        The files are taken from the written rows: a workbook that is listed before its lines
-        arrive has none yet and stays pending.
+        These are the pending files that have lines, listed before their rows are written.  One with
+        only blank lines is among them; one that is listed before its lines arrive stays pending.
         """
         todo = self.pending(files).select("file_id", F.col("file_name").alias("loaded_file_name"))
-        typed = type_sheet_rows(lines.join(todo.select("file_id"), "file_id", "left_semi"))
-        rows = typed.join(todo, "file_id", "inner")
+        arrived = write_snapshot(todo.join(lines.select("file_id"), "file_id", "left_semi"), f"{self.root}/arrived/load_batch={batch}")
+        rows = type_sheet_rows(lines).join(arrived, "file_id")
         location = f"{self.rows_path}/load_batch={batch}"
         rows.select("file_id", "row_number", "loaded_file_name", *LEDGER_COLUMNS).write.mode("errorifexists").parquet(location)
-        return self.spark.read.schema(INCREMENTAL_SCHEMA).parquet(location).select("file_id").distinct()
+        return arrived.select("file_id")
 
     def commit(self, written_files: DataFrame, batch: str) -> None:
         """Log the files of batch ``batch`` as finished."""
@@ -106,11 +106,15 @@ class IncrementalLoad:
         return True
 
     def content(self) -> DataFrame:
-        """The target as readers see it: rows of logged batches only."""
+        """The target as readers see it: of every logged workbook, the rows of one batch.
+
+        Runs that overlap may each load and log a workbook; only the first of its batches counts.
+        """
         if not path_exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], INCREMENTAL_SCHEMA)
         # Batch ids are text, also those that look like numbers.
         schema = T.StructType([*INCREMENTAL_SCHEMA.fields, T.StructField("load_batch", T.StringType())])
         rows = self.spark.read.schema(schema).parquet(self.rows_path)
-        visible = rows.join(self.finished_files(), ["file_id", "load_batch"], "left_semi")
+        shown = self.finished_files().groupBy("file_id").agg(F.min("load_batch").alias("load_batch"))
+        visible = rows.join(shown, ["file_id", "load_batch"], "left_semi")
         return visible.select("file_id", "row_number", "loaded_file_name", *LEDGER_COLUMNS)

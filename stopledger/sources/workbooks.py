@@ -14,9 +14,8 @@ day number and a time cell as a fraction of a day, both of which the typing rule
 import io
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -29,13 +28,19 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+#: Sheets store numbers as doubles, which end here.
+MOST_EXPONENT = 330
+
 WORKBOOK_LINES_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("row_number", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in LEDGER_COLUMNS]
 )
 
 
-def _column_index(reference: str) -> int:
+def _column_index(reference: str | None, previous: int) -> int:
+    """Column of a cell from its reference such as ``C7``, or the next one: the reference is optional."""
+    if reference is None:
+        return previous + 1
     letters = re.match(r"[A-Z]+", reference).group(0)
     index = 0
     for letter in letters:
@@ -44,12 +49,16 @@ def _column_index(reference: str) -> int:
 
 
 def _text(element) -> str:
-    return "".join(t.text or "" for t in element.iter(f"{MAIN}t"))
+    """Text of a cell, its formatted runs joined; phonetic hints beside the runs are no part of it."""
+    runs = element.findall(f"{MAIN}t") + element.findall(f"{MAIN}r/{MAIN}t")
+    return "".join(t.text or "" for t in runs)
 
 
 def _first_sheet_part(archive: zipfile.ZipFile) -> str:
     workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     first = workbook.find(f"{MAIN}sheets/{MAIN}sheet")
+    if first is None:
+        raise ValueError("workbook has no sheet")
     rel_id = first.get(f"{REL}id")
     rels = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(f"{PKG_REL}Relationship"):
@@ -68,9 +77,12 @@ def decode_workbook(content: bytes) -> list[tuple[int, dict[str, str | None]]]:
         shared = [_text(item) for item in strings.iter(f"{MAIN}si")]
     sheet = ElementTree.fromstring(archive.read(_first_sheet_part(archive)))
     rows = []
+    number = 0
     for row in sheet.iter(f"{MAIN}row"):
-        cells = {}
+        cells, column = {}, -1
+        number = int(row.get("r", number + 1))
         for cell in row.iter(f"{MAIN}c"):
+            column = _column_index(cell.get("r"), column)
             kind = cell.get("t", "n")
             value = cell.find(f"{MAIN}v")
             if kind == "inlineStr":
@@ -87,8 +99,8 @@ def decode_workbook(content: bytes) -> list[tuple[int, dict[str, str | None]]]:
                 text = value.text
             if text == "":
                 continue
-            cells[_column_index(cell.get("r"))] = text
-        rows.append((int(row.get("r")), cells))
+            cells[column] = text
+        rows.append((number, cells))
     if not rows:
         return []
     header_row, header_cells = rows[0]
@@ -101,8 +113,16 @@ def decode_workbook(content: bytes) -> list[tuple[int, dict[str, str | None]]]:
 
 
 def plain_number(text: str) -> str:
-    """A stored number in plain digits, so that 4.1E-2 and 0.041, or 16 and 16.0, are one text."""
-    value = Decimal(text)
+    """A stored number in plain digits, so that 4.1E-2 and 0.041, or 16 and 16.0, are one text.
+
+    What is no number, or one no sheet can hold, stays as it is; typing then finds a bad cell.
+    """
+    try:
+        value = Decimal(text)
+    except InvalidOperation:
+        return text
+    if not value.is_finite() or abs(value.adjusted()) > MOST_EXPONENT:
+        return text
     return format(value.to_integral_value() if value == value.to_integral_value() else value.normalize(), "f")
 
 
@@ -118,7 +138,7 @@ def decode_lines(files: DataFrame, key: str) -> DataFrame:
             for name, content in zip(batch[key], batch["content"]):
                 try:
                     lines = decode_workbook(bytes(content))
-                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, EOFError, zlib.error):
+                except Exception:  # whatever is wrong with one workbook, the others are loaded
                     lines = [(None, {})]
                 rows = [(name, number, *[cells.get(c) for c in LEDGER_COLUMNS]) for number, cells in lines]
                 yield pd.DataFrame(rows, columns=schema.fieldNames()).astype({"row_number": "Int32"})

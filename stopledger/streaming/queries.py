@@ -195,12 +195,15 @@ def start_vehicle_alerts(
     return _writer(_entries(stops), checkpoint, once).outputMode("update").foreachBatch(_alert_batch(history, alerts, k)).start()
 
 
+ALERT_SCHEMA = "stop_id bigint, vehicle_number string, alert_moment timestamp, stops_in_window bigint"
+
+
 def read_vehicle_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The alerts that hold now, one row per stop."""
-    rows = read_epochs(spark, alerts)
+    rows = read_epochs(spark, alerts, ALERT_SCHEMA)
     if rows is None:
-        return spark.createDataFrame([], "stop_id bigint, vehicle_number string, alert_moment timestamp, stops_in_window bigint")
-    current = latest_per_key(rows.drop("alert_day", "month"), ["stop_id", "vehicle_number", "alert_moment"])
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    current = latest_per_key(rows.drop("month"), ["stop_id", "vehicle_number", "alert_moment"])
     return current.where("stops_in_window is not null")
 
 

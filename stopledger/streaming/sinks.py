@@ -18,11 +18,16 @@ def write_epoch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(epoch_folder(root, batch_id))
 
 
-def read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every epoch written so far with its ``epoch`` number, or None when nothing was written."""
+def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """Every epoch written so far with its ``epoch`` number, or None when nothing was written.
+
+    A stream that may write batches without any row leaves no file to take the columns from;
+    its reader passes the ``schema``.
+    """
     if not path_exists(spark, root):
         return None
-    return spark.read.parquet(root).withColumn("epoch", F.col("epoch").cast("bigint"))
+    reader = spark.read.schema(f"{schema}, epoch bigint") if schema else spark.read
+    return reader.parquet(root).withColumn("epoch", F.col("epoch").cast("bigint"))
 
 
 def newest_finished_epoch(spark: SparkSession, root: str) -> int:
