@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from stopledger.llm.arrow_text import add_columns
-from stopledger.llm.token_ids import TokenEncoder, encoder
+from stopledger.llm.token_ids import SPACES, TokenEncoder, encoder
 
 #: Characters that a leaf of the tree encodes at once.
 LEAF_CHARS = 4096
 _FIRST_WINDOW = 64
-#: White space as the split pattern sees it.
-_SPACES = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CUT = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
+_CUT = re.compile(f"[^{SPACES}](?=[{SPACES}])")
 
 CODED = T.StructType(
     [T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())]

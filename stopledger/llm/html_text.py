@@ -23,7 +23,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp noframes".split())
 #: Elements that never belong to an article's text.
 LEFT_OUT = frozenset(
-    "head nav footer aside form button select option script style noscript template textarea title iframe object svg canvas video audio dialog menu".split()
+    "head nav footer aside button select option script style noscript template textarea title iframe object svg canvas video audio dialog menu".split()
 )
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -32,6 +32,7 @@ BLOCKS = frozenset(
 )
 #: Open elements that an opening tag ends, searched up to the nearest element in SCOPES.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPES = frozenset("ul ol dl table article section div main body html".split())
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 BOILERPLATE = frozenset(
@@ -44,6 +45,13 @@ BOILERPLATE = frozenset(
 OTHER_TEXTS = frozenset("comment comments reply replies disqus respond related recommended recommendations".split())
 #: Words that only say where a menu or the like stands, as in "site-footer".
 PLACES = frozenset("site page main primary secondary left right top bottom global".split())
+#: Words for what holds a menu, an advert or the like, as in "ad-slot" or "share-buttons".
+HOLDERS = frozenset(
+    "area article articles bar block body box button buttons card container content cta form frame group holder icons inner item items label link "
+    "links list module panel post posts section slot stories text title unit widgets wrap wrapper zone".split()
+)
+#: Elements that are left out if more of their text than this share is links.
+MOSTLY_LINKS = 0.5
 #: Elements that hold paragraphs rather than being one.
 CONTAINERS = frozenset("html body main article section div td blockquote center".split())
 #: Steps up the tree that a paragraph's points reach.
@@ -55,7 +63,7 @@ FEW_LINKS = 0.25
 NEIGHBOUR_SHARE = 0.2
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*')?|[\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*')?|[\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
 )
 _MARK = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?![\w-])\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,10 +72,10 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """One element of the tree; ``parts`` has its texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "out", "marks", "in_article", "in_link", "block", "chars", "links", "commas", "points")
+    __slots__ = ("tag", "parent", "parts", "out", "marks", "doubtful", "in_article", "in_link", "block", "chars", "links", "commas", "points")
 
-    def __init__(self, tag: str, parent: "Element | None", out: bool = False, marks: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.parts, self.marks = tag, parent, [], marks
+    def __init__(self, tag: str, parent: "Element | None", out: bool = False, marks: frozenset[str] = frozenset(), doubtful: bool = False):
+        self.tag, self.parent, self.parts, self.marks, self.doubtful = tag, parent, [], marks, doubtful
         self.out = out or (parent is not None and parent.out)
         self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
@@ -91,40 +99,64 @@ def _is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _marks(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
-    """Boilerplate words that an element is named after.
+def _marks(tag: str, attributes: str, in_article: bool) -> tuple[frozenset[str], bool]:
+    """Boilerplate words that an element is named after, and whether that is doubtful.
 
     A name counts if it begins with such a word or only adds a place to it.  Later parts say what an
-    element is about or holds, as in "category-advertising" or "content-sidebar-wrap".
+    element is about or holds, as in "category-advertising" or "content-sidebar-wrap".  Inside an
+    article a section can be about anything, such as "related-work" or "share-price", so there a name
+    with other words in it is doubtful, and the id of a heading is only a target for links.
     """
+    if tag == "form":
+        return frozenset({"form"}), False
     if not attributes or tag in ("html", "body", "article", "main"):
-        return frozenset()
-    found = set()
+        return frozenset(), False
+    sure, doubtful = set(), set()
     for name, value in _MARK.findall(attributes):
-        if name.lower() in ("class", "id", "role"):
+        name = name.lower()
+        if name in ("class", "role") or (name == "id" and not (in_article and tag in HEADINGS)):
             for token in value.strip("\"'").split():
                 parts = [part.lower() for part in _NAME_PART.findall(token)]
                 if len(parts) == 2 and parts[0] in PLACES:
                     parts = parts[1:]
                 if in_article:  # an article's own heading is part of it
                     parts = [part for part in parts if part != "header"]
-                found.update(parts[:1])
-    return BOILERPLATE & found
+                whole = not in_article or all(part in BOILERPLATE or part in HOLDERS or part in PLACES for part in parts)
+                (sure if whole else doubtful).update(parts[:1])
+    if found := BOILERPLATE & sure:
+        return found, False
+    return BOILERPLATE & doubtful, True
+
+
+class OpenElements:
+    """The path from the root to the element being read, with the depths of each name on it."""
+
+    def __init__(self, root: Element):
+        self.path, self._depths = [root], {root.tag: [0]}
+
+    def add(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self.path))
+        self.path.append(element)
+
+    def close(self, depth: int) -> None:
+        """Close the element at ``depth`` and everything in it; the root stays."""
+        while len(self.path) > max(1, depth):
+            self._depths[self.path.pop().tag].pop()
 
+    def _nearest(self, names: set[str] | frozenset[str]) -> int:
+        return max((depths[-1] for name in names if (depths := self._depths.get(name))), default=-1)
 
-def _open(node: Element | None, tags: set[str] | frozenset[str], until: frozenset[str]) -> Element | None:
-    """The nearest open element with one of ``tags``, not looking past one of ``until``."""
-    while node is not None and node.tag not in tags:
-        if node.tag in until:
-            return None
-        node = node.parent
-    return node
+    def find(self, names: set[str] | frozenset[str], until: frozenset[str]) -> int:
+        """Depth of the nearest element with one of these names, or -1 if one of ``until`` is nearer."""
+        depth = self._nearest(names)
+        return depth if depth >= 0 and self._nearest(until) <= depth else -1
 
 
 def _clear_marks(article: Element, after_another: bool) -> None:
     """What holds an article is no boilerplate, except comments and the like ``after_another`` article."""
     around, passed = article.parent, []
-    while around is not None:
+    # What is around an article or main element further out was cleared when that one began.
+    while around is not None and around.tag != "main" and not around.tag == article.tag == "article":
         if around.marks:
             if after_another and article.tag == "article" and around.marks & OTHER_TEXTS:
                 return
@@ -134,8 +166,24 @@ def _clear_marks(article: Element, after_another: bool) -> None:
         element.marks = frozenset()
 
 
+def _clear_doubts(elements: list[Element]) -> None:
+    """A form with most of the page's text is a wrapper; a doubtful name counts only for lists of links."""
+    if not any(element.marks and (element.doubtful or element.tag == "form") for element in elements):
+        return
+    chars, links = {}, {}
+    for element in reversed(elements):
+        own = sum(len(part.strip()) for part in element.parts if isinstance(part, str))
+        chars[element] = own + sum(chars[part] for part in element.parts if isinstance(part, Element))
+        links[element] = own * element.in_link + sum(links[part] for part in element.parts if isinstance(part, Element))
+    for element in elements:
+        wrapper = element.tag == "form" and 2 * chars[element] > chars[elements[0]]
+        if wrapper or (element.doubtful and links[element] <= MOSTLY_LINKS * chars[element]):
+            element.marks = frozenset()
+
+
 def _without_marked(elements: list[Element]) -> list[Element]:
     """The elements outside marked ones, with the length, links and commas of their own text."""
+    _clear_doubts(elements)
     left = []
     for element in elements:
         element.out = bool(element.marks) or (element.parent is not None and element.parent.out)
@@ -158,10 +206,11 @@ def parse(page: str) -> list[Element]:
     Missing end tags are mended the way browsers do it: a block ends an open paragraph, a list
     item the one before it, and an end tag everything left open inside its element.
     """
-    node = root = Element("html", None)
-    elements = [root]
+    root = Element("html", None)
+    elements, path = [root], OpenElements(root)
     at, articles = 0, 0
     while True:
+        node = path.path[-1]
         tag = _TAG.search(page, at)
         end = tag.start() if tag else len(page)
         if end > at and not node.out:
@@ -170,12 +219,12 @@ def parse(page: str) -> list[Element]:
             return _without_marked(elements)
         at = tag.end()
         name = (tag.group(2) or "").lower()
-        if not name:
+        if not name or name == "html":
             continue
         if tag.group(1):
-            found = _open(node, {name}, frozenset() if name in BLOCKS and name not in ("p", "li") else SCOPES if name in ("p", "li") else BLOCKS)
-            if found is not None and found.parent is not None:
-                node = found.parent
+            until = frozenset() if name in BLOCKS and name not in ("p", "li") else SCOPES if name in ("p", "li") else BLOCKS
+            if (depth := path.find({name}, until)) > 0:
+                path.close(depth)
             continue
         if name in RAW:
             close = re.compile(f"</{name}(?![^\\s/>])[^>]*(?:>|\\Z)", re.I).search(page, at)
@@ -185,23 +234,22 @@ def parse(page: str) -> list[Element]:
             if not node.out:
                 node.parts.append(" ")
             continue
-        if name == "html":
-            continue
         if name == "body":
-            node = root
-        elif name in BLOCKS and (paragraph := _open(node, {"p"}, SCOPES)) is not None:
-            node = paragraph.parent
-        if name in ENDS and (before := _open(node, ENDS[name], SCOPES)) is not None:
-            node = before.parent
+            path.close(1)
+        elif name in BLOCKS and (depth := path.find({"p"}, SCOPES)) > 0:
+            path.close(depth)
+        if name in ENDS and (depth := path.find(ENDS[name], SCOPES)) > 0:
+            path.close(depth)
+        node = path.path[-1]
         out = node.out or _is_left_out(name, tag.group(3), node.in_article)
-        child = Element(name, node, out, frozenset() if out else _marks(name, tag.group(3), node.in_article))
+        child = Element(name, node, out, *((frozenset(), False) if out else _marks(name, tag.group(3), node.in_article)))
         if not child.out:
             node.parts.append(child)
             elements.append(child)
             if name in ("article", "main"):
                 _clear_marks(child, articles > 0)
                 articles += name == "article"
-        node = child
+        path.add(child)
 
 
 def _score(elements: list[Element]) -> None:

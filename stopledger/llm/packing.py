@@ -21,7 +21,7 @@ GROUP_BYTES = 8 << 20
 
 IDS = T.StructType([T.StructField("ids", T.BinaryType())])
 PACKED = (
-    "pack_group long, row long, n_tokens int, ids binary, segment_ends array<int>, "
+    "pack_group long, row long, n_tokens int, ids binary, positions binary, segment_ends array<int>, "
     "doc_ids array<long>, doc_offsets array<long>"
 )
 
@@ -86,30 +86,35 @@ def pack_group(table: pa.Table, row_tokens: int, id_type: str) -> pa.Table:
     contents: list[list[tuple[int, int, int]]] = [[] for _ in range(int(rows.max()) + 1 if len(rows) else 0)]
     for piece, row in zip(pieces, rows.tolist()):
         contents[row].append(piece)
-    packed = [[group] * len(contents), range(len(contents)), [], [], [], [], []]
+    packed = [[group] * len(contents), range(len(contents)), [], [], [], [], [], []]
     for content in contents:
         ends = np.cumsum([length for _, _, length in content])
+        matrix = np.zeros((2, row_tokens), id_type)
+        matrix[0, : ends[-1]] = np.concatenate([ids[d][at : at + length] for d, at, length in content])
+        matrix[1, : ends[-1]] = np.concatenate([np.arange(length) for _, _, length in content])
         packed[2].append(int(ends[-1]))
-        packed[3].append(b"".join(ids[d][at : at + length].tobytes() for d, at, length in content))
-        packed[4].append([0, *ends.tolist()])
-        packed[5].append([names[d] for d, _, _ in content])
-        packed[6].append([at for _, at, _ in content])
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        packed[3].append(matrix[0].tobytes())
+        packed[4].append(matrix[1].tobytes())
+        packed[5].append([0, *ends.tolist()])
+        packed[6].append([names[d] for d, _, _ in content])
+        packed[7].append([at for _, at, _ in content])
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
     return pa.table([pa.array(values, kind) for values, kind in zip(packed, types)], [f.split()[0] for f in PACKED.split(", ")])
 
 
 def pack_tokens(docs: DataFrame, ranks: Broadcast, key: str = "doc_id", text: str = "text", row_tokens: int = ROW_TOKENS) -> DataFrame:
-    """Rows of at most ``row_tokens`` token ids.
+    """Rows of ``row_tokens`` token ids, of which the first ``n_tokens`` are used and the others 0.
 
-    Per row: the ``ids`` (little-endian, 16 bits each if the vocabulary allows, else 32), the
+    Per row: the ``ids`` and their ``positions``, which start again with every segment (both
+    little-endian, 16 bits each if the vocabulary and ``row_tokens`` allow, else 32), the
     cumulative ``segment_ends`` starting with 0, and for every segment its document and the
-    offset of its first token there.  ``matrices`` turns rows into padded arrays.  Documents are
+    offset of its first token there.  ``matrices`` turns rows into arrays.  Documents are
     packed in groups of about ``GROUP_BYTES`` of text, chosen by a hash of their id, so the result
     does not depend on how the table is partitioned.  Null and empty texts have no tokens and
     appear in no row; a null id stays null.
     """
     groups = max(1, -(-total_bytes(docs, text) // GROUP_BYTES))
-    id_type = "<u2" if len(encoder(ranks.value).lengths) <= 1 << 16 else "<u4"
+    id_type = "<u2" if max(row_tokens, len(encoder(ranks.value).lengths)) <= 1 << 16 else "<u4"
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         bpe = encoder(ranks.value)
@@ -122,12 +127,7 @@ def pack_tokens(docs: DataFrame, ranks: Broadcast, key: str = "doc_id", text: st
     return encoded.groupBy("pack_group").applyInArrow(lambda table: pack_group(table, row_tokens, id_type), PACKED)
 
 
-def matrices(packed: pa.Table, row_tokens: int = ROW_TOKENS, id_type: str = "<u2", padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Packed rows as one matrix of ids and one of positions, which restart with every segment."""
-    ids = np.full((packed.num_rows, row_tokens), padding, np.int64)
-    positions = np.zeros((packed.num_rows, row_tokens), np.int64)
-    for i, (row, ends) in enumerate(zip(packed["ids"].to_pylist(), packed["segment_ends"].to_pylist())):
-        own = np.frombuffer(row, id_type)
-        ids[i, : len(own)] = own
-        positions[i, : len(own)] = np.arange(len(own)) - np.repeat(ends[:-1], np.diff(ends))
+def matrices(packed: pa.Table, id_type: str = "<u2") -> tuple[np.ndarray, np.ndarray]:
+    """Packed rows as one matrix of ids and one of positions."""
+    ids, positions = (np.frombuffer(b"".join(packed[name].to_pylist()), id_type).reshape(packed.num_rows, -1) for name in ("ids", "positions"))
     return ids, positions

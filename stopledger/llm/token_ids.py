@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -13,6 +14,13 @@ from pyspark.sql import SparkSession
 #: How the vocabulary's authors split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the split pattern sees it.
+SPACES = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The pattern's matcher keeps a place for every character of a run of white space and runs out of
+#: them at about a million, so runs from this length on are cut out first.
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile(f"(?<![{SPACES}])[{SPACES}]{{{LONG_RUN},}}")
+
 
 class TokenEncoder:
     """Encodes and decodes texts; ``lengths`` has the number of bytes of every token id."""
@@ -26,7 +34,15 @@ class TokenEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers; strings of special tokens are ordinary text."""
-        return np.frombuffer(array("I", self._encoding.encode_ordinary(text)), np.uint32)
+        ids, at = array("I"), 0
+        for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+            # The pattern takes a run as one piece, without its last character if text follows.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self._encoding.encode_ordinary(text[at : run.start()]))
+            ids.extend(self._encoding._encode_single_piece(text[run.start() : end]))
+            at = end
+        ids.extend(self._encoding.encode_ordinary(text[at:]))
+        return np.frombuffer(ids, np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self._encoding.decode_bytes(ids.tolist())

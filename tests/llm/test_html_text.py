@@ -1,5 +1,7 @@
 """Main text of pages made up for the tests."""
 
+import time
+
 import pytest
 
 from stopledger.llm.html_text import extract_main_text, main_text
@@ -39,6 +41,37 @@ def test_short_sections_beside_a_long_one_stay(around):
     assert found[:10] == [LINE] * 8 + ["Loose text.", "Short end."]
 
 
+SECTIONS = ["class=related-work", "id=notice-periods", "class='side-by-side'", "class=share-price"]
+
+
+@pytest.mark.parametrize("name", SECTIONS)
+def test_sections_named_after_their_subject_stay(name):
+    page = f"<body><article><h2 id=advertising-revenue>Adverts</h2><section {name}><p>{LINE}</p></section><div class=ad>BUY</div></article>"
+    assert main_text(page) == f"Adverts\n{LINE}"
+    links = f"<body><article><p>{LINE}</p><section {name}><a href=x>Another story</a></section><ul class=share-buttons><li>Tell</ul></article>"
+    assert main_text(links) == LINE
+
+
+@pytest.mark.parametrize("inside", ["<article>%s</article>", "<div>%s</div>"])
+def test_a_form_around_the_page_is_only_a_wrapper(inside):
+    form = "<form><label>Your address</label><input><button>Send</button></form>"
+    page = f"<body><form action=x><input type=hidden>{inside % (f'<p>{LINE}</p>' * 3 + form)}<button>Go</button></form>"
+    assert main_text(page) == "\n".join([LINE] * 3)
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- a > b -->", "<!-- x --!>"])
+def test_comments_end_where_browsers_end_them(comment):
+    assert main_text(f"<article><p>One{comment} two</p></article>") == "One two"
+
+
+@pytest.mark.parametrize("unit", ["<div></span>", "<article></x>", "<b><i></u>", "<p><b></i>", "<li><b></ul>", "<form class=related-x>", "</div>"])
+def test_time_grows_with_the_page_only(unit):
+    page = "<p>start</p><u>" + unit * (400_000 // len(unit)) + "end"
+    started = time.process_time()
+    assert main_text(page).startswith("start")
+    assert time.process_time() - started < 20
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain  &lt;text", "<p>a<p>b", "<" * 500, "<div>" * 3000 + "deep", "<!-- never closed", "<script>only"]
     texts = ["", "", "plain <text", "a\nb", "<" * 500, "deep", "", ""]

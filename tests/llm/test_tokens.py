@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import regex
 import tiktoken
 
 from stopledger.llm import bpe_tree, packing, token_attribution
@@ -66,7 +67,7 @@ def test_packed_rows_hold_every_token_once(spark, ranks, odd, none):
     found = {}
     for row in packed.collect():
         ids = np.frombuffer(row["ids"], "<u2")
-        assert len(ids) == row["n_tokens"] == row["segment_ends"][-1] <= 64
+        assert len(ids) == 64 and row["n_tokens"] == row["segment_ends"][-1] and not ids[row["n_tokens"] :].any()
         for i, (number, at) in enumerate(zip(row["doc_ids"], row["doc_offsets"])):
             found.setdefault(number, []).append((at, ids[row["segment_ends"][i] : row["segment_ends"][i + 1]].tolist()))
     for number, text in enumerate(ODD):
@@ -75,8 +76,11 @@ def test_packed_rows_hold_every_token_once(spark, ranks, odd, none):
         if number == 5:  # the repeated row is packed as well
             pieces = pieces[::2]
         assert [t for _, piece in pieces for t in piece] == own
-    ids, positions = packing.matrices(packed.toArrow(), 64)
-    assert ids.shape == positions.shape and positions.max() < 64
+    table = packed.toArrow()
+    ids, positions = packing.matrices(table)
+    assert ids.shape == positions.shape == (table.num_rows, 64)
+    for row, ends in zip(positions, table["segment_ends"].to_pylist()):
+        assert row[: ends[-1]].tolist() == [i for a, b in zip(ends, ends[1:]) for i in range(b - a)]
     assert packing.pack_tokens(none, ranks).count() == 0
 
 
@@ -94,3 +98,22 @@ def test_best_fit_takes_the_tightest_row():
     rows = packing.best_fit_decreasing(lengths, 50)
     filled = np.bincount(rows, weights=lengths)
     assert filled.max() <= 50 and sorted(50 - filled) == sorted(rooms)
+
+
+#: Longer than the pattern's matcher can take, alone and between words.
+SPACED = [" " * 3_000_000, "\n" * 3_000_000, "a" + " " * 3_000_000 + "b", "a\n" + "\n " * 1_500_000 + "!", "a" + " " * 3_000_000 + "\nb c"]
+
+
+def test_long_white_space(spark, ranks):
+    bpe = encoder(ranks.value)
+    docs = table(spark, SPACED)
+    coded = {r["doc"]["doc_id"]: r for r in bpe_tree.encode_and_decode(docs, ranks, ["doc_id"]).collect()}
+    counts = {r["doc"]["doc_id"]: r for r in token_attribution.count_section_tokens(docs.where("doc_id != 1 and doc_id != 3"), ranks, ["doc_id"]).collect()}
+    packed = packing.pack_tokens(docs, ranks).groupBy().sum("n_tokens").first()[0]
+    total = 0
+    for i, text in enumerate(SPACED):
+        expected = [t for piece in regex.findall(SPLIT_PATTERN, text) for t in bpe._encoding._encode_single_piece(piece)]
+        assert np.frombuffer(coded[i]["ids"], "<u4").tolist() == expected and bytes(coded[i]["decoded"]) == text.encode()
+        assert i not in counts or counts[i]["n_tokens"] == len(expected)
+        total += len(expected)
+    assert packed == total
