@@ -4,14 +4,14 @@
 task sends a single partial row to the final aggregation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stopledger.functions import count_true, fold_text, percent, strip_spaces
 
 
-def core_metrics(stops: DataFrame) -> DataFrame:
-    """Total stops, arrests and warnings by outcome text, and drug-related stops, as one row.
+def core_metrics(stops: DataFrame | GroupedData) -> DataFrame:
+    """Total stops, arrests and warnings by outcome text, and drug-related stops, as one row (or one per group).
 
     Arrests and warnings follow the outcome text (case-insensitive substring), not the arrest
     flag, so one row can count as both.  A null outcome or flag counts in ``total_stops`` only.

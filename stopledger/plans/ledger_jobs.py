@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopledger.operators import cleaning, duplicates, durations, searches, sketches, spellings, vehicles
+from stopledger.operators import cleaning, duplicates, durations, notes, plates, searches, sketches, spellings, totals, vehicles
 from stopledger.operators.cleaning import lowercase_columns
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import write_snapshot
@@ -149,3 +149,30 @@ def unify_ledger_spellings(spark: SparkSession, tables: str, run_folder: str | N
     stops = read_stops(spark, tables)
     changes = write_snapshot(spellings.spelling_changes(stops), f"{run}/changes")
     return write_snapshot(spellings.unify_spellings(stops, changes), f"{run}/ledger")
+
+
+#: What officers look up most often.
+SEARCHES = ("license suspended tow", "plate mismatch", "broken tail light")
+
+
+def search_officer_notes(spark: SparkSession, tables: str, searches: tuple[str, ...] = SEARCHES, run_folder: str | None = None) -> DataFrame:
+    """Index the officers' notes and return the ten best matches for each search text."""
+    index = run_folder or new_run_folder(spark, "search_officer_notes")
+    notes.index_notes(read_stops(spark, tables), index)
+    return notes.search_notes(spark, index, list(searches))
+
+
+def mistyped_plates(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Write the pairs of plates in the ledger that are one typing error apart, and return them."""
+    target = target or new_run_folder(spark, "mistyped_plates")
+    return write_snapshot(plates.mistyped_plates(plates.stop_plates(read_stops(spark, tables))), target)
+
+
+def figures_as_known(spark: SparkSession, tables: str) -> DataFrame:
+    """The headline numbers as they stood at each month's end."""
+    return totals.figures_as_known(read_stops(spark, tables))
+
+
+def stop_totals_by_level(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops, searches and arrests by county, year and violation, with every subtotal."""
+    return totals.stop_totals_by_level(read_stops(spark, tables))
