@@ -1,8 +1,9 @@
 """Jobs over the ledger: profiling, cleaning, duplicates, vehicles, sketches and ad-hoc SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopledger.operators import cleaning, duplicates, durations, notes, plates, searches, sketches, spellings, totals, vehicles
+from stopledger.operators import cleaning, duplicates, durations, linkage, notes, plates, reasons, searches, sketches, spellings, totals, trends, vehicles
 from stopledger.operators.cleaning import lowercase_columns
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import write_snapshot
@@ -176,3 +177,29 @@ def figures_as_known(spark: SparkSession, tables: str) -> DataFrame:
 def stop_totals_by_level(spark: SparkSession, tables: str) -> DataFrame:
     """Stops, searches and arrests by county, year and violation, with every subtotal."""
     return totals.stop_totals_by_level(read_stops(spark, tables))
+
+
+def stops_entered_twice(spark: SparkSession, tables: str, run_folder: str | None = None) -> DataFrame:
+    """Write the pairs of ledger entries that are judged to be one stop, and return them."""
+    run = run_folder or new_run_folder(spark, "stops_entered_twice")
+    entries = write_snapshot(duplicates.dedup_stops(read_stops(spark, tables)), f"{run}/entries")
+    return write_snapshot(linkage.stops_entered_twice(entries), f"{run}/pairs")
+
+
+def search_reasons_together(spark: SparkSession, tables: str, run_folder: str | None = None) -> DataFrame:
+    """Reasons for a search that are given together, and how much more often than by chance."""
+    return reasons.search_reasons_together(read_stops(spark, tables), run_folder or new_run_folder(spark, "search_reasons_together"))
+
+
+def search_rate_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each county's history cut into periods of steady search rate."""
+    stops = trends.dated_stops(read_stops(spark, tables))
+    return trends.search_rate_periods(stops.select("country_name", "stop_date", F.col("search_conducted").alias("searched"), F.lit("logged").alias("series")))
+
+
+def stops_forecast(spark: SparkSession, tables: str, run_folder: str | None = None) -> DataFrame:
+    """Expected stops per county and week; ``<run_folder>/errors`` compares the held-out weeks with last year's figures."""
+    run = run_folder or new_run_folder(spark, "stops_forecast")
+    forecast = write_snapshot(trends.stops_forecast(read_stops(spark, tables)), f"{run}/forecast")
+    trends.forecast_errors(forecast).write.parquet(f"{run}/errors")
+    return forecast
