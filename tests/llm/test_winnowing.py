@@ -34,9 +34,11 @@ def expected(texts, items):
     return found
 
 
-@pytest.mark.parametrize("filter_bits", [27, 10])
-def test_equals_direct_search_with_a_large_and_a_full_filter(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(("filter_bits", "surroundings"), [(27, 64), (10, 64), (27, 1), (27, 0)])
+def test_equals_direct_search_however_hits_are_extended(spark, monkeypatch, filter_bits, surroundings):
+    """With a large and a full filter, and with some or all fingerprints too frequent to be extended."""
     monkeypatch.setattr(winnowing, "MOST_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(winnowing, "MOST_SURROUNDINGS", surroundings)
     random.seed(filter_bits)
     vocabulary = ["a", "b", "É-c", "D", "7."]
     texts = [None, "", *[" ".join(random.choices(vocabulary, k=random.randint(0, 60))) for _ in range(30)]]
@@ -46,6 +48,21 @@ def test_equals_direct_search_with_a_large_and_a_full_filter(spark, monkeypatch,
     assert sorted((r["doc"]["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in rows) == expected(texts, items[:-1])
 
 
+def test_hits_end_where_words_differ_and_never_leave_a_text(spark):
+    item = [f"w{i}" for i in range(30)]
+    texts = [
+        " ".join(["x", *item[3:13], "y"]),
+        " ".join(["x", *item[3:12], "y", *item[13:22]]),
+        " ".join(item[20:]),
+        " ".join(item[21:]),
+        " ".join([*item, *item[:10]]),
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:15]))], "item_id long, text string")
+    rows = winnowing.find_benchmark_passages(table(spark, texts), benchmark, ["doc_id"]).collect()
+    found = {r["doc"]["doc_id"]: ([tuple(s) for s in r["spans"]], r["items"]) for r in rows}
+    assert found == {0: ([(1, 11)], ["1", "2"]), 1: ([], []), 2: ([(0, 10)], ["1"]), 3: ([], []), 4: ([(0, 40)], ["1", "2"])}
+
+
 def test_rows_with_one_id_or_none_all_stay_and_items_without_an_id_count(spark):
     docs = spark.createDataFrame([(1, "one two three"), (1, "four"), (1, "four"), (None, "two three"), (None, "five")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(None, "Two three"), (4, "four")], "item_id long, text string")
