@@ -1,11 +1,17 @@
 """What the trained text classifiers share: a bounded sample of labelled rows, and calibration."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stopledger.session import new_run_folder
+
 #: Labelled documents that a classifier is fitted on, chosen by a hash of their id.
 SAMPLE_ROWS = 4096
+#: Bytes of features that the sample may have, so that very long texts can't fill the driver's memory.
+SAMPLE_BYTES = 160_000_000
+#: A document with more than this share of them is not used for fitting.
+LARGEST_SHARE = 1 / 64
 #: Share of the sample that only calibrates the score.
 CALIBRATION_SHARE = 0.25
 
@@ -26,6 +32,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     return docs.join(F.broadcast(chosen), F.col(f"`{key}`") == F.col("labelled_key"))
 
 
+def collect_within_memory(bags: DataFrame, features: list[str], most: int | None = None) -> list[Row]:
+    """Rows of a labelled sample whose binary ``features`` columns hold at most ``most`` bytes together.
+
+    Documents come in the order in which the sample was drawn, all rows of an id or none.  The sample
+    is written first, so only its sizes are read to choose them.
+    """
+    most = SAMPLE_BYTES if most is None else most
+    path = new_run_folder(bags.sparkSession, "sample")
+    bags.select("doc.*", *features).write.parquet(path)
+    stored = bags.sparkSession.read.parquet(path)
+    size = sum((F.octet_length(name).cast("long") for name in features), F.lit(0))
+    sizes = stored.groupBy("labelled_key").agg(F.sum(size).alias("size")).where(F.col("size") <= most * LARGEST_SHARE)
+    # One row per label of the sample, so a single ordering is small.
+    drawn = Window.orderBy(F.xxhash64("labelled_key"), "labelled_key")
+    chosen = sizes.withColumn("total", F.sum("size").over(drawn)).where(F.col("total") <= most).select("labelled_key")
+    return sorted(stored.join(F.broadcast(chosen), "labelled_key").collect(), key=lambda row: (row["labelled_key"], bytes(row[features[0]])))
+
+
 def split_for_calibration(label: np.ndarray) -> np.ndarray:
     """Marks rows for fitting (the others calibrate), the same share of either label."""
     fit = np.ones(len(label), bool)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from stopledger.llm.arrow_text import add_columns, slices, text_bytes
-from stopledger.llm.fitting import calibrate, labelled_sample, log_odds, sigmoid, split_for_calibration
+from stopledger.llm.fitting import calibrate, collect_within_memory, labelled_sample, log_odds, sigmoid, split_for_calibration
 from stopledger.llm.rule_ledger import MEASURES, measure
 from stopledger.llm.word_hashes import LOWER, NOT_SPACE, SpanHasher, split_words
 
@@ -140,9 +140,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str =
         return [pa.array(features, pa.binary()), pa.array(values, pa.binary())]
 
     sample = add_columns(labelled_sample(docs, labels, label, usable), bags, _BAG, ["labelled_key", "label_value"], others=[characters])
-    rows = sorted(sample.collect(), key=lambda row: (row["doc"]["labelled_key"], bytes(row["features"])))
+    rows = collect_within_memory(sample, ["features", "values"])
     found = [(np.frombuffer(row["features"], np.int32), np.frombuffer(row["values"], np.float32)) for row in rows]
-    return train(found, np.array([row["doc"]["label_value"] for row in rows], np.float64))
+    return train(found, np.array([row["label_value"] for row in rows], np.float64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text", characters: str = "n_chars") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from stopledger.llm.arrow_text import add_columns, binary_lists, in_slices, slices, text_bytes
-from stopledger.llm.fitting import calibrate, labelled_sample, log_odds, sigmoid, split_for_calibration
+from stopledger.llm.fitting import calibrate, collect_within_memory, labelled_sample, log_odds, sigmoid, split_for_calibration
 from stopledger.llm.word_hashes import ALPHANUMERIC, LOWER, row_sums
 
 #: Bytes of an n-gram, word borders included.
@@ -155,11 +155,11 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic") -> ToxicityModel:
     """Train on a bounded sample of labelled documents; ``usable`` picks the labels that may be seen."""
     sample = add_columns(labelled_sample(docs, labels, label, usable), _bags, _BAG, ["labelled_key", "label_value"])
-    rows = sorted(sample.collect(), key=lambda row: (row["doc"]["labelled_key"], bytes(row["buckets"])))
+    rows = collect_within_memory(sample, ["buckets", "counts"])
     sizes = np.array([len(row["buckets"]) // 4 for row in rows], np.int64)
     bucket = np.frombuffer(b"".join(row["buckets"] for row in rows), np.int32)
     count = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint32).astype(np.float32)
-    label = np.array([row["doc"]["label_value"] for row in rows], np.float64)
+    label = np.array([row["label_value"] for row in rows], np.float64)
     del rows  # training needs the memory
     return train(sizes, bucket, count, label)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopledger.llm import quality_model, toxicity_model
+from stopledger.llm import fitting, quality_model, toxicity_model
 from tests.llm.conftest import table
 
 
@@ -65,3 +65,15 @@ def test_without_labels_every_text_gets_a_score(spark, odd):
     nothing = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for fit, score in ((toxicity_model.fit_toxicity, toxicity_model.score_toxicity), (quality_model.fit_quality, quality_model.score_quality)):
         assert {round(r["score"], 6) for r in score(odd, fit(odd, nothing, F.lit(True)), ["doc_id"]).collect()} == {0.5}
+
+
+def test_sample_is_bounded_in_size(spark):
+    """The bags are made up: one is too large for its share, and the rest do not all fit."""
+    rows = [(i, 1, b"f" * (50 if i == 7 else 5), b"v" * 5) for i in range(100)] + [(3, 1, b"f" * 5, b"v" * 5)]
+    bags = spark.createDataFrame(rows, "labelled_key long, label_value int, features binary, values binary")
+    bags = bags.select(F.struct("labelled_key", "label_value").alias("doc"), "features", "values")
+    chosen = fitting.collect_within_memory(bags, ["features", "values"], 64 * 20)
+    kept = [r["labelled_key"] for r in chosen]
+    assert len(kept) == 100 and 7 not in kept and kept.count(3) == 2
+    chosen = fitting.collect_within_memory(bags.where("doc.labelled_key != 3"), ["features", "values"], 64 * 10)
+    assert len(chosen) == 64
