@@ -9,7 +9,7 @@ from stopledger.session import new_run_folder
 #: Labelled documents that a classifier is fitted on, chosen by a hash of their id.
 SAMPLE_ROWS = 4096
 #: Bytes of features that the sample may have, so that very long texts can't fill the driver's memory.
-SAMPLE_BYTES = 160_000_000
+SAMPLE_BYTES = 100_000_000
 #: A document with more than this share of them is not used for fitting.
 LARGEST_SHARE = 1 / 64
 #: Share of the sample that only calibrates the score.
