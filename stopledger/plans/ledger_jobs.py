@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.operators import cleaning, duplicates, durations, linkage, notes, plates, reasons, searches, sketches, spellings, totals, trends, vehicles
+from stopledger.operators import cleaning, companions, duplicates, durations, linkage, notes, plates, publishing, reasons, searches, sketches, spellings, totals, trends, vehicles
 from stopledger.operators.cleaning import lowercase_columns
 from stopledger.session import new_run_folder
 from stopledger.sources.ledger_store import write_snapshot
@@ -203,3 +203,23 @@ def stops_forecast(spark: SparkSession, tables: str, run_folder: str | None = No
     forecast = write_snapshot(trends.stops_forecast(read_stops(spark, tables)), f"{run}/forecast")
     trends.forecast_errors(forecast).write.parquet(f"{run}/errors")
     return forecast
+
+
+def vehicles_travelling_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of vehicles seen in one county within half an hour of each other on two days or more."""
+    return companions.vehicles_travelling_together(read_stops(spark, tables))
+
+
+def publish_stop_data(
+    spark: SparkSession, tables: str, k: int = 5, target: str | None = None, run_folder: str | None = None
+) -> DataFrame:
+    """Write a public copy of the ledger, in which at least ``k`` stops share every driver's details, to ``target``.
+
+    ``<run_folder>/report`` tells how many stops lost driver details and how many were left out.  That
+    folder also holds the stops before anything was hidden, so it is not for the public.
+    """
+    run = run_folder or new_run_folder(spark, "publish_stop_data")
+    coarse = write_snapshot(publishing.coarse_stops(read_stops(spark, tables)), f"{run}/stops")
+    small = write_snapshot(publishing.small_groups(coarse, k), f"{run}/small_groups")
+    publishing.publishing_report(small).write.parquet(f"{run}/report")
+    return write_snapshot(publishing.public_stops(coarse, small), target or new_run_folder(spark, "public_stops"))
