@@ -185,11 +185,15 @@ def upload_summary_by_post(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def waiting_workbooks(files: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Workbooks without a finished load attempt; attempts that stopped midway do not count."""
+    return files.join(attempts.where(F.col("finished_at").isNotNull()).select("file_id"), "file_id", "left_anti")
+
+
 def upload_backlog(files: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per check post: workbooks without a finished load attempt, and the lines they declare."""
-    finished = attempts.where(F.col("finished_at").isNotNull()).select("file_id")
     return (
-        files.join(finished, "file_id", "left_anti")
+        waiting_workbooks(files, attempts)
         .groupBy("post_code")
         .agg(
             F.count(F.lit(1)).alias("waiting_workbooks"),

@@ -77,7 +77,7 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    for name in ("stop_log", "sheet_rows", "sheet_files", "predict_requests", "duration_labels"):
+    for name in ("stop_log", "sheet_rows", "sheet_files", "predict_requests", "duration_labels", "load_log"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
