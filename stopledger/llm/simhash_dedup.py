@@ -7,19 +7,20 @@ tile with exclusive-or and bit counts; tiles whose bit counts lie further apart
 skipped.  No pair is missed and none is guessed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stopledger.llm.arrow_text import add_columns
 from stopledger.llm.components import smallest_reachable
 from stopledger.session import new_run_folder
+from stopledger.sources.ledger_store import write_snapshot
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -27,6 +28,8 @@ PARTS = 4
 HASH_SEED = 42
 #: Fingerprints compared with each other at once.
 TILE = 256
+#: Fingerprints that may meet in one task before they are told apart further.
+MOST_TOGETHER = 16_384
 #: Shingles summed at once: one byte per bit must hold their count.
 _RUN = 255
 
@@ -115,22 +118,57 @@ def _links(rows: pa.Table, radius: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(node[apart]), pa.array(root[apart])], ["a", "b"])
 
 
-def link_near(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def _appended(key: Column, values: Iterable[Column], width: int) -> Column:
+    """``key`` with each value's ``width`` bits appended."""
+    for value in values:
+        key = F.shiftleft(key, width).bitwiseOR(value)
+    return key
+
+
+def _cut(value: str, width: int, count: int) -> list[Column]:
+    """The lowest ``count`` pieces of ``width`` bits."""
+    return [F.shiftrightunsigned(value, i * width).bitwiseAND(F.lit((1 << width) - 1)) for i in range(count)]
+
+
+def _meeting_keys(prints: DataFrame, radius: int, most_together: int) -> DataFrame:
+    """``prints`` once for every ``key`` under which it is compared; all pairs within ``radius`` bits share one.
+
+    Such a pair agrees in all but ``radius`` of the ``PARTS`` parts.  Where more than ``most_together``
+    fingerprints agree so, the bits left over are cut into twice as many pieces as may differ, half
+    of which agree again.  With two bits, 48 of the 64 are then equal, so no key has more than
+    65,536 fingerprints, however many slightly different copies a text has.
+    """
+    parts = _cut("fingerprint", 64 // PARTS, PARTS)
+    zero = F.lit(0).cast("long")
+    keys = []
+    for number, chosen in enumerate(combinations(range(PARTS), PARTS - radius)):
+        key = _appended(F.lit(number).cast("long"), [parts[i] for i in chosen], 64 // PARTS)
+        rest = _appended(zero, [parts[i] for i in range(PARTS) if i not in chosen], 64 // PARTS)
+        keys.append(F.struct(key.alias("key"), rest.alias("rest")))
+    keyed = prints.select(F.inline(F.array(*keys)), "fingerprint", "node")
+    crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") > most_together)
+    crowded = write_snapshot(crowded, new_run_folder(prints.sparkSession, "crowded_fingerprints"))
+    if crowded.isEmpty():
+        return keyed
+
+    # Keys that happen to be equal only bring more fingerprints together: every pair is still compared.
+    pieces = _cut("rest", 32 // PARTS, 2 * radius)
+    finer = [
+        _appended(F.shiftleft("key", 5).bitwiseOR(F.lit(number)), chosen, 32 // PARTS) for number, chosen in enumerate(combinations(pieces, radius))
+    ]
+    split = F.when(F.col("together").isNotNull(), F.array(*finer)).otherwise(F.array("key"))
+    return keyed.join(crowded, "key", "left").select(F.explode(split).alias("key"), "fingerprint", "node")
+
+
+def link_near(prints: DataFrame, radius: int = RADIUS, most_together: int = MOST_TOGETHER) -> DataFrame:
     """Links ``(a, b)`` that connect the nodes of all fingerprints within ``radius`` bits of each other.
 
     ``prints`` has distinct ``fingerprint`` values with a ``node`` each.  Within a task links are
     reduced to one per fingerprint, so large groups of copies never become pairs.
     """
-    width = 64 // PARTS
-    part = [F.shiftrightunsigned("fingerprint", i * width).bitwiseAND(F.lit((1 << width) - 1)) for i in range(PARTS)]
-    keys = []
-    for number, chosen in enumerate(combinations(part, PARTS - radius)):
-        key = F.lit(number).cast("long")
-        for value in chosen:
-            key = F.shiftleft(key, width).bitwiseOR(value)
-        keys.append(key)
     meeting = (
-        prints.select(F.explode(F.array(*keys)).alias("key"), F.bit_count("fingerprint").alias("ones"), "fingerprint", "node")
+        _meeting_keys(prints, radius, most_together)
+        .select("key", F.bit_count("fingerprint").alias("ones"), "fingerprint", "node")
         .repartition("key")
         .sortWithinPartitions("key", "ones")
         .select("key", "fingerprint", "node")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -70,6 +71,20 @@ def test_tiles_find_every_close_pair():
     assert dict(enumerate(root.tolist())) == groups_of(links, range(len(prints)))
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_crowded_fingerprints_lose_no_link(spark, radius):
+    random.seed(radius)
+    centres = [random.getrandbits(64) for _ in range(4)]
+    flips = [sum(1 << bit for bit in random.sample(range(64), random.randint(0, 4))) for _ in range(400)]
+    prints = sorted({random.choice(centres) ^ flip for flip in flips})
+    nodes = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "node long, fingerprint long")
+    links = [(i, j) for i, x in enumerate(prints) for j, y in enumerate(prints[:i]) if (x ^ y).bit_count() <= radius]
+    expected = groups_of(links, range(len(prints)))
+    for most_together in (3, 10_000):
+        found = [tuple(r) for r in simhash_dedup.link_near(nodes, radius, most_together).collect()]
+        assert groups_of(found, range(len(prints))) == expected
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(201, 200), (201, 200), (7, 7)]
     found = {r["a"]: r["b"] for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
