@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from stopledger.functions import fold_text, strip_spaces
 from stopledger.operators.cleaning import FOLDABLE_COLUMNS
-from stopledger.operators.joins import broadcast_if_small
+
+#: Changed spellings of one column that are sent to every task at most.
+MOST_BROADCAST = 100_000
 
 
 def _spelling(name: str) -> Column:
@@ -34,15 +36,18 @@ def unify_spellings(stops: DataFrame, changes: DataFrame, columns: list[str] | N
     """The same rows with every spelling replaced by its entry in ``changes``, if it has one.
 
     White space around values goes, and values of only white space become null.  ``changes`` is read
-    once for each column, so pass a written table.  Frequent values are rarely in it, as
-    they are what others change to; adaptive execution splits the tasks that hold them.
+    once to count each column's entries and once for each column that has any, so pass a written table.
+    Up to ``MOST_BROADCAST`` entries travel to the stops; only a column with more, such as plates, is
+    shuffled.  Frequent values are rarely in it, as they are what others change to; adaptive execution
+    splits the tasks that hold them.
     """
-    unified = stops
-    for name in columns or FOLDABLE_COLUMNS:
+    columns = columns or FOLDABLE_COLUMNS
+    entries = {r["column_name"]: r["count"] for r in changes.groupBy("column_name").count().collect()}
+    unified = stops.withColumns({name: _spelling(name) for name in columns})
+    for name in [c for c in columns if c in entries]:
         own = changes.where(F.col("column_name") == name).select(F.col("spelling").alias("_spelling"), F.col("unified").alias("_unified"))
         unified = (
-            unified.withColumn(name, _spelling(name))
-            .join(broadcast_if_small(own, max_rows=100_000), F.col(name) == F.col("_spelling"), "left")
+            unified.join(F.broadcast(own) if entries[name] <= MOST_BROADCAST else own, F.col(name) == F.col("_spelling"), "left")
             .withColumn(name, F.coalesce("_unified", name))
             .drop("_spelling", "_unified")
         )

@@ -5,6 +5,9 @@ Each ``start_*`` function takes a streaming DataFrame and folders for its checkp
 output, starts the query and returns it; each ``read_*`` function reads the current result.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +28,29 @@ from stopledger.streaming.sinks import (
 )
 
 
+#: The setting that names where a query started next keeps its state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _writer(df: DataFrame, checkpoint: str, once: bool):
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; a restarted one keeps the store it began with."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def start_core_metrics(stops: DataFrame, checkpoint: str, output: str, once: bool = True) -> StreamingQuery:
     """Keep the four headline numbers current; each batch writes the running totals."""
     totals = core_metrics(stops)
@@ -191,8 +212,13 @@ def _alert_batch(history_root: str, alerts_root: str, k: int):
 def start_vehicle_alerts(
     stops: DataFrame, checkpoint: str, history: str, alerts: str, k: int = 3, once: bool = True
 ) -> StreamingQuery:
-    """Raise repeat-vehicle alerts as ledger rows arrive, late rows included, and withdraw those that no longer hold."""
-    return _writer(_entries(stops), checkpoint, once).outputMode("update").foreachBatch(_alert_batch(history, alerts, k)).start()
+    """Raise repeat-vehicle alerts as ledger rows arrive, late rows included, and withdraw those that no longer hold.
+
+    The state has a row for every stop entry, so it is kept on the executors' disks instead of their memory.
+    """
+    writer = _writer(_entries(stops), checkpoint, once).outputMode("update").foreachBatch(_alert_batch(history, alerts, k))
+    with _state_on_disk(stops.sparkSession):
+        return writer.start()
 
 
 ALERT_SCHEMA = "stop_id bigint, vehicle_number string, alert_moment timestamp, stops_in_window bigint"

@@ -15,6 +15,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stopledger.operators import metrics, prediction, vehicles
+from stopledger.plans import stream_jobs
+from stopledger.session import new_run_folder, path_exists
 from stopledger.sources import sheets
 from stopledger.sources.tables import read_stops, read_table
 from stopledger.streaming import queries
@@ -186,3 +188,14 @@ def test_stream_job_reads_a_table_stored_as_a_folder(spark, sf001):
     read_table(spark, sf001, "sheet_rows").repartition(3).write.parquet(os.path.join(tables, "sheet_rows.parquet"))
     got = stream_jobs.stream_sheet_ingest(spark, tables, run_folder=os.path.join(tables, "run"))
     same(got, sheets.type_sheet_rows(read_table(spark, sf001, "sheet_rows")))
+
+
+def test_a_backlog_in_several_batches_raises_the_same_alerts(spark, tiny):
+    folder = new_run_folder(spark, "t")
+    stops = read_table(spark, tiny, "stop_log")
+    stops.repartition(3).write.parquet(f"{folder}/tables/stop_log.parquet")
+    found = stream_jobs.stream_vehicle_alerts(spark, f"{folder}/tables", f"{folder}/run", max_files=1)
+    expected = vehicles.repeat_vehicle_alerts(stops)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.select(found.columns).collect()))
+    assert path_exists(spark, f"{folder}/run/checkpoint/commits/2")
+    assert path_exists(spark, f"{folder}/run/checkpoint/state/0/0/3.zip") or path_exists(spark, f"{folder}/run/checkpoint/state/0/0/3.changelog")
