@@ -205,9 +205,10 @@ def stops_forecast(spark: SparkSession, tables: str, run_folder: str | None = No
     return forecast
 
 
-def vehicles_travelling_together(spark: SparkSession, tables: str) -> DataFrame:
+def vehicles_travelling_together(spark: SparkSession, tables: str, run_folder: str | None = None) -> DataFrame:
     """Pairs of vehicles seen in one county within half an hour of each other on two days or more."""
-    return companions.vehicles_travelling_together(read_stops(spark, tables))
+    run = run_folder or new_run_folder(spark, "vehicles_travelling_together")
+    return companions.vehicles_travelling_together(write_snapshot(companions.sightings(read_stops(spark, tables)), f"{run}/sightings"))
 
 
 def publish_stop_data(

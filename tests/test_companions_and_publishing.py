@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stopledger.operators import publishing
-from stopledger.operators.companions import vehicles_travelling_together
+from stopledger.operators.companions import sightings, vehicles_travelling_together
 from stopledger.plans import ledger_jobs
 from stopledger.session import new_run_folder
 from tests.builders import stops_frame
@@ -16,7 +16,7 @@ def seen(plate, day, seconds, county="Northfield", **more):
 
 
 def pairs(spark, rows):
-    return sorted(tuple(r) for r in vehicles_travelling_together(stops_frame(spark, rows)).collect())
+    return sorted(tuple(r) for r in vehicles_travelling_together(sightings(stops_frame(spark, rows))).collect())
 
 
 def test_a_single_stop_can_meet_on_two_days(spark):
