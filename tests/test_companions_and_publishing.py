@@ -1,10 +1,12 @@
 """Vehicles that travel together and the public copy of the ledger; all stops are made up for the tests."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from stopledger.operators import publishing
+from stopledger.operators import companions, publishing
 from stopledger.operators.companions import sightings, vehicles_travelling_together
 from stopledger.plans import ledger_jobs
 from stopledger.session import new_run_folder
@@ -37,6 +39,35 @@ def test_counties_placeholders_and_later_loads(spark):
     assert pairs(spark, []) == []
 
 
+def every_meeting(rows, within=1800):
+    """The rule written out: all pairs of stops compared."""
+    met = {}
+    for a in rows:
+        for b in rows:
+            start, end = (r["stop_date"].toordinal() * 86400 + r["stop_time"] for r in (a, b))
+            if a["vehicle_number"] != b["vehicle_number"] and a["country_name"] == b["country_name"] and 0 <= end - start <= within:
+                met.setdefault(tuple(sorted((a["vehicle_number"], b["vehicle_number"]))), []).append((a["stop_date"], a["country_name"]))
+    found = [(*pair, len({m[0] for m in own}), len({m[1] for m in own}), min(own)[0], max(own)[0]) for pair, own in met.items()]
+    return sorted(row for row in found if row[2] >= 2)
+
+
+@pytest.mark.parametrize("most", [0, 6, 128])
+def test_pairs_equal_comparing_all_stops(spark, monkeypatch, most):
+    monkeypatch.setattr(companions, "MOST_SIGHTINGS", most)
+    pick = random.Random(6)
+    rows = [seen(f"P{pick.randrange(60)}", pick.randint(1, 4), pick.choice([0, 60, 1799, 1800, 40000, 43200, 86399, pick.randrange(86400)]), pick.choice("XY")) for _ in range(350)]
+    expected = every_meeting(rows)
+    assert expected and pairs(spark, rows) == expected
+
+
+@pytest.mark.parametrize("start", [0, 40000])
+def test_chance_meetings_are_not_listed(spark, start):
+    # 600 vehicles pass one post in the same half hour, each on one more day of its own.
+    rows = [seen(f"P{i}", 1, start + i) for i in range(600)] + [seen(f"P{i}", 2 + i % 28, 40 * i + 1000, f"County {i // 28}") for i in range(600)]
+    matched = companions._shared_places(sightings(stops_frame(spark, rows)), 1800)
+    assert matched.count() < 600 and pairs(spark, rows) == every_meeting(rows)
+
+
 def driver(n, gender, age, race="White", county="Northfield", year=2024):
     row = {"country_name": county, "stop_date": dt.date(year, 5, 1), "driver_gender": gender, "driver_age": age, "driver_race": race}
     return [row] * n
