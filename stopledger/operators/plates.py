@@ -1,20 +1,18 @@
 """Plates that are one typing error apart, found through equal keys instead of comparing all pairs.
 
-Two plates differ by one error in one of three ways, and each way has its own key:
-
-* one character replaced: both are equal with that place blanked out;
-* one character more: the longer plate without it is the shorter one;
-* two neighbours swapped: the plate with them swapped back is the other one.
-
-Every match of keys is a pair, and no pair matches twice, so nothing is generated only to be thrown away.
+Two plates that differ by one error become equal when one character is left out of either, or of the
+longer one only.  So each plate has one key per character left out, and one for the whole plate.  Keys
+are hashes and small to shuffle; plates that share one are then compared as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions import strip_spaces
 from stopledger.operators.vehicles import earliest_loads
 from stopledger.schema import PLACEHOLDER_PLATE
+from stopledger.session import new_run_folder
+from stopledger.sources.ledger_store import write_snapshot
 
 _SMALL, _LARGE = "abcdefghijklmnopqrstuvwxyz ", "ABCDEFGHIJKLMNOPQRSTUVWXYZ-"
 
@@ -29,35 +27,23 @@ def stop_plates(stops: DataFrame) -> DataFrame:
     return plates.where((F.col("plate") != "") & (F.col("plate") != PLACEHOLDER_PLATE))
 
 
-def _around(plate: Column, at: Column, left_out: int) -> tuple[Column, Column]:
-    """The text before place ``at`` (from 1), and after it with ``left_out`` characters skipped."""
-    return F.substring(plate, F.lit(1), at - 1), F.substring(plate, at + left_out, F.char_length(plate))
-
-
 def mistyped_plates(plates: DataFrame) -> DataFrame:
     """Pairs of different plates one error apart, with the number of stops of each, from ``stop_plates``."""
     counts = plates.groupBy("plate").agg(F.count(F.lit(1)).alias("stops"))
-    plate, at = F.col("plate"), F.col("at")
-    every = counts.where(plate != "").select("plate", "stops", F.explode(F.sequence(F.lit(1), F.char_length(plate))).alias("at"))
-
-    before, after = _around(plate, at, 1)
-    blanked = every.select("plate", "stops", "at", before.alias("before"), after.alias("after"))
-    other = blanked.toDF("other", "other_stops", "at", "before", "after")
-    replaced = blanked.join(other, ["at", "before", "after"]).where(plate < F.col("other"))
-
-    start, end = _around(plate, at, 2)
-    first, second = F.substring(plate, at, F.lit(1)), F.substring(plate, at + 1, F.lit(1))
-    swapped = F.when(first < second, F.concat(start, second, first, end))
-    # Leaving out any of several equal neighbours gives the same plate: only the last one counts.
-    shorter = F.when(first != second, F.concat(before, after))
-    keys = every.select("plate", "stops", F.explode(F.array(swapped, shorter)).alias("other")).where("other is not null")
-    matched = keys.join(counts.toDF("other", "other_stops"), "other")
-
-    pairs = replaced.select("plate", "stops", "other", "other_stops").unionByName(matched)
-    in_order = plate < F.col("other")
-    return pairs.select(
-        F.least("plate", "other").alias("plate_a"),
-        F.greatest("plate", "other").alias("plate_b"),
-        F.when(in_order, F.col("stops")).otherwise(F.col("other_stops")).alias("stops_a"),
-        F.when(in_order, F.col("other_stops")).otherwise(F.col("stops")).alias("stops_b"),
+    counts = write_snapshot(counts, f"{new_run_folder(plates.sparkSession, 'plate_counts')}/plates")
+    plate, at, size = F.col("plate"), F.col("at"), F.char_length(F.col("plate"))
+    every = counts.select("plate", "stops", F.explode(F.sequence(F.lit(0), size)).alias("at"))
+    # Leaving out any of several equal neighbours gives the same text: only the last one counts.
+    last = F.substring(plate, at, F.lit(1)) != F.substring(plate, at + 1, F.lit(1))
+    left = F.when(at == 0, plate).otherwise(F.concat(F.substring(plate, F.lit(1), at - 1), F.substring(plate, at + 1, size)))
+    keys = every.where((at == 0) | last).select(F.xxhash64(left).alias("key"), "plate", "stops", "at")
+
+    a, b = keys.toDF("key", "plate_a", "stops_a", "a_at"), keys.toDF("key", "plate_b", "stops_b", "b_at")
+    one, other, at = F.col("plate_a"), F.col("plate_b"), F.col("a_at")
+    swapped = F.concat(
+        F.substring(one, F.lit(1), at - 1), F.substring(one, at + 1, F.lit(1)), F.substring(one, at, F.lit(1)), F.substring(one, at + 2, F.char_length(one))
     )
+    # A pair shares one key, or two if neighbours are swapped; then only one of them gives the place.
+    # Both sides keep the same columns, so the keys are shuffled once for both.
+    one_error = (F.levenshtein(one, other, 1) == 1) | ((at > 0) & (F.col("b_at") > 0) & (swapped == other))
+    return a.join(b, "key").where((one < other) & one_error).select("plate_a", "plate_b", "stops_a", "stops_b")

@@ -30,6 +30,18 @@ def test_pairs_equal_comparing_all_plates(spark):
     assert sorted(map(tuple, plates.mistyped_plates(found).collect())) == sorted(expected)
 
 
+def test_plate_keys_are_shuffled_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = plates.mistyped_plates(plates.stop_plates(stops_frame(spark, [{"vehicle_number": t} for t in ("AB-1", "AB-2", "BA-1")])))
+        assert len(found.collect()) == 2
+        final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert final.count("ReusedExchange") == 1
+
+
 def test_best_notes_equal_scoring_every_note(spark):
     pick = random.Random(4)
     texts = [" ".join(pick.choices(["Tow", "tow,", "license", "LICENSE-suspended", "über", "light", "a", "b2"], k=pick.randint(0, 12))) for _ in range(120)]
