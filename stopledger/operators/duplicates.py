@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions import count_true
+from stopledger.session import new_run_folder
+from stopledger.sources.ledger_store import write_snapshot
+
+#: Numbers of repeated entries that are sent to every task.
+MOST_REPEATED = 4_000_000
 
 
 def find_repeated_stops(stops: DataFrame) -> DataFrame:
@@ -42,12 +47,28 @@ def find_repeated_stops(stops: DataFrame) -> DataFrame:
 def dedup_stops(stops: DataFrame) -> DataFrame:
     """One row per ``stop_id``: the row with the smallest ``loaded_at``, all columns unchanged.
 
-    ``min`` over a struct led by ``loaded_at`` is an ordinary aggregate, so every task keeps
-    only its earliest row per entry before the shuffle, however many copies an entry has.
-    (A struct buffer makes Spark plan it as a sort-based aggregate.)  Rows that tie on
+    Most entries are stored once.  The numbers of the others are counted first, which needs one column,
+    and sent to every task; then entries stored once pass through without being sorted or moved.
+    With more than ``MOST_REPEATED`` repeated entries all rows are aggregated.  Rows that tie on
     ``loaded_at`` are identical, so the result does not depend on order or partitioning, and
     deduplicating the output again changes nothing.
     """
+    counted = stops.groupBy("stop_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(F.col("stop_id").alias("repeated_id"))
+    repeated = write_snapshot(counted, f"{new_run_folder(stops.sparkSession, 'repeated_stops')}/ids")
+    if repeated.count() > MOST_REPEATED:
+        return _earliest_rows(stops)
+    same = F.col("stop_id").eqNullSafe(F.col("repeated_id"))
+    once = stops.join(F.broadcast(repeated), same, "left_anti")
+    return once.unionByName(_earliest_rows(stops.join(F.broadcast(repeated), same, "left_semi")))
+
+
+def _earliest_rows(stops: DataFrame) -> DataFrame:
+    """The row with the smallest ``loaded_at`` of every ``stop_id``.
+
+    ``min`` over a struct led by ``loaded_at`` is an ordinary aggregate, so every task keeps
+    only its earliest row per entry before the shuffle, however many copies an entry has.
+    (A struct buffer makes Spark plan it as a sort-based aggregate.)
+    """
     others = [c for c in stops.columns if c not in ("stop_id", "loaded_at")]
     earliest = stops.groupBy("stop_id").agg(F.min(F.struct("loaded_at", *others)).alias("row"))
     return earliest.select("stop_id", *[F.col(f"row.{c}").alias(c) for c in ["loaded_at", *others]]).select(

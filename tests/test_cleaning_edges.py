@@ -189,3 +189,19 @@ def test_create_ledger_is_idempotent(spark):
     ledger_store.create_ledger(spark, "create_test_ledger", f"{root}/ledger")
     assert spark.table("create_test_ledger").columns == LEDGER_COLUMNS
     assert spark.table("create_test_ledger").count() == 0
+
+
+def test_entries_stored_once_are_not_moved(spark):
+    stops = stops_frame(spark, [{"stop_id": i // 2 if i < 6 else i} for i in range(40)])
+    plan = duplicates.dedup_stops(stops)._jdf.queryExecution().optimizedPlan().toString()
+    once, repeated = plan.split("LeftAnti")[1].split("LeftSemi")
+    assert "Aggregate" not in once.split(":- ")[0] and plan.count("Aggregate") == 1 and plan.index("Aggregate") > plan.index("LeftAnti")
+    assert duplicates.dedup_stops(stops).count() == 37 and repeated
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_many_repeated_entries_give_the_same_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(duplicates, "MOST_REPEATED", most)
+    loaded = dt.datetime(2024, 1, 1)
+    rows = [{"stop_id": i % 7, "loaded_at": loaded + dt.timedelta(days=i), "driver_age": i} for i in range(12)]
+    assert sorted((r.stop_id, r.driver_age) for r in duplicates.dedup_stops(stops_frame(spark, rows)).collect()) == [(i, i) for i in range(7)]
