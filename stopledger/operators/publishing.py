@@ -24,7 +24,8 @@ MOST_SMALL_GROUPS = 500_000
 def coarse_stops(stops: DataFrame) -> DataFrame:
     """The earliest load of every stop with its date cut to the year and its driver's age to tens."""
     age = F.when(F.col("driver_age").between(FORM_MIN_AGE, FORM_MAX_AGE), (F.floor(F.col("driver_age") / 10) * 10).cast("int"))
-    coarse = dedup_stops(stops).withColumns({"year": F.year("stop_date"), "age_from": age})
+    used = stops.select("stop_id", "loaded_at", "stop_date", "country_name", "driver_gender", "driver_age", "driver_race", *DETAILS)
+    coarse = dedup_stops(used).withColumns({"year": F.year("stop_date"), "age_from": age})
     return coarse.select("country_name", "year", "driver_gender", "age_from", "driver_race", *DETAILS)
 
 
