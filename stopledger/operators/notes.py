@@ -8,11 +8,13 @@ spread over many ranges.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopledger.operators.vehicles import earliest_loads
+from stopledger.operators.duplicates import dedup_stops
 from stopledger.sources.ledger_store import write_snapshot
 
 #: A word: an unbroken run of letters and digits.
 WORD = r"[\p{L}\p{Nd}]+"
+#: Words of the notes for each range of the index, which one task sorts.
+RANGE_WORDS = 1 << 20
 #: Stops of one search that are ranked in one task before the best of all are.
 RANKED_STOPS = 1 << 20
 
@@ -26,11 +28,15 @@ def index_notes(stops: DataFrame, folder: str) -> None:
 
     ``notes`` has each note with its number of words, and ``words`` how often each word occurs in each note.
     """
-    notes = earliest_loads(stops, ["violation_raw"]).where("violation_raw is not null")
+    notes = dedup_stops(stops.select("stop_id", "loaded_at", "violation_raw")).where("violation_raw is not null").drop("loaded_at")
     stored = write_snapshot(notes.withColumn("length", F.size(words_of(F.col("violation_raw")))), f"{folder}/notes")
-    found = stored.select("stop_id", "length", F.explode(words_of(F.col("violation_raw"))).alias("word"))
-    counted = found.groupBy("word", "stop_id", "length").agg(F.count(F.lit(1)).alias("times"))
-    counted.repartitionByRange("word", "stop_id").sortWithinPartitions("word", "stop_id").write.parquet(f"{folder}/words")
+    # A note's words are counted inside its row, which needs no shuffle.
+    split = stored.select("stop_id", "length", words_of(F.col("violation_raw")).alias("all"))
+    found = split.select("stop_id", "length", "all", F.explode(F.array_distinct("all")).alias("word"))
+    times = F.size(F.filter("all", lambda other: other == F.col("word"))).cast("long")
+    total = stored.agg(F.sum("length")).first()[0] or 0
+    ranges = found.select("word", "stop_id", "length", times.alias("times")).repartitionByRange(total // RANGE_WORDS + 1, "word", "stop_id")
+    ranges.sortWithinPartitions("word", "stop_id").write.parquet(f"{folder}/words")
 
 
 def search_notes(spark: SparkSession, folder: str, searches: list[str], top: int = 10) -> DataFrame:

@@ -42,6 +42,15 @@ def test_plate_keys_are_shuffled_once(spark):
     assert final.count("ReusedExchange") == 1
 
 
+def test_the_note_index_is_cut_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(notes, "RANGE_WORDS", 100)
+    index = new_run_folder(spark, "t")
+    notes.index_notes(stops_frame(spark, [{"stop_id": i, "violation_raw": f"tow {i} tow"} for i in range(200)]), index)
+    words = spark.read.parquet(f"{index}/words")
+    assert words.select("_metadata.file_path").distinct().count() > 3
+    assert words.count() == 400 and {r.times for r in words.where("word = 'tow'").collect()} == {2}
+
+
 def test_best_notes_equal_scoring_every_note(spark):
     pick = random.Random(4)
     texts = [" ".join(pick.choices(["Tow", "tow,", "license", "LICENSE-suspended", "über", "light", "a", "b2"], k=pick.randint(0, 12))) for _ in range(120)]
