@@ -57,16 +57,17 @@ def value_frequencies(df: DataFrame, columns: list[str] | None = None) -> DataFr
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = []
     text = F.lit(None).cast("string")
-    for name in columns:
+    for at, name in enumerate(columns):
         num_key, text_key = _sort_keys(F.col(name), types[name])
-        cells.append(
-            F.struct(
-                F.lit(name).alias("column_name"), F.col(name).isNull().alias("is_null"), num_key.alias("num_key"), text_key.alias("text_key")
-            )
-        )
+        cells.append(F.struct(F.lit(at).alias("column_at"), num_key.alias("num_key"), text_key.alias("text_key")))
         text = F.when(F.col("column_name") == name, _as_text(types[name])).otherwise(text)
-    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "is_null", "num_key", "text_key").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counts.withColumn("value", F.when(~F.col("is_null"), text))
+    # Most values of some columns are unique, so tasks hold many groups: their names are added afterwards.
+    counts = df.select(F.inline(F.array(*cells))).groupBy("column_at", "num_key", "text_key").agg(F.count(F.lit(1)).alias("occurrences"))
+    named = counts.select(
+        F.get(F.array(*[F.lit(name) for name in columns]), "column_at").alias("column_name"),
+        (F.col("num_key").isNull() | F.col("text_key").isNull()).alias("is_null"), "num_key", "text_key", "occurrences",
+    )
+    return named.withColumn("value", F.when(~F.col("is_null"), text)).select("column_name", "is_null", "num_key", "text_key", "occurrences", "value")
 
 
 def _column_list(spark, columns: list[str]) -> DataFrame:

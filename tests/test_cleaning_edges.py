@@ -205,3 +205,8 @@ def test_many_repeated_entries_give_the_same_rows(spark, monkeypatch, most):
     loaded = dt.datetime(2024, 1, 1)
     rows = [{"stop_id": i % 7, "loaded_at": loaded + dt.timedelta(days=i), "driver_age": i} for i in range(12)]
     assert sorted((r.stop_id, r.driver_age) for r in duplicates.dedup_stops(stops_frame(spark, rows)).collect()) == [(i, i) for i in range(7)]
+
+
+def test_values_are_grouped_by_the_number_of_their_column(spark):
+    plan = cleaning.value_frequencies(stops_frame(spark, [{"driver_age": 3}]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [column_at" in plan
