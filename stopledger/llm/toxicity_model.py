@@ -9,6 +9,7 @@ After training only the n-grams' products with the softmax matter, so scoring lo
 per n-gram.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from stopledger.llm.arrow_text import add_columns, binary_lists, in_slices, slices, text_bytes
 from stopledger.llm.fitting import calibrate, collect_within_memory, labelled_sample, log_odds, sigmoid, split_for_calibration
-from stopledger.llm.word_hashes import ALPHANUMERIC, LOWER, row_sums
+from stopledger.llm.word_hashes import ALPHANUMERIC, LOWER
 
 #: Bytes of an n-gram, word borders included.
 GRAM_BYTES = (5, 7)
@@ -31,6 +32,8 @@ LEAST_TEXTS = 3
 #: Texts of either label added to those that have an n-gram, so that rare ones tell little.
 SMOOTHING = 2.0
 STEPS, RATE, MOMENTUM = 60, 8.0, 0.9
+#: Entries of bags that training handles at once, so that its working arrays stay small.
+ENTRIES_AT_ONCE = 1 << 19
 
 _SCORE = T.StructType([T.StructField("score", T.DoubleType())])
 _BAG = T.StructType([T.StructField("buckets", T.BinaryType()), T.StructField("counts", T.BinaryType())])
@@ -86,29 +89,41 @@ def _bags(texts: pa.Array) -> list[pa.Array]:
     return [binary_lists(np.concatenate(buckets), sizes), binary_lists(np.concatenate(counts), sizes)]
 
 
-def _tellingness(row: np.ndarray, bucket: np.ndarray, label: np.ndarray, fit: np.ndarray) -> np.ndarray:
-    """Per bucket, how much more often texts of one label have it than the others, as a log-ratio without sign."""
-    frequency = []
-    for value in (0, 1):
-        chosen = fit & (label == value)
-        having = np.bincount(bucket[chosen[row]], minlength=BUCKETS)
-        frequency.append((having + SMOOTHING) / (chosen.sum() + 2 * SMOOTHING))
-    return np.abs(np.log(frequency[1] / frequency[0]))
+def _parts(sizes: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Ranges of whole bags: the texts, their entries, and the text of every entry, counted from the first."""
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    for a, b in slices(starts, ENTRIES_AT_ONCE):
+        yield slice(a, b), slice(starts[a], starts[b]), np.repeat(np.arange(b - a), sizes[a:b])
+
+
+def _tellingness(sizes: np.ndarray, bucket: np.ndarray, label: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """Per bucket, how much more often texts of one label have it than the others, as a log-ratio without sign.
+
+    It is 0 for buckets that few texts have.
+    """
+    of_label = [fit & (label == value) for value in (0, 1)]
+    texts, having = np.zeros(BUCKETS), np.zeros((2, BUCKETS))
+    for rows, entries, row in _parts(sizes):
+        texts += np.bincount(bucket[entries], minlength=BUCKETS)
+        for value, chosen in enumerate(of_label):
+            having[value] += np.bincount(bucket[entries][chosen[rows][row]], minlength=BUCKETS)
+    frequency = [(having[value] + SMOOTHING) / (chosen.sum() + 2 * SMOOTHING) for value, chosen in enumerate(of_label)]
+    return np.where(texts >= LEAST_TEXTS, np.abs(np.log(frequency[1] / frequency[0])), 0).astype(np.float32)
 
 
 def train(sizes: np.ndarray, bucket: np.ndarray, count: np.ndarray, label: np.ndarray) -> ToxicityModel:
     """Fit embeddings and softmax on most of the bags by gradient descent, and calibrate on the rest.
 
-    ``bucket`` and ``count`` hold all bags one after another, ``sizes`` entries each.
+    ``bucket`` and ``count`` hold all bags one after another, ``sizes`` entries each.  Every pass goes
+    through them part by part, so beside them only one number per entry is kept.
     """
-    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    texts = np.bincount(bucket, minlength=BUCKETS)
     fit = split_for_calibration(label)
-    weight = np.where(texts >= LEAST_TEXTS, _tellingness(row, bucket, label, fit), 0).astype(np.float32)
-    known = weight[bucket] > 0
-    row, bucket, count = row[known], bucket[known], count[known]
-    length = np.sqrt(np.bincount(row, weights=count * weight[bucket] ** 2, minlength=len(sizes)))
-    value = (count * weight[bucket] / np.maximum(length, 1e-9)[row]).astype(np.float32)
+    weight = _tellingness(sizes, bucket, label, fit)
+    value = np.empty(len(bucket), np.float32)
+    for rows, entries, row in _parts(sizes):
+        own, times = weight[bucket[entries]], count[entries].astype(np.float32)
+        length = np.sqrt(np.bincount(row, weights=times * own**2, minlength=rows.stop - rows.start))
+        value[entries] = times * own / np.maximum(length, 1e-9)[row]
 
     bias = log_odds(label[fit])
     generator = np.random.default_rng(5)
@@ -119,14 +134,20 @@ def train(sizes: np.ndarray, bucket: np.ndarray, count: np.ndarray, label: np.nd
 
     def raw() -> np.ndarray:
         logits = embeddings @ softmax
-        return np.bincount(row, weights=value * (logits[:, 1] - logits[:, 0])[bucket], minlength=len(sizes)) + bias
+        margin, total = logits[:, 1] - logits[:, 0], np.zeros(len(sizes))
+        for rows, entries, row in _parts(sizes):
+            total[rows] = np.bincount(row, weights=value[entries] * margin[bucket[entries]], minlength=rows.stop - rows.start)
+        return total + bias
 
     for _ in range(STEPS if fit.any() else 0):
         error = np.where(fit, sigmoid(raw()) - label, 0) / fit.sum()
-        by_bucket = np.bincount(bucket, weights=value * error.astype(np.float32)[row], minlength=BUCKETS).astype(np.float32)
-        difference = np.stack([-by_bucket, by_bucket], axis=1)
+        by_bucket = np.zeros(BUCKETS)
+        for rows, entries, row in _parts(sizes):
+            by_bucket += np.bincount(bucket[entries], weights=value[entries] * error[rows].astype(np.float32)[row], minlength=BUCKETS)
+        difference = np.stack([-by_bucket, by_bucket], axis=1).astype(np.float32)
         to_softmax = embeddings.T @ difference
-        pace_embeddings = MOMENTUM * pace_embeddings - RATE * (difference @ softmax.T)
+        pace_embeddings *= MOMENTUM
+        pace_embeddings -= RATE * (difference @ softmax.T)
         pace_softmax = MOMENTUM * pace_softmax - 0.01 * RATE * to_softmax
         embeddings += pace_embeddings
         softmax += pace_softmax
@@ -158,7 +179,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     rows = collect_within_memory(sample, ["buckets", "counts"])
     sizes = np.array([len(row["buckets"]) // 4 for row in rows], np.int64)
     bucket = np.frombuffer(b"".join(row["buckets"] for row in rows), np.int32)
-    count = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint32).astype(np.float32)
+    count = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint32)
     label = np.array([row["label_value"] for row in rows], np.float64)
     del rows  # training needs the memory
     return train(sizes, bucket, count, label)

@@ -1,6 +1,7 @@
 """Classifiers learn made-up labels and score held-out texts; odd rows get a score too."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -43,6 +44,32 @@ def test_toxicity_of_unseen_texts_and_misspellings(spark, texts, odd, none):
     assert toxicity_model.score_toxicity(none, model, ["doc_id"]).count() == 0
 
 
+def made_up_bags(texts, entries):
+    """Random bags, made up for the tests; some are empty."""
+    generator = np.random.default_rng(3)
+    sizes = np.where(np.arange(texts) % 50 == 7, 0, entries)
+    bucket = generator.integers(0, toxicity_model.BUCKETS, sizes.sum()).astype(np.int32)
+    return sizes, bucket, generator.integers(1, 4, len(bucket)).astype(np.uint32), (np.arange(texts) % 3 == 0).astype(float)
+
+
+def test_toxicity_training_needs_little_more_memory_than_its_sample(monkeypatch):
+    monkeypatch.setattr(toxicity_model, "STEPS", 2)
+    bags = made_up_bags(4000, 2000)
+    tracemalloc.start()
+    toxicity_model.train(*bags)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1.5 * (bags[1].nbytes + bags[2].nbytes) + 50e6
+
+
+def test_toxicity_training_in_parts_learns_the_same(monkeypatch):
+    bags = made_up_bags(300, 400)
+    whole = toxicity_model.train(*bags)
+    monkeypatch.setattr(toxicity_model, "ENTRIES_AT_ONCE", 1000)
+    for a, b in zip(whole, toxicity_model.train(*bags)):
+        assert np.allclose(a, b, rtol=1e-3, atol=1e-5)
+
+
 def test_quality_of_unseen_texts(spark, texts, odd, none):
     docs = table(spark, texts)
     model = quality_model.fit_quality(docs, labels(spark, texts), F.col("doc_id") % 3 != 0)
