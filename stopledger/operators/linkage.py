@@ -6,13 +6,13 @@ candidates themselves (Fellegi and Sunter's model, fitted by expectation maximis
 more the rarer it agrees by chance and the more reliably it is copied.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopledger.schema import PLACEHOLDER_PLATE
-from stopledger.session import new_run_folder
-from stopledger.sources.ledger_store import write_snapshot
 
 #: Entries of one vehicle on one day belong together only within so many seconds.
 NEAR_SECONDS = 900
@@ -31,34 +31,55 @@ DETAILS = [
 def _agreement(name: str) -> Column:
     """0 if either value is missing, 1 if they differ, 2 if they are alike, 3 if they are equal."""
     a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
-    alike = {"vehicle_number": F.levenshtein(a.cast("string"), b.cast("string")) <= 2, "driver_age": F.abs(a.try_cast("int") - b.try_cast("int")) <= 1}
+    alike = {"vehicle_number": F.levenshtein(a.cast("string"), b.cast("string"), 2) >= 0, "driver_age": F.abs(a.try_cast("int") - b.try_cast("int")) <= 1}
     level = F.when(a.isNull() | b.isNull(), F.lit("0")).when(a == b, F.lit("3"))
     return (level.when(alike[name], F.lit("2")) if name in alike else level).otherwise(F.lit("1"))
 
 
-def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Pairs of entries with equal keys: both ids and the agreement of every detail."""
-    a = left.select(*keys, F.struct("stop_id", "stop_time", *DETAILS).alias("a"))
-    b = right.select(*keys, F.struct("stop_id", "stop_time", *DETAILS).alias("b"))
-    met = a.join(b, keys).where(F.col("a.stop_id") < F.col("b.stop_id"))
-    near = F.abs(F.col("a.stop_time") - F.col("b.stop_time")) <= NEAR_SECONDS
-    pattern = F.concat(*[_agreement(name) for name in DETAILS])
-    return met.select(F.col("a.stop_id").alias("stop_id_a"), F.col("b.stop_id").alias("stop_id_b"), near.alias("near"), pattern.alias("pattern"))
+def _entry() -> Column:
+    """What is compared of an entry; details that are only equal or not travel as hashes, which are small."""
+    hashed = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in DETAILS if name not in ("vehicle_number", "driver_age")]
+    return F.struct(*hashed, "driver_age", "stop_time", "stop_id", "vehicle_number")
+
+
+def _pattern() -> Column:
+    """How every detail of the entries ``a`` and ``b`` agrees."""
+    return F.concat(*[_agreement(name) for name in DETAILS])
+
+
+def _with_earlier(placed: DataFrame, way: str, keys: dict[str, Column], window: Callable[[WindowSpec], WindowSpec]) -> DataFrame:
+    """Pairs of entries with equal ``keys``: each entry with those that the window shows it."""
+    frame = window(Window.partitionBy("stop_date", "country_name", *keys))
+    seen = placed.withColumns({**keys, "stop_time": F.col("b.stop_time"), "stop_id": F.col("b.stop_id")}).select("b", F.collect_list("b").over(frame).alias("seen"))
+    pairs = seen.select("b", F.explode("seen").alias("a"))
+    # Entries of one second see each other.
+    once = (F.col("a.stop_time") < F.col("b.stop_time")) | (F.col("a.stop_id") < F.col("b.stop_id"))
+    ids = [F.col("a.stop_id"), F.col("b.stop_id")]
+    return pairs.where(once & (ids[0] != ids[1])).select(
+        F.least(*ids).alias("stop_id_a"), F.greatest(*ids).alias("stop_id_b"), _pattern().alias("pattern"), F.lit(way).alias("way")
+    )
 
 
 def candidates(entries: DataFrame) -> DataFrame:
     """Pairs by ``way``: of the same moment and county, or of one vehicle within ``NEAR_SECONDS``.
 
     The placeholder plate is no vehicle; there the driver and the outcome have to agree as well.
-    Time is cut into spans so that a vehicle seen all day is not compared with itself all day.
+    Both ways compare entries of one day and county, so entries are shuffled once, by these, and
+    sorted where they are.
     """
-    same_moment = _paired(entries, entries, ["stop_date", "stop_time", "country_name"]).withColumn("way", F.lit("moment"))
-    driver = F.when(F.col("vehicle_number") == PLACEHOLDER_PLATE, F.xxhash64("driver_age", "driver_gender", "driver_race", "stop_outcome", "violation_raw"))
-    span = F.floor(F.col("stop_time") / NEAR_SECONDS)
-    spans = entries.withColumns({"plate": F.col("vehicle_number"), "driver": F.coalesce(driver, F.lit(0)), "span": span})
-    around = spans.withColumn("span", F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)))
-    same_vehicle = _paired(spans, around, ["stop_date", "country_name", "plate", "driver", "span"]).where("near").withColumn("way", F.lit("vehicle"))
-    return same_moment.unionByName(same_vehicle).drop("near")
+    known = entries.where(F.col("stop_date").isNotNull() & F.col("country_name").isNotNull() & F.col("stop_time").isNotNull())
+    placed = known.select("stop_date", "country_name", _entry().alias("b")).repartition("stop_date", "country_name")
+    same_moment = _with_earlier(
+        placed, "moment", {"moment": F.col("b.stop_time")}, lambda w: w.orderBy("stop_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    plate = F.col("b.vehicle_number")
+    details = [f"b.{name}" for name in ("driver_age", "driver_gender", "driver_race", "stop_outcome", "violation_raw")]
+    # An entry without a plate stays alone.
+    driver = F.when(plate == PLACEHOLDER_PLATE, F.xxhash64(*details)).when(plate.isNull(), F.col("b.stop_id")).otherwise(0)
+    same_vehicle = _with_earlier(
+        placed, "vehicle", {"plate": plate, "driver": driver}, lambda w: w.orderBy("stop_time").rangeBetween(-NEAR_SECONDS, Window.currentRow)
+    )
+    return same_moment.unionByName(same_vehicle)
 
 
 def learn_match_probabilities(patterns: list[tuple[str, int]], chance: list[tuple[str, int]], rounds: int = 200) -> dict[str, float]:
@@ -93,13 +114,16 @@ def stops_entered_twice(entries: DataFrame, sure_from: float = SURE_FROM) -> Dat
     """Pairs of entries (one row per ``stop_id``) judged to be one stop, with their ``match_probability``.
 
     What is learned travels as one row per pattern of agreements, whatever the size of the ledger.
+    Candidates are found twice, to learn from and to judge, because in a busy ledger most meet by
+    chance and are too many to store.
     """
     spark = entries.sparkSession
-    found = write_snapshot(candidates(entries), f"{new_run_folder(spark, 'stop_pairs')}/candidates")
+    found = candidates(entries)
     total = entries.count()
     drawn = F.pmod(F.xxhash64("stop_id", F.lit("strangers")), F.lit(max(1, total // 2)))
-    strangers = entries.withColumn("draw", drawn).where(F.col("draw") < CHANCE_PAIRS)
-    chance = [tuple(r) for r in _paired(strangers, strangers, ["draw"]).groupBy("pattern").count().collect()]
+    strangers = entries.select(drawn.alias("draw"), _entry().alias("a")).where(F.col("draw") < CHANCE_PAIRS)
+    met = strangers.join(strangers.withColumnRenamed("a", "b"), "draw").where("a.stop_id < b.stop_id")
+    chance = [tuple(r) for r in met.groupBy(_pattern().alias("pattern")).count().collect()]
     counted = found.groupBy("way", "pattern").count().collect()
     learned = []
     for way in ("moment", "vehicle"):

@@ -83,6 +83,37 @@ def test_changed_copies_are_paired_and_other_stops_are_not(spark):
     assert linkage.stops_entered_twice(stops_frame(spark, [])).isEmpty()
 
 
+def test_candidates_are_all_pairs_of_a_moment_or_vehicle(spark):
+    pick, stops = random.Random(4), []
+    for i in range(400):
+        stops.append({
+            "stop_id": i - 200, "stop_date": pick.choice([dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]), "stop_time": pick.choice([0, 899, 900, 901, 1800, None]),
+            "country_name": pick.choice(["A", "B", None]), "vehicle_number": pick.choice(["KT-1", "KT-2", "TEMP-0000", None]), "driver_age": pick.choice([20, 21, None]),
+        })
+    expected = set()
+    for i, a in enumerate(stops):
+        for b in stops[i + 1 :]:
+            if any(a[k] is None or b[k] is None for k in ("stop_date", "stop_time", "country_name")) or (a["stop_date"], a["country_name"]) != (b["stop_date"], b["country_name"]):
+                continue
+            plate, apart = a["vehicle_number"], abs(a["stop_time"] - b["stop_time"])
+            if apart == 0:
+                expected.add((a["stop_id"], b["stop_id"], "moment"))
+            if apart <= 900 and plate and plate == b["vehicle_number"] and (plate != "TEMP-0000" or a["driver_age"] == b["driver_age"]):
+                expected.add((a["stop_id"], b["stop_id"], "vehicle"))
+    found = linkage.candidates(stops_frame(spark, stops)).collect()
+    assert len(found) == len(expected) and {(r.stop_id_a, r.stop_id_b, r.way) for r in found} == expected
+
+
+def test_candidates_shuffle_entries_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = linkage.candidates(stops_frame(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The plan shows a reused exchange with the one that it reads again.
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("ReusedExchange") == 1
+
+
 def test_reasons_of_any_order_and_spacing(spark):
     texts = ["a,b,c"] * 5 + ["c, b ,a,,a"] * 5 + ["a"] * 10 + ["d,b"] + ["A,b"] * 179 + [",", "", None]
     found = reasons.search_reasons_together(stops_frame(spark, [{"search_type": t} for t in texts]), new_run_folder(spark, "t")).collect()
