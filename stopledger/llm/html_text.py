@@ -318,6 +318,9 @@ def main_text(page: str | None) -> str:
         around = around.parent
     if around is not None:  # boilerplate is gone, so all of an article's element is the article
         best = around
+        # Inline elements and further articles around nothing else do not part it from its neighbours.
+        while best.parent is not None and best.parent.chars == best.chars and (best.parent.tag == "article" or best.parent.tag not in BLOCKS):
+            best = best.parent
     else:  # a wrapper around nothing else has the neighbours
         while best.parent is not None and best.parent.chars == best.chars:
             best = best.parent
